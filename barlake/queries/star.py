@@ -60,3 +60,8 @@ def upsert_user_dim(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_batches(spark: SparkSession, root: str) -> DataFrame:
     """Spending batches delivered again under a new batch id."""
     return spending.duplicate_batches(read_table(spark, root, "user_events"))
+
+
+def failed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Spending batches the load would refuse, with the cause and their event count."""
+    return spending.batch_failures(read_table(spark, root, "user_events"))
