@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 ROWS_PER_RANGE = 2_000_000
 
 
-def assign_surrogate_keys(
+def number_in_order(
     rows: DataFrame,
     order: str,
     start: int,
     id_col: str = "fact_id",
     rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Add ``id_col`` = start + 1, start + 2, ... in ascending ``order``.
+) -> tuple[DataFrame, int]:
+    """``rows`` with ``id_col`` = start + 1, start + 2, ... in ascending ``order``, and the row count.
 
     ``order`` must be non-null and unique.  ``rows`` is read three times
     (bounds, range counts, numbering); pass a materialised frame when it is
@@ -35,7 +35,7 @@ def assign_surrogate_keys(
         F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     if stats is None or not stats["n"]:
-        return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False))
+        return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False)), 0
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     n_ranges = max(1, math.ceil(n / rows_per_range))
     ranged = rows.withColumn(
@@ -50,12 +50,31 @@ def assign_surrogate_keys(
     )
     numbered = ranged.join(F.broadcast(offsets), on="_range", how="inner")
     within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    return numbered.withColumn(
+    numbered = numbered.withColumn(
         id_col, (F.lit(start) + F.col("_before") + within).cast("bigint")
     ).drop("_range", "_before")
+    return numbered, n
+
+
+def assign_surrogate_keys(
+    rows: DataFrame,
+    order: str,
+    start: int,
+    id_col: str = "fact_id",
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add ``id_col`` = start + 1, start + 2, ... in ascending ``order``."""
+    return number_in_order(rows, order, start, id_col, rows_per_range)[0]
 
 
-def max_key(table: DataFrame, id_col: str) -> int:
-    """Largest stored id, 0 for an empty table."""
-    value = table.agg(F.max(id_col).alias("m")).first()["m"]
-    return int(value) if value is not None else 0
+def max_key(table: DataFrame, id_col: str, at_least: int = 0) -> int:
+    """Largest stored id (0 for an empty table), given that it is at least ``at_least``.
+
+    Ids rise with load order, so with a recorded high-water mark as
+    ``at_least`` the filter lets the Parquet reader skip every older row group
+    by its statistics; a stale mark only costs reading more, never a wrong id.
+    """
+    value = (
+        table.where(F.col(id_col) >= F.lit(at_least)).agg(F.max(id_col).alias("m")).first()["m"]
+    )
+    return max(int(value), at_least) if value is not None else at_least

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.keys import assign_surrogate_keys, max_key
+from barlake.operators.keys import max_key, number_in_order
 from barlake.session import cut_lineage
 
 
@@ -48,37 +48,56 @@ def insert_new_dimensions(incoming: DataFrame, dim: DataFrame) -> DataFrame:
     return base.unionByName(new_dimension_rows(incoming, dim))
 
 
-def new_fact_candidates(incoming: DataFrame, facts: DataFrame) -> DataFrame:
+def new_fact_candidates(
+    incoming: DataFrame, facts: DataFrame, bounds: tuple | None = None
+) -> DataFrame:
     """(ticker, price_date) pairs absent from ``facts``, from their smallest-seq row.
 
     ``incoming`` holds cleaned bars or quotes with ticker, price_date, close,
     volume and seq.  The stored facts are restricted to the incoming date range
-    before the anti join, so only the affected dates are scanned.
+    before the anti join, so only the affected dates are scanned; ``bounds``
+    (first, last price_date) saves computing them when the caller knows them.
     """
     rows = incoming.where(F.col("ticker").isNotNull() & F.col("price_date").isNotNull())
     firsts = first_rows(rows, ["ticker", "price_date"], ["close", "volume"])
-    bounds = rows.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi")).first()
+    if bounds is None:
+        row = rows.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi")).first()
+        bounds = (row["lo"], row["hi"])
     stored = facts.select("ticker", "price_date")
-    if bounds is not None and bounds["lo"] is not None:
-        stored = stored.where(F.col("price_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    if bounds[0] is not None:
+        stored = stored.where(F.col("price_date").between(F.lit(bounds[0]), F.lit(bounds[1])))
     return firsts.join(stored, on=["ticker", "price_date"], how="left_anti")
 
 
-def new_fact_rows(incoming: DataFrame, facts: DataFrame, start: int | None = None) -> DataFrame:
-    """New facts with ids continuing after the largest stored id, in order of seq."""
+def numbered_new_facts(
+    incoming: DataFrame,
+    facts: DataFrame,
+    start: int | None = None,
+    bounds: tuple | None = None,
+    id_hint: int = 0,
+) -> tuple[DataFrame, int]:
+    """New facts with ids continuing after the largest stored id, in order of seq, and their count.
+
+    ``id_hint`` is a known lower bound of the largest stored id (see ``max_key``).
+    """
     if start is None:
-        start = max_key(facts, "fact_id")
+        start = max_key(facts, "fact_id", id_hint)
     # Numbering reads the candidates three times; checkpoint them once so the
     # bars are scanned once and every pass sees the same rows.
-    candidates = cut_lineage(new_fact_candidates(incoming, facts))
-    numbered = assign_surrogate_keys(candidates, "seq", start)
+    candidates = cut_lineage(new_fact_candidates(incoming, facts, bounds))
+    numbered, n = number_in_order(candidates, "seq", start)
     return numbered.select(
         "fact_id",
         "ticker",
         "price_date",
         F.col("close").alias("close_price"),
         "volume",
-    )
+    ), n
+
+
+def new_fact_rows(incoming: DataFrame, facts: DataFrame, start: int | None = None) -> DataFrame:
+    """New facts with ids continuing after the largest stored id, in order of seq."""
+    return numbered_new_facts(incoming, facts, start)[0]
 
 
 def insert_new_facts(incoming: DataFrame, facts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import amount_is_valid, parse_amount
-from barlake.operators.keys import assign_surrogate_keys
+from barlake.operators.keys import number_in_order
 from barlake.operators.merges import upsert_dimension
 from barlake.session import cut_lineage
 
@@ -63,6 +63,11 @@ def spending_fact_rows(applied: DataFrame, start: int = 0) -> DataFrame:
 
     Columns: fact_id, user_id, amount_spent, transaction_date, batch_id, seq.
     """
+    return numbered_spending_facts(applied, start)[0]
+
+
+def numbered_spending_facts(applied: DataFrame, start: int = 0) -> tuple[DataFrame, int]:
+    """``spending_fact_rows`` and the number of facts."""
     rows = applied.select(
         "seq",
         "batch_id",
@@ -70,9 +75,10 @@ def spending_fact_rows(applied: DataFrame, start: int = 0) -> DataFrame:
         parse_amount(F.col("spent")).alias("amount_spent"),
         F.to_date("received_at").alias("transaction_date"),
     )
-    return assign_surrogate_keys(cut_lineage(rows), "seq", start).select(
+    numbered, n = number_in_order(cut_lineage(rows), "seq", start)
+    return numbered.select(
         "fact_id", "user_id", "amount_spent", "transaction_date", "batch_id", "seq"
-    )
+    ), n
 
 
 def _row_hash(seed: str) -> F.Column:
@@ -103,26 +109,21 @@ def duplicate_batches(events: DataFrame) -> DataFrame:
         F.col("batch_id") != F.col("original_batch_id")
     ).select("batch_id", "original_batch_id", "n_rows")
 
-    # Exact check: row multiplicities of each candidate against its original.
+    # Exact check: every (row, multiplicity) of a candidate must occur in its
+    # original.  Both have the same row count, so that makes the multisets equal.
+    # The join key includes the row itself, so even one huge batch spreads over
+    # many tasks instead of sitting on a single batch-id key.
     tuple_cols = ["user_id", "email", "spent"]
     counts = rows.groupBy("batch_id", *tuple_cols).agg(F.count(F.lit(1)).alias("_k"))
-    mine = counts.join(candidates.select("batch_id"), on="batch_id", how="left_semi")
-    theirs = (
-        candidates.select("batch_id", "original_batch_id")
-        .join(
-            counts.withColumnRenamed("batch_id", "original_batch_id"),
-            on="original_batch_id",
-            how="inner",
-        )
-        .drop("original_batch_id")
+    mine = counts.join(
+        candidates.select("batch_id", "original_batch_id"), on="batch_id", how="inner"
+    )
+    theirs = counts.withColumnRenamed("batch_id", "original_batch_id").join(
+        candidates.select("original_batch_id").distinct(), on="original_batch_id", how="left_semi"
     )
     m, t = mine.alias("m"), theirs.alias("t")
-    cond = [F.col("m.batch_id") == F.col("t.batch_id")] + [
+    cond = [F.col("m.original_batch_id") == F.col("t.original_batch_id")] + [
         F.col(f"m.{c}").eqNullSafe(F.col(f"t.{c}")) for c in tuple_cols
     ] + [F.col("m._k") == F.col("t._k")]
-    unmatched = (
-        m.join(t, on=cond, how="full_outer")
-        .where(F.col("m.batch_id").isNull() | F.col("t.batch_id").isNull())
-        .select(F.coalesce(F.col("m.batch_id"), F.col("t.batch_id")).alias("batch_id"))
-    )
+    unmatched = m.join(t, on=cond, how="left_anti").select("batch_id").distinct()
     return candidates.join(unmatched, on="batch_id", how="left_anti")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions import coerce_volume, is_valid_close, price_reject_reason, round_price
-from barlake.operators import checks, enrich, history, merges
+from barlake.operators import enrich, history, merges
+from barlake.operators.keys import max_key
 from barlake.plans.lake import Lake
 from barlake.session import cut_lineage
 from barlake.sinks.zone import publish_snapshot, write_dated, write_zone_snapshot
@@ -73,16 +74,39 @@ def rejected_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def merge_price_star(spark: SparkSession, lake: Lake, batch: DataFrame) -> None:
-    """Add the batch's unseen tickers, then its unseen facts, to the lake's price star."""
+def batch_stats(batch: DataFrame):
+    """One pass over a cleaned batch: rows, NULL tickers and the date range."""
+    return batch.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("ticker").isNull()).alias("null_tickers"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    ).first()
+
+
+def merge_price_star(
+    spark: SparkSession, lake: Lake, batch: DataFrame, stats=None, id_hint: int = 0
+) -> int:
+    """Add the batch's unseen tickers, then its unseen facts; return the largest fact id.
+
+    A batch with a NULL ticker is refused before anything is written.
+    """
     star = lake.star
-    nulls = checks.null_key_rows(batch, "ticker").first()["n_rows"]
-    if nulls:
-        raise ValueError(f"batch has {nulls} rows with a NULL ticker; star left unchanged")
+    stats = stats if stats is not None else batch_stats(batch)
+    if stats["null_tickers"]:
+        raise ValueError(
+            f"batch has {stats['null_tickers']} rows with a NULL ticker; star left unchanged"
+        )
+    bounds = (dt.date.fromisoformat(stats["first_date"]), dt.date.fromisoformat(stats["last_date"]))
+    start = max_key(star.facts(spark), "fact_id", id_hint)
     new_dims = cut_lineage(merges.new_dimension_rows(batch, star.dim(spark)))
-    new_facts = merges.new_fact_rows(merges.quotes_as_fact_input(batch), star.facts(spark))
+    new_facts, n_new = merges.numbered_new_facts(
+        merges.quotes_as_fact_input(batch), star.facts(spark), start=start, bounds=bounds
+    )
     star.append_dims(new_dims)
-    star.append_facts(new_facts)
+    if n_new:
+        star.append_facts(new_facts)
+    return start + n_new
 
 
 def ingest_quotes(
@@ -98,15 +122,16 @@ def ingest_quotes(
     """Run the daily ingest for ``run_date`` and return the snapshot it wrote."""
     quotes = cut_lineage(extract_quotes(bars, instruments, watchlists, run_date, list_name))
     batch = clean_batch(quotes, run_date)
-    if not batch.isEmpty():
-        merge_price_star(spark, lake, batch)
+    stats = batch_stats(batch)
+    id_mark = lake.fact_id_mark(spark)
+    if stats["n"]:
+        id_mark = merge_price_star(spark, lake, batch, stats, id_mark)
     write_dated(rejected_quotes(quotes), lake.root, run_date, zone="rejects")
     write_zone_snapshot(batch, lake.root, run_date)
-    snapshot = scan_snapshot(lake.silver(spark), run_date)
     if publish_root is not None:
         publish_snapshot(lake.silver(spark), run_date, publish_root)
-    lake.record_run(spark, run_date, list_name, snapshot.count())
-    return snapshot
+    lake.record_run(spark, run_date, list_name, stats["n"], id_mark)
+    return scan_snapshot(lake.silver(spark), run_date)
 
 
 def completed_runs(spark: SparkSession, lake: Lake, list_name: str) -> set[dt.date]:

@@ -4,8 +4,13 @@ Pending batches (not yet loaded and not recorded as failed) are loaded in one
 set-based pass that ends in the same state as applying them one by one in
 batch_id order: users are upserted first (a new dimension version), then one
 spending fact per event is appended with ids continuing in seq order, then the
-failed batches are recorded with their cause.  The facts carry their batch id,
-so a restart after any step loads only the batches that are not in the facts.
+loaded and the failed batches are logged.
+
+The facts carry their batch id.  A restart treats as loaded every logged
+batch plus any batch found in facts newer than the last logged id (a load that
+stopped after appending its facts), so no fact is written twice.  Only those
+newer facts are read: their ids lie above the logged mark, so older Parquet row
+groups are skipped by their statistics.
 """
 
 from __future__ import annotations
@@ -20,11 +25,22 @@ from barlake.session import cut_lineage
 from barlake.sinks.star import UserStar
 
 
-def pending_events(spark: SparkSession, star: UserStar, events: DataFrame) -> DataFrame:
+def fact_id_mark(spark: SparkSession, star: UserStar) -> int:
+    """Largest fact id recorded in the loaded-batch log (0 before any load)."""
+    value = star.loaded(spark).agg(F.max("max_fact_id").alias("m")).first()["m"]
+    return int(value) if value is not None else 0
+
+
+def pending_events(
+    spark: SparkSession, star: UserStar, events: DataFrame, mark: int | None = None
+) -> DataFrame:
     """Events of batches neither loaded nor recorded as failed."""
+    mark = fact_id_mark(spark, star) if mark is None else mark
+    unlogged = star.stored_facts(spark).where(F.col("fact_id") > F.lit(mark)).select("batch_id")
     done = (
-        star.stored_facts(spark)
+        star.loaded(spark)
         .select("batch_id")
+        .unionByName(unlogged)
         .unionByName(star.failed(spark).select("batch_id"))
         .distinct()
     )
@@ -33,15 +49,21 @@ def pending_events(spark: SparkSession, star: UserStar, events: DataFrame) -> Da
 
 def load_user_spending(spark: SparkSession, events: DataFrame, star: UserStar) -> DataFrame:
     """Load every pending batch of ``events``; return the spending fact table."""
-    pending = cut_lineage(pending_events(spark, star, events))
+    mark = fact_id_mark(spark, star)
+    pending = cut_lineage(pending_events(spark, star, events, mark))
     if pending.isEmpty():
         return star.facts(spark)
     failures = cut_lineage(spending.batch_failures(pending))
     applied = cut_lineage(spending.applied_events(pending, failures))
     if not applied.isEmpty():
         star.write_dim(upsert_dimension(star.dim(spark), applied))
-        start = max_key(star.stored_facts(spark), "fact_id")
-        star.append_facts(spending.spending_fact_rows(applied, start))
+        start = max_key(star.stored_facts(spark), "fact_id", mark)
+        facts, n = spending.numbered_spending_facts(applied, start)
+        star.append_facts(facts)
+        star.append_loaded(
+            applied.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_facts"))
+            .withColumn("max_fact_id", F.lit(start + n).cast("bigint"))
+        )
     if not failures.isEmpty():
         star.append_failed(failures)
     return star.facts(spark)

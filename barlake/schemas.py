@@ -170,6 +170,14 @@ FAILED_BATCHES = _schema(
     ("n_rows", LongType()),
 )
 
+# One row per loaded spending batch; max_fact_id is the largest fact id after
+# the load that carried it.
+LOADED_BATCHES = _schema(
+    ("batch_id", LongType()),
+    ("n_facts", LongType()),
+    ("max_fact_id", LongType()),
+)
+
 REJECTED_BARS = _schema(
     ("seq", LongType()),
     ("ticker", StringType()),
@@ -177,10 +185,13 @@ REJECTED_BARS = _schema(
     ("reject_reason", StringType()),
 )
 
+# One row per completed daily run; max_fact_id is the price star's largest id
+# after the run, a high-water mark that lets the next run skip old fact files.
 RUN_LOG = _schema(
     ("run_date", DateType()),
     ("list_name", StringType()),
     ("n_quotes", LongType()),
+    ("max_fact_id", LongType()),
     ("done", BooleanType()),
 )
 

@@ -114,6 +114,18 @@ class UserStar:
             self.facts_path
         )
 
+    @property
+    def loaded_path(self) -> str:
+        return f"{self.root.rstrip('/')}/loaded_batches"
+
+    def loaded(self, spark: SparkSession) -> DataFrame:
+        return _read_or_empty(spark, self.loaded_path, schemas.LOADED_BATCHES)
+
+    def append_loaded(self, rows: DataFrame) -> None:
+        rows.select(*schemas.LOADED_BATCHES.fieldNames()).write.mode("append").parquet(
+            self.loaded_path
+        )
+
     def failed(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, self.failed_path, schemas.FAILED_BATCHES)
 

@@ -7,6 +7,8 @@ half-written dataset, and a failed write leaves the previous version current.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +19,22 @@ def _with_version(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("version", LongType(), True)])
 
 
+_VERSION_DIR = re.compile(r"/version=(\d+)/")
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Largest committed version under ``path``, None when there is none."""
+    """Largest committed version under ``path``, None when there is none.
+
+    Taken from the committed file paths, so a version holding no rows (an
+    empty dataset is still written as one schema-only file) counts too.
+    """
+    probe = StructType([StructField("version", LongType(), True)])
     try:
-        versions = spark.read.parquet(path).select("version")
+        files = spark.read.schema(probe).parquet(path).inputFiles()
     except AnalysisException:
         return None
-    if "version" not in versions.columns:
-        return None
-    value = versions.agg(F.max("version").alias("v")).first()["v"]
-    return int(value) if value is not None else None
+    versions = [int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m]
+    return max(versions) if versions else None
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:

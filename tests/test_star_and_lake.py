@@ -175,3 +175,24 @@ def test_zone_scan_prunes_partitions(spark):
     plan = plan_text(scan)
     assert "PartitionFilters: [isnotnull(run_date" in plan and "2024-01-03" in plan
     assert scan.count() == 1
+
+
+def test_user_load_resumes_without_repeating_facts(spark):
+    from barlake.plans.spending import load_user_spending
+    from barlake.sinks.star import UserStar
+
+    t = dt.datetime(2024, 1, 1)
+    first = [(1, 1, 1, "a", "1.00", t), (2, 1, 2, "b", "2.00", t)]
+    later = [(3, 2, 1, "c", "3.00", t), (4, 3, None, "d", "4.00", t)]
+    star = UserStar(scratch_path(spark, "users"))
+    star.ensure(spark)
+    load_user_spending(spark, events_df(spark, first), star)
+    # A stop after the facts were appended but before the batch was logged.
+    spending_rows = spending.spending_fact_rows(
+        spending.applied_events(events_df(spark, later[:1])), start=2)
+    star.append_facts(spending_rows)
+    facts = load_user_spending(spark, events_df(spark, first + later), star)
+    assert sorted(r["fact_id"] for r in facts.collect()) == [1, 2, 3]
+    assert [r["batch_id"] for r in star.failed(spark).collect()] == [3]
+    again = load_user_spending(spark, events_df(spark, first + later), star)
+    assert again.count() == 3
