@@ -43,18 +43,23 @@ def batch_failures(events: DataFrame) -> DataFrame:
     )
 
 
-def applied_events(events: DataFrame, failures: DataFrame | None = None) -> DataFrame:
-    """Events of the batches that load, one row per seq."""
+def applied_events(
+    events: DataFrame, failures: DataFrame | None = None, one_per_seq: bool = True
+) -> DataFrame:
+    """Events of the batches that load, one row per seq unless ``one_per_seq`` is False."""
     if failures is None:
         failures = batch_failures(events)
-    return events.join(failures.select("batch_id"), on="batch_id", how="left_anti").dropDuplicates(
-        ["seq"]
-    )
+    applied = events.join(failures.select("batch_id"), on="batch_id", how="left_anti")
+    return applied.dropDuplicates(["seq"]) if one_per_seq else applied
 
 
 def upsert_user_dim(user_dim: DataFrame, events: DataFrame) -> DataFrame:
-    """user_dim after applying every loadable batch in batch_id order."""
-    applied = applied_events(events)
+    """user_dim after applying every loadable batch in batch_id order.
+
+    Copies of an event (same seq) carry the same values, so the upsert's
+    ``max_by``/``min_by`` need no prior de-duplication shuffle.
+    """
+    applied = applied_events(events, one_per_seq=False)
     return upsert_dimension(user_dim, applied)
 
 

@@ -19,17 +19,19 @@ from barlake.sinks.versioned import read_current, write_version
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (an explicit schema avoids reading any footer)."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema("_probe string").parquet(path)
     except AnalysisException:
         return False
     return True
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if _exists(spark, path):
+    try:
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 @dataclass(frozen=True)
