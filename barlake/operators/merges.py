@@ -106,6 +106,18 @@ def insert_new_facts(incoming: DataFrame, facts: DataFrame) -> DataFrame:
     return base.unionByName(new_fact_rows(incoming, facts))
 
 
+def split_star(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split cleaned quotes into dimension rows and fact rows (both keep seq).
+
+    Dimension rows: seq, ticker, company_name, sector.  Fact rows: seq, ticker,
+    price_date (the date text as DATE), close_price, volume.  Persist ``quotes``
+    first when it is expensive, since both halves read it.
+    """
+    dims = quotes.select("seq", "ticker", "company_name", "sector")
+    facts = quotes_as_fact_input(quotes).withColumnRenamed("close", "close_price")
+    return dims, facts
+
+
 def bars_as_fact_input(clean_bars: DataFrame) -> DataFrame:
     """Cleaned bars shaped for the fact merge: price_date is the bar's date."""
     return clean_bars.select(

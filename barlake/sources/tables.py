@@ -22,6 +22,23 @@ def scan_price_bars(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PRICE_BARS).parquet(path)
 
 
+def scan_bar_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Bars from several delivery folders as one table, duplicates kept.
+
+    One multi-path scan rather than a union per folder, so Spark plans the
+    files of all folders as one set of splits.
+    """
+    return spark.read.schema(schemas.PRICE_BARS).parquet(*paths)
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate already loaded batches by column name, keeping duplicates."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def scan_instruments(spark: SparkSession, path: str) -> DataFrame:
     """Instrument metadata reduced to what enrichment uses."""
     return (

@@ -196,3 +196,27 @@ def test_user_load_resumes_without_repeating_facts(spark):
     assert [r["batch_id"] for r in star.failed(spark).collect()] == [3]
     again = load_user_spending(spark, events_df(spark, first + later), star)
     assert again.count() == 3
+
+
+def test_duplicate_batches_exact_multisets(spark):
+    t = dt.datetime(2024, 1, 1)
+    base = [(1, "a", "1.00"), (2, None, "2.00"), (2, None, "2.00")]
+    batches = {
+        10: base,
+        11: list(reversed(base)),                         # same multiset, other order
+        12: base[:2] + [(2, None, "2.01")],               # one value differs
+        13: base[:2],                                     # one copy fewer
+        14: [(1, "a", "1.00"), (2, "2.00", None), (2, None, "2.00")],  # NULL moved
+        15: base,                                         # third delivery
+    }
+    rows, seq = [], 0
+    for batch_id, content in batches.items():
+        for user, email, spent in content:
+            seq += 1
+            rows.append((seq, batch_id, user, email, spent, t))
+    rows.append(rows[0])  # an exactly repeated event counts once
+    got = sorted(
+        (r["batch_id"], r["original_batch_id"], r["n_rows"])
+        for r in spending.duplicate_batches(events_df(spark, rows)).collect()
+    )
+    assert got == [(11, 10, 3), (15, 10, 3)]
