@@ -1,10 +1,12 @@
 """Dense surrogate keys that rise with an order column, without a global sort.
 
 A ``row_number`` over the whole table would pull every row into one task.
-Instead the rows are cut into equal-width ranges of the order column, the
-(small) table of per-range counts is prefix-summed and broadcast, and rows are
-numbered inside their own range only.  The ids depend only on the order
-values, so a retried task recomputes exactly the same ids.
+Instead the rows are range-partitioned on the order column (Spark samples the
+column, so ranges hold similar numbers of rows however the values cluster),
+the small table of per-range counts is prefix-summed and broadcast, and rows
+are numbered inside their own range only.  The ranged rows are checkpointed
+with their range number first, so counting and numbering see the same ranges
+and a retried task recomputes exactly the same ids.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, Window
+
+from barlake.session import cut_lineage
 from pyspark.sql import functions as F
 
 # Target rows per numbering range; each range is numbered by one task.
@@ -27,21 +31,24 @@ def number_in_order(
 ) -> tuple[DataFrame, int]:
     """``rows`` with ``id_col`` = start + 1, start + 2, ... in ascending ``order``, and the row count.
 
-    ``order`` must be non-null and unique.  ``rows`` is read three times
-    (bounds, range counts, numbering); pass a materialised frame when it is
-    expensive to recompute.
+    ``order`` must be non-null and unique.  ``rows`` is read twice (the count,
+    then the ranging); pass a materialised frame when it is expensive to
+    recompute.
     """
-    stats = rows.agg(
-        F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
+    stats = rows.agg(F.count(F.lit(1)).alias("n")).first()
     if stats is None or not stats["n"]:
         return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False)), 0
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    n = int(stats["n"])
     n_ranges = max(1, math.ceil(n / rows_per_range))
-    ranged = rows.withColumn(
-        "_range",
-        F.width_bucket(F.col(order), F.lit(lo), F.lit(hi + 1), F.lit(n_ranges)),
-    )
+    if n_ranges == 1:
+        # At most rows_per_range rows: one task numbers them all.
+        ranged = rows.withColumn("_range", F.lit(0))
+    else:
+        ranged = cut_lineage(
+            rows.repartitionByRange(n_ranges, F.col(order)).withColumn(
+                "_range", F.spark_partition_id()
+            )
+        )
     # One row per range: bounded by n / rows_per_range, so broadcasting it is safe.
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(

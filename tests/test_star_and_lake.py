@@ -220,3 +220,42 @@ def test_duplicate_batches_exact_multisets(spark):
         for r in spending.duplicate_batches(events_df(spark, rows)).collect()
     )
     assert got == [(11, 10, 3), (15, 10, 3)]
+
+
+def test_backfill_resumes_after_a_stop(spark):
+    bars, instruments, watchlists = _aaa(spark)
+    # A correction of the 24th arrives after the 26th run: it must never win.
+    corrected = bars.unionByName(bars_df(spark, [
+        bar(99, "AAA", dt.date(2024, 1, 24), 33.0, 330.0, dt.datetime(2024, 1, 29, 8))]))
+    first, last = dt.date(2024, 1, 24), dt.date(2024, 1, 30)
+
+    whole = Lake(scratch_path(spark, "test-lake"))
+    whole.star.ensure(spark)
+    expected = sorted(ingest.backfill_runs(
+        spark, corrected, instruments, watchlists, whole, first, last, "L").collect())
+
+    stopped = Lake(scratch_path(spark, "test-lake"))
+    stopped.star.ensure(spark)
+    ingest.backfill_runs(spark, corrected, instruments, watchlists, stopped, first,
+                         dt.date(2024, 1, 26), "L")
+    resumed = sorted(ingest.backfill_runs(
+        spark, corrected, instruments, watchlists, stopped, first, last, "L").collect())
+    assert resumed == expected
+    assert [(r["fact_id"], r["close_price"]) for r in expected] == [
+        (1, 10.0), (2, 20.0), (3, 30.0), (4, 40.0), (5, 50.0), (6, 60.0), (7, 100.0)]
+    runs = stopped.run_log(spark).select("run_date").distinct().count()
+    assert runs == 5
+    rerun = sorted(ingest.backfill_runs(
+        spark, corrected, instruments, watchlists, stopped, first, last, "L").collect())
+    assert rerun == expected
+
+
+def test_surrogate_keys_with_clustered_order_values(spark):
+    from pyspark.sql import functions as F
+
+    # Most values sit in a narrow band far above a few small ones.
+    dense = spark.range(0, 9_500).select((F.col("id") + 10**12).alias("seq"))
+    sparse = spark.range(0, 500).select((F.col("id") * 1_000).alias("seq"))
+    df = dense.unionByName(sparse)
+    rows = assign_surrogate_keys(df, "seq", 0, rows_per_range=1_000).orderBy("seq").collect()
+    assert [r["fact_id"] for r in rows] == list(range(1, 10_001))
