@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
@@ -52,8 +52,7 @@ def extract_quotes(
 
 def clean_batch(quotes: DataFrame, run_date: dt.date) -> DataFrame:
     """Strictly cleaned quotes in silver shape, with run_date and seq."""
-    keep = is_valid_close(F.col("close")) & coerce_volume(F.col("volume")).isNotNull()
-    return quotes.where(keep).select(
+    return quotes.where(_kept(F.col("close"), F.col("volume"))).select(
         F.lit(run_date).alias("run_date"),
         "ticker",
         "company_name",
@@ -74,6 +73,21 @@ def rejected_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _kept(quotes_close: F.Column, quotes_volume: F.Column) -> F.Column:
+    return is_valid_close(quotes_close) & coerce_volume(quotes_volume).isNotNull()
+
+
+def batch_metrics() -> list[F.Column]:
+    """Aggregates over raw quotes describing the batch the strict rule keeps."""
+    kept = _kept(F.col("close"), F.col("volume"))
+    return [
+        F.count_if(kept).alias("n"),
+        F.count_if(kept & F.col("ticker").isNull()).alias("null_tickers"),
+        F.min(F.when(kept, F.col("date"))).alias("first_date"),
+        F.max(F.when(kept, F.col("date"))).alias("last_date"),
+    ]
+
+
 def batch_stats(batch: DataFrame):
     """One pass over a cleaned batch: rows, NULL tickers and the date range."""
     return batch.agg(
@@ -120,9 +134,16 @@ def ingest_quotes(
     publish_root: str | None = None,
 ) -> DataFrame:
     """Run the daily ingest for ``run_date`` and return the snapshot it wrote."""
-    quotes = cut_lineage(extract_quotes(bars, instruments, watchlists, run_date, list_name))
+    # The batch statistics are gathered while the quotes are written, in the same pass.
+    observation = Observation("batch")
+    quotes = cut_lineage(
+        extract_quotes(bars, instruments, watchlists, run_date, list_name).observe(
+            observation, *batch_metrics()
+        ),
+        "quotes",
+    )
+    stats = observation.get
     batch = clean_batch(quotes, run_date)
-    stats = batch_stats(batch)
     id_mark = lake.fact_id_mark(spark)
     if stats["n"]:
         id_mark = merge_price_star(spark, lake, batch, stats, id_mark)

@@ -36,10 +36,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/barlake/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder (reliable checkpoint, never local)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, label: str = "lineage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    Unlike an RDD checkpoint, which computes an unpersisted plan twice (once
+    for the action, once to write the checkpoint), the write computes it once,
+    and the copy is columnar, so later reads prune columns and push filters.
+    """
+    return stage(df, label)
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
