@@ -11,6 +11,7 @@ unchanged input changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from barlake.session import cut_lineage
 from barlake.sinks.zone import publish_snapshot, write_dated, write_zone_snapshot
 from barlake.sources.zone import read_zone, scan_snapshot
 
+log = logging.getLogger(__name__)
+
 LOOKBACK_BARS = 5
 
 
@@ -152,6 +155,8 @@ def ingest_quotes(
     if publish_root is not None:
         publish_snapshot(lake.silver(spark), run_date, publish_root)
     lake.record_run(spark, run_date, list_name, stats["n"], id_mark)
+    log.info("run %s for %s: %d quotes kept; largest fact id %d",
+             run_date, list_name, stats["n"], id_mark)
     return scan_snapshot(lake.silver(spark), run_date)
 
 

@@ -15,6 +15,8 @@ groups are skipped by their statistics.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from barlake.session import cut_lineage
 from barlake.sinks.star import UserStar
 
 
+log = logging.getLogger(__name__)
+
+
 def fact_id_mark(spark: SparkSession, star: UserStar) -> int:
     """Largest fact id recorded in the loaded-batch log (0 before any load)."""
     value = star.loaded(spark).agg(F.max("max_fact_id").alias("m")).first()["m"]
@@ -66,6 +71,10 @@ def load_user_spending(spark: SparkSession, events: DataFrame, star: UserStar) -
         )
     if not failures.isEmpty():
         star.append_failed(failures)
+        # Report a bounded sample; the full list is in the failed-batch table.
+        for row in failures.orderBy("batch_id").limit(100).collect():
+            log.warning("spending batch %s not loaded: %s (%d events)",
+                        row["batch_id"], row["reason"], row["n_rows"])
     return star.facts(spark)
 
 

@@ -7,11 +7,15 @@ bad input never empties a good table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.session import stage
 
+log = logging.getLogger(__name__)
+
 WAREHOUSE_COLUMNS = ["ticker", "avg_close", "avg_volume"]
 MAX_TICKER_LENGTH = 10
 
@@ -57,6 +61,7 @@ def refresh_warehouse(
         )
     staged = stage(gold.select(*WAREHOUSE_COLUMNS), "warehouse-stage")
     staged.write.insertInto(table, overwrite=True)
+    log.info("warehouse table %s refreshed: %d rows", table, warehouse_row_count(spark, table))
     return read_warehouse(spark, table)
 
 

@@ -28,11 +28,14 @@ def run_batches(
     available_now: bool = True,
     output_mode: str = "append",
     name: str | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` with ``handle(batch, epoch)`` per micro-batch.
 
     With ``available_now`` the query processes what has landed, in several
-    micro-batches, and then stops; otherwise it keeps running.
+    micro-batches, and then stops; otherwise it keeps running, starting a
+    micro-batch every ``processing_time`` (e.g. "1 minute") or as soon as
+    the previous one ends.
     """
     writer = (
         stream.writeStream.foreachBatch(handle)
@@ -41,7 +44,10 @@ def run_batches(
     )
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
