@@ -79,3 +79,45 @@ def test_gold_stream_equals_batch_gold(spark):
         run_to_end(gold.start_ticker_averages(spark, landing, out, ckpt))
     expected = ticker_averages(silver_df(spark, rows)).collect()
     assert sorted(gold.read_stream_gold(spark, out).collect()) == sorted(expected)
+
+
+def test_user_streams_match_batch_load(spark):
+    from barlake import schemas
+    from barlake.operators import spending
+    from barlake.plans.spending import load_user_spending
+    from barlake.sinks.star import UserStar
+    from barlake.streaming import users
+    from tests.helpers import events_df
+
+    t1, t2, t3 = (dt.datetime(2024, 1, d, 9) for d in (1, 2, 3))
+    batches = [
+        [(1, 1, 1, "a@example.com", "1.00", t1), (2, 1, 2, "b@example.com", None, t1)],
+        [(3, 2, 1, "A@EXAMPLE.COM", "2.00", t2), (4, 2, None, "x", "1.00", t2)],  # fails
+        [(5, 3, 1, "a@example.com", "1.00", t3), (6, 3, 2, "b@example.com", None, t3),
+         (6, 3, 2, "b@example.com", None, t3)],  # a replay of batch 1, with a copied row
+    ]
+    seeded = spark.createDataFrame([(2, "old@example.com", dt.datetime(2023, 5, 1))],
+                                   schemas.USER_DIM)
+    star = UserStar(scratch_path(spark, "users"))
+    star.ensure(spark, seeded)
+    upsert_star = UserStar(scratch_path(spark, "users"))
+    upsert_star.ensure(spark, seeded)
+    landing = scratch_path(spark, "landing")
+    ckpt_load, ckpt_upsert = scratch_path(spark, "ckpt"), scratch_path(spark, "ckpt")
+    for i, rows in enumerate(batches):
+        events_df(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        if i != 1:  # the second batch is picked up together with the third, after a restart
+            run_to_end(users.start_load_user_spending(spark, landing, star, ckpt_load))
+            run_to_end(users.start_user_upsert(spark, landing, upsert_star, ckpt_upsert))
+
+    every = events_df(spark, [r for rows in batches for r in rows])
+    batch_star = UserStar(scratch_path(spark, "users"))
+    batch_star.ensure(spark, seeded)
+    expected_facts = sorted(load_user_spending(spark, every, batch_star).collect())
+    assert sorted(star.facts(spark).collect()) == expected_facts
+    assert [r["fact_id"] for r in expected_facts] == [1, 2, 3, 4]
+    expected_dim = sorted(spending.upsert_user_dim(seeded, every).collect())
+    assert sorted(star.dim(spark).collect()) == expected_dim
+    assert sorted(upsert_star.dim(spark).collect()) == expected_dim
+    assert {r["user_id"]: r["updated_at"] for r in expected_dim} == {
+        1: t1, 2: dt.datetime(2023, 5, 1)}
