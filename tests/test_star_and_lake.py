@@ -104,6 +104,7 @@ def test_first_row_wins_and_null_key_blocks_batch(spark):
 
 
 def test_last_row_wins_upsert_and_replayed_facts(spark):
+    # Addresses and amounts are made up for the test.
     t1, t2 = dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 2, 9)
     rows = [
         (1, 1, 1, "a@example.com", "19.90", t1),

@@ -89,6 +89,7 @@ def test_user_streams_match_batch_load(spark):
     from barlake.streaming import users
     from tests.helpers import events_df
 
+    # Addresses and amounts are made up for the test.
     t1, t2, t3 = (dt.datetime(2024, 1, d, 9) for d in (1, 2, 3))
     batches = [
         [(1, 1, 1, "a@example.com", "1.00", t1), (2, 1, 2, "b@example.com", None, t1)],
