@@ -48,24 +48,30 @@ def insert_new_dimensions(incoming: DataFrame, dim: DataFrame) -> DataFrame:
     return base.unionByName(new_dimension_rows(incoming, dim))
 
 
+def incoming_dates(rows: DataFrame) -> list:
+    """Distinct price dates of ``rows``: at most one per calendar day, so safe to collect."""
+    return sorted(
+        r["price_date"]
+        for r in rows.select("price_date").where(F.col("price_date").isNotNull()).distinct().collect()
+    )
+
+
 def new_fact_candidates(
-    incoming: DataFrame, facts: DataFrame, bounds: tuple | None = None
+    incoming: DataFrame, facts: DataFrame, dates: list | None = None
 ) -> DataFrame:
     """(ticker, price_date) pairs absent from ``facts``, from their smallest-seq row.
 
     ``incoming`` holds cleaned bars or quotes with ticker, price_date, close,
-    volume and seq.  The stored facts are restricted to the incoming date range
-    before the anti join, so only the affected dates are scanned; ``bounds``
-    (first, last price_date) saves computing them when the caller knows them.
+    volume and seq.  The stored facts are restricted to the incoming dates with
+    an IN filter that reaches the Parquet scan, so only row groups holding
+    those dates are read even when the dates are far apart; ``dates`` saves
+    computing them when the caller knows them.
     """
     rows = incoming.where(F.col("ticker").isNotNull() & F.col("price_date").isNotNull())
     firsts = first_rows(rows, ["ticker", "price_date"], ["close", "volume"])
-    if bounds is None:
-        row = rows.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi")).first()
-        bounds = (row["lo"], row["hi"])
-    stored = facts.select("ticker", "price_date")
-    if bounds[0] is not None:
-        stored = stored.where(F.col("price_date").between(F.lit(bounds[0]), F.lit(bounds[1])))
+    if dates is None:
+        dates = incoming_dates(rows)
+    stored = facts.select("ticker", "price_date").where(F.col("price_date").isin(list(dates)))
     return firsts.join(stored, on=["ticker", "price_date"], how="left_anti")
 
 
@@ -73,7 +79,7 @@ def numbered_new_facts(
     incoming: DataFrame,
     facts: DataFrame,
     start: int | None = None,
-    bounds: tuple | None = None,
+    dates: list | None = None,
     id_hint: int = 0,
 ) -> tuple[DataFrame, int]:
     """New facts with ids continuing after the largest stored id, in order of seq, and their count.
@@ -84,7 +90,7 @@ def numbered_new_facts(
         start = max_key(facts, "fact_id", id_hint)
     # Numbering reads the candidates three times; checkpoint them once so the
     # bars are scanned once and every pass sees the same rows.
-    candidates = cut_lineage(new_fact_candidates(incoming, facts, bounds))
+    candidates = cut_lineage(new_fact_candidates(incoming, facts, dates))
     numbered, n = number_in_order(candidates, "seq", start)
     return numbered.select(
         "fact_id",

@@ -86,18 +86,16 @@ def batch_metrics() -> list[F.Column]:
     return [
         F.count_if(kept).alias("n"),
         F.count_if(kept & F.col("ticker").isNull()).alias("null_tickers"),
-        F.min(F.when(kept, F.col("date"))).alias("first_date"),
-        F.max(F.when(kept, F.col("date"))).alias("last_date"),
+        F.collect_set(F.when(kept, F.col("date"))).alias("dates"),
     ]
 
 
 def batch_stats(batch: DataFrame):
-    """One pass over a cleaned batch: rows, NULL tickers and the date range."""
+    """One pass over a cleaned batch: rows, NULL tickers and the distinct dates."""
     return batch.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("ticker").isNull()).alias("null_tickers"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+        F.collect_set("date").alias("dates"),
     ).first()
 
 
@@ -114,11 +112,12 @@ def merge_price_star(
         raise ValueError(
             f"batch has {stats['null_tickers']} rows with a NULL ticker; star left unchanged"
         )
-    bounds = (dt.date.fromisoformat(stats["first_date"]), dt.date.fromisoformat(stats["last_date"]))
+    # A run's batch spans a few trading days, so its date set is tiny.
+    dates = sorted(dt.date.fromisoformat(d) for d in stats["dates"] if d is not None)
     start = max_key(star.facts(spark), "fact_id", id_hint)
     new_dims = cut_lineage(merges.new_dimension_rows(batch, star.dim(spark)))
     new_facts, n_new = merges.numbered_new_facts(
-        merges.quotes_as_fact_input(batch), star.facts(spark), start=start, bounds=bounds
+        merges.quotes_as_fact_input(batch), star.facts(spark), start=start, dates=dates
     )
     star.append_dims(new_dims)
     if n_new:
