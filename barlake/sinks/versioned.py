@@ -51,8 +51,13 @@ def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def write_version(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version under ``path`` and return its number."""
+    """Write ``df`` as the next version under ``path`` and return its number.
+
+    The next number is one past the largest version with committed files, so
+    its folder can only hold what an aborted earlier attempt left behind;
+    overwriting it clears that leftover instead of failing on it.
+    """
     current = latest_version(df.sparkSession, path)
     version = 1 if current is None else current + 1
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
     return version

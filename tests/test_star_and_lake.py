@@ -260,3 +260,19 @@ def test_surrogate_keys_with_clustered_order_values(spark):
     df = dense.unionByName(sparse)
     rows = assign_surrogate_keys(df, "seq", 0, rows_per_range=1_000).orderBy("seq").collect()
     assert [r["fact_id"] for r in rows] == list(range(1, 10_001))
+
+
+def test_version_write_recovers_from_an_aborted_attempt(spark):
+    from barlake.sinks.versioned import read_current, write_version
+
+    path = scratch_path(spark, "versions")
+    first = spark.createDataFrame([("A", 1.0, 1.0)], schemas.GOLD)
+    assert write_version(first, path) == 1
+    # An attempt at version 2 that failed before committing any file.
+    failing = spark.createDataFrame([("B", 2.0, 2.0)], schemas.GOLD).select(
+        "ticker", F.expr("raise_error('stop')").cast("double").alias("avg_close"), "avg_volume")
+    with pytest.raises(Exception):
+        write_version(failing, path)
+    assert [r["ticker"] for r in read_current(spark, path, schemas.GOLD).collect()] == ["A"]
+    assert write_version(spark.createDataFrame([("C", 3.0, 3.0)], schemas.GOLD), path) == 2
+    assert [r["ticker"] for r in read_current(spark, path, schemas.GOLD).collect()] == ["C"]
