@@ -10,7 +10,7 @@ only the six quote fields and ``seq`` and gives an absent volume column 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlake import schemas
@@ -102,6 +102,23 @@ def cleaning_summary(bars: DataFrame) -> DataFrame:
     )
 
 
+def observe_cleaning(bars: DataFrame, name: str = "cleaning") -> tuple[DataFrame, Observation]:
+    """``bars`` plus an Observation of rows read, kept and rejected.
+
+    The counts are gathered by whatever action next runs the returned frame
+    (a write, for instance), in the same pass; read them with ``observation.get``.
+    """
+    observation = Observation(name)
+    kept = _keep(bars)
+    observed = bars.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(kept).alias("rows_kept"),
+        F.count_if(~kept).alias("rows_rejected"),
+    )
+    return observed, observation
+
+
 def reject_summary(bars: DataFrame) -> DataFrame:
     """Rejected bars per (ticker, reject_reason): n_rows, first_bar, last_bar."""
     return (

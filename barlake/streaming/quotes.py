@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,9 @@ from barlake.session import cut_lineage
 from barlake.streaming.common import read_landing, run_batches
 
 
+log = logging.getLogger(__name__)
+
+
 def clean_paths(out_root: str) -> tuple[str, str]:
     root = out_root.rstrip("/")
     return f"{root}/clean", f"{root}/rejects"
@@ -34,7 +39,11 @@ def start_clean_quotes(
     kept_path, rejects_path = clean_paths(out_root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = cut_lineage(batch)
+        observed, summary = cleaning.observe_cleaning(batch, f"clean-{epoch}")
+        batch = cut_lineage(observed)
+        counts = summary.get
+        log.info("micro-batch %d: %d bars read, %d kept, %d rejected", epoch,
+                 counts["rows_read"], counts["rows_kept"], counts["rows_rejected"])
         cleaning.clean_quotes_strict(batch).write.mode("overwrite").parquet(
             f"{kept_path}/epoch={epoch}"
         )

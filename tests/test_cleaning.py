@@ -94,3 +94,12 @@ def test_amount_parsing(spark):
     for bad in ("", "N/A", "1,234.56", "1d", "--1"):
         assert got[bad] == (None, False), bad
     assert got["12."] == (12.0, True) and got[".5"] == (0.5, True)
+
+
+def test_observed_summary_matches_the_summary_query(spark):
+    rows = [bar(i, "AAA", DAY, c, v) for i, (c, v, _, _) in enumerate(CASES)]
+    df = bars_df(spark, rows)
+    observed, summary = cleaning.observe_cleaning(df)
+    observed.write.format("noop").mode("overwrite").save()
+    expected = cleaning.cleaning_summary(df).first().asDict()
+    assert summary.get == expected
