@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions import half_away_mean, mean_cents_to_price, price_cents
@@ -19,7 +19,7 @@ from barlake.functions import half_away_mean, mean_cents_to_price, price_cents
 SNAPSHOT_COLUMNS = ["ticker", "company_name", "sector", "date", "close", "volume"]
 
 
-def _rounded_means(price: str, volume: str) -> list[F.Column]:
+def _rounded_means(price: str, volume: str) -> list[Column]:
     """Partial-aggregatable pieces of the exact means."""
     return [
         F.sum(price_cents(F.col(price))).alias("_cents"),

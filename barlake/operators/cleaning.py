@@ -10,7 +10,7 @@ only the six quote fields and ``seq`` and gives an absent volume column 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlake import schemas
@@ -38,7 +38,7 @@ def coerced_volumes(bars: DataFrame) -> DataFrame:
     ).dropDuplicates(["seq"])
 
 
-def _keep(bars: DataFrame) -> F.Column:
+def _keep(bars: DataFrame) -> Column:
     return is_valid_close(F.col("close")) & coerce_volume(F.col("volume")).isNotNull()
 
 

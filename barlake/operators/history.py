@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.cleaning import clean_quotes_strict
@@ -20,7 +20,7 @@ from barlake.operators.cleaning import clean_quotes_strict
 MAX_INLINE_TICKERS = 10_000
 
 
-def day_start(day: dt.date) -> F.Column:
+def day_start(day: dt.date) -> Column:
     """Midnight of ``day`` as a TIMESTAMP_NTZ literal (no zone), foldable for pushdown."""
     return F.lit(day).cast("timestamp_ntz")
 
@@ -35,20 +35,28 @@ def listed_tickers(watchlists: DataFrame, list_name: str) -> DataFrame:
     )
 
 
-def restrict_to_list(bars: DataFrame, watchlists: DataFrame, list_name: str) -> DataFrame:
-    """Bars whose ticker is listed under ``list_name``; each bar at most once.
+def list_filter(watchlists: DataFrame, list_name: str) -> list[str] | DataFrame:
+    """The tickers of ``list_name``: a Python list when short, else a DataFrame.
 
-    A short list (checked by counting at most MAX_INLINE_TICKERS + 1 entries) is
-    turned into an IN filter that the Parquet scan evaluates against row-group
-    statistics; a longer one falls back to a left-semi join.
+    At most MAX_INLINE_TICKERS + 1 entries are fetched to decide.  A short list
+    becomes an IN filter that the Parquet scan evaluates against row-group
+    statistics; a longer one is used in a left-semi join.
     """
     tickers = listed_tickers(watchlists, list_name)
     probe = [r["ticker"] for r in tickers.limit(MAX_INLINE_TICKERS + 1).collect()]
-    if len(probe) <= MAX_INLINE_TICKERS:
-        if not probe:
-            return bars.where(F.lit(False))
-        return bars.where(F.col("ticker").isin(probe))
-    return bars.join(tickers, on="ticker", how="left_semi")
+    return probe if len(probe) <= MAX_INLINE_TICKERS else tickers
+
+
+def keep_tickers(rows: DataFrame, tickers: list[str] | DataFrame) -> DataFrame:
+    """Rows whose ticker is in ``tickers`` (a list from ``list_filter`` or a DataFrame)."""
+    if isinstance(tickers, list):
+        return rows.where(F.col("ticker").isin(tickers)) if tickers else rows.where(F.lit(False))
+    return rows.join(tickers, on="ticker", how="left_semi")
+
+
+def restrict_to_list(bars: DataFrame, watchlists: DataFrame, list_name: str) -> DataFrame:
+    """Bars whose ticker is listed under ``list_name``; each bar at most once."""
+    return keep_tickers(bars, list_filter(watchlists, list_name))
 
 
 def scan_watchlist_bars(bars: DataFrame, watchlists: DataFrame, list_name: str) -> DataFrame:
@@ -136,10 +144,8 @@ def trailing_bars(
         & (F.col("bar_ts") < end)
         & (F.col("fetched_at") < end)
     )
-    if isinstance(tickers, list):
-        rows = rows.where(F.col("ticker").isin(tickers)) if tickers else rows.where(F.lit(False))
-    elif tickers is not None:
-        rows = rows.join(tickers, on="ticker", how="left_semi")
+    if tickers is not None:
+        rows = keep_tickers(rows, tickers)
     return latest_version(rows, ["ticker", "bar_ts"]).select(*bars.columns)
 
 

@@ -7,7 +7,7 @@ are one event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import amount_is_valid, parse_amount
@@ -86,7 +86,7 @@ def numbered_spending_facts(applied: DataFrame, start: int = 0) -> tuple[DataFra
     ), n
 
 
-def _row_hash(seed: str) -> F.Column:
+def _row_hash(seed: str) -> Column:
     cols = []
     for c in ("user_id", "email", "spent"):
         cols += [F.col(c), F.col(c).isNull()]

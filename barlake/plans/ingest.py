@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
@@ -22,20 +22,15 @@ from barlake.operators import enrich, history, merges
 from barlake.operators.keys import max_key
 from barlake.plans.lake import Lake
 from barlake.session import cut_lineage
-from barlake.sinks.zone import publish_snapshot, write_dated, write_zone_snapshot
-from barlake.sources.zone import read_zone, scan_snapshot
+from barlake.sinks.star import path_exists
+from barlake.sinks.zone import publish_snapshot, seed_zone, write_dated, write_zone_snapshot
+from barlake.sources.zone import scan_snapshot
 
 log = logging.getLogger(__name__)
 
 LOOKBACK_BARS = 5
 
 
-def _listed(watchlists: DataFrame, list_name: str) -> list[str] | DataFrame:
-    tickers = history.listed_tickers(watchlists, list_name)
-    probe = [r["ticker"] for r in tickers.limit(history.MAX_INLINE_TICKERS + 1).collect()]
-    return probe if len(probe) <= history.MAX_INLINE_TICKERS else tickers
-
-
 def extract_quotes(
     bars: DataFrame,
     instruments: DataFrame,
@@ -45,7 +40,7 @@ def extract_quotes(
     lookback: int = LOOKBACK_BARS,
 ) -> DataFrame:
     """Raw six-field quotes (plus seq) of a watchlist's trailing bars as of ``run_date``."""
-    trailing = history.trailing_bars(bars, run_date, lookback, tickers=_listed(watchlists, list_name))
+    trailing = history.trailing_bars(bars, run_date, lookback, tickers=history.list_filter(watchlists, list_name))
     return enrich.project_quotes(
         enrich.enrich_instruments(
             trailing.select("seq", "ticker", "bar_ts", "close", "volume"), instruments
@@ -76,11 +71,11 @@ def rejected_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _kept(quotes_close: F.Column, quotes_volume: F.Column) -> F.Column:
+def _kept(quotes_close: Column, quotes_volume: Column) -> Column:
     return is_valid_close(quotes_close) & coerce_volume(quotes_volume).isNotNull()
 
 
-def batch_metrics() -> list[F.Column]:
+def batch_metrics() -> list[Column]:
     """Aggregates over raw quotes describing the batch the strict rule keeps."""
     kept = _kept(F.col("close"), F.col("volume"))
     return [
@@ -161,8 +156,8 @@ def ingest_quotes(
 
 def completed_runs(spark: SparkSession, lake: Lake, list_name: str) -> set[dt.date]:
     """Run dates recorded as complete for ``list_name``."""
-    log = lake.run_log(spark).where((F.col("list_name") == list_name) & F.col("done"))
-    return {r["run_date"] for r in log.select("run_date").distinct().collect()}
+    runs = lake.run_log(spark).where((F.col("list_name") == list_name) & F.col("done"))
+    return {r["run_date"] for r in runs.select("run_date").distinct().collect()}
 
 
 def backfill_runs(
@@ -202,15 +197,7 @@ def backfill_runs(
 def seed_lake(spark: SparkSession, lake: Lake, stock_dim: DataFrame | None = None,
               price_facts: DataFrame | None = None, silver: DataFrame | None = None) -> Lake:
     """Create the lake's star and silver zone from existing tables where missing."""
-    from barlake.sinks.star import _exists
-    from barlake.sinks.zone import seed_zone
-
     lake.star.ensure(spark, stock_dim, price_facts)
-    if silver is not None and not _exists(spark, lake.silver_path):
+    if silver is not None and not path_exists(spark, lake.silver_path):
         seed_zone(silver, lake.root)
     return lake
-
-
-def zone_rows(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The lake's silver zone read with the fixed schema."""
-    return read_zone(spark, lake.silver_path)

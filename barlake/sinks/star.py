@@ -18,7 +18,7 @@ from barlake import schemas
 from barlake.sinks.versioned import read_current, write_version
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists (an explicit schema avoids reading any footer)."""
     try:
         spark.read.schema("_probe string").parquet(path)
@@ -55,7 +55,7 @@ class PriceStar:
             (self.dim_path, dim, schemas.STOCK_DIM),
             (self.facts_path, facts, schemas.PRICE_FACTS),
         ):
-            if not _exists(spark, path):
+            if not path_exists(spark, path):
                 seed = rows if rows is not None else spark.createDataFrame([], schema)
                 seed.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
 
