@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.functions import coerce_volume, is_valid_close, price_reject_reason, round_price
 from barlake.operators import enrich, history, merges
-from barlake.operators.keys import max_key
 from barlake.plans.lake import Lake
 from barlake.session import cut_lineage
 from barlake.sinks.star import path_exists
@@ -94,9 +93,7 @@ def batch_stats(batch: DataFrame):
     ).first()
 
 
-def merge_price_star(
-    spark: SparkSession, lake: Lake, batch: DataFrame, stats=None, id_hint: int = 0
-) -> int:
+def merge_price_star(spark: SparkSession, lake: Lake, batch: DataFrame, stats=None) -> int:
     """Add the batch's unseen tickers, then its unseen facts; return the largest fact id.
 
     A batch with a NULL ticker is refused before anything is written.
@@ -109,7 +106,7 @@ def merge_price_star(
         )
     # A run's batch spans a few trading days, so its date set is tiny.
     dates = sorted(dt.date.fromisoformat(d) for d in stats["dates"] if d is not None)
-    start = max_key(star.facts(spark), "fact_id", id_hint)
+    start = star.next_fact_id_base(spark)
     new_dims = cut_lineage(merges.new_dimension_rows(batch, star.dim(spark)))
     new_facts, n_new = merges.numbered_new_facts(
         merges.quotes_as_fact_input(batch), star.facts(spark), start=start, dates=dates
@@ -117,6 +114,7 @@ def merge_price_star(
     star.append_dims(new_dims)
     if n_new:
         star.append_facts(new_facts)
+        star.record_id_mark(spark, start + n_new)
     return start + n_new
 
 
@@ -141,9 +139,7 @@ def ingest_quotes(
     )
     stats = observation.get
     batch = clean_batch(quotes, run_date)
-    id_mark = lake.fact_id_mark(spark)
-    if stats["n"]:
-        id_mark = merge_price_star(spark, lake, batch, stats, id_mark)
+    id_mark = merge_price_star(spark, lake, batch, stats) if stats["n"] else lake.star.id_mark(spark)
     write_dated(rejected_quotes(quotes), lake.root, run_date, zone="rejects")
     write_zone_snapshot(batch, lake.root, run_date)
     if publish_root is not None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.sinks.star import PriceStar, UserStar, _read_or_empty
@@ -61,8 +60,3 @@ class Lake:
         spark.createDataFrame(
             [(run_date, list_name, n_quotes, max_fact_id, True)], schemas.RUN_LOG
         ).write.mode("append").parquet(self.runs_path)
-
-    def fact_id_mark(self, spark: SparkSession) -> int:
-        """Largest fact id recorded by a completed run (0 before any run)."""
-        value = self.run_log(spark).agg(F.max("max_fact_id").alias("m")).first()["m"]
-        return int(value) if value is not None else 0

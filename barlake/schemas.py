@@ -170,6 +170,9 @@ FAILED_BATCHES = _schema(
     ("n_rows", LongType()),
 )
 
+# Largest price fact id after each load: a high-water mark for the next ids.
+ID_MARKS = _schema(("max_fact_id", LongType()))
+
 # One row per loaded spending batch; max_fact_id is the largest fact id after
 # the load that carried it.
 LOADED_BATCHES = _schema(

@@ -12,9 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake import schemas
+from barlake.operators.keys import max_key
 from barlake.sinks.versioned import read_current, write_version
 
 
@@ -73,6 +75,31 @@ class PriceStar:
             self.facts_path
         )
 
+    @property
+    def marks_path(self) -> str:
+        return f"{self.root.rstrip('/')}/fact_id_marks"
+
+    def id_mark(self, spark: SparkSession) -> int:
+        """Largest fact id recorded after a load (0 before any).
+
+        Recorded after the facts are appended, so it never exceeds the true
+        largest id; a load that stopped in between leaves it stale, which only
+        makes the next lookup read more files.
+        """
+        value = _read_or_empty(spark, self.marks_path, schemas.ID_MARKS).agg(
+            F.max("max_fact_id").alias("m")
+        ).first()["m"]
+        return int(value) if value is not None else 0
+
+    def record_id_mark(self, spark: SparkSession, max_fact_id: int) -> None:
+        spark.createDataFrame([(max_fact_id,)], schemas.ID_MARKS).write.mode("append").parquet(
+            self.marks_path
+        )
+
+    def next_fact_id_base(self, spark: SparkSession) -> int:
+        """Largest stored fact id, reading only facts at or above the recorded mark."""
+        return max_key(self.facts(spark), "fact_id", self.id_mark(spark))
+
 
 @dataclass(frozen=True)
 class UserStar:

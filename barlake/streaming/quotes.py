@@ -86,8 +86,13 @@ def merge_bars_into_star(spark: SparkSession, lake: Lake, batch: DataFrame,
     quotes = enrich.project_quotes(enrich.enriched_bars(clean, instruments))
     new_dims = cut_lineage(merges.new_dimension_rows(quotes, star.dim(spark)))
     star.append_dims(new_dims)
-    new_facts = merges.new_fact_rows(merges.bars_as_fact_input(clean), star.facts(spark))
-    star.append_facts(new_facts)
+    start = star.next_fact_id_base(spark)
+    new_facts, n_new = merges.numbered_new_facts(
+        merges.bars_as_fact_input(clean), star.facts(spark), start=start
+    )
+    if n_new:
+        star.append_facts(new_facts)
+        star.record_id_mark(spark, start + n_new)
 
 
 def start_insert_new_facts(

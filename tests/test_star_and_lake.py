@@ -39,6 +39,7 @@ def test_overlapping_snapshots_and_gold(spark):
         ingest.ingest_quotes(spark, bars, instruments, watchlists, lake, day, "L")
     assert lake.silver(spark).count() == 15
     assert lake.star.facts(spark).count() == 7
+    assert lake.star.id_mark(spark) == 7
     gold = refresh.build_gold(spark, lake.silver(spark), lake.gold_path).collect()
     assert [(r["ticker"], r["avg_close"], r["avg_volume"]) for r in gold] == [("AAA", 42.0, 420.0)]
     dedup = analytics.gold_dedup_averages(lake.silver(spark)).first()
