@@ -15,7 +15,7 @@ from barlake.operators.analytics import ticker_averages
 from barlake.plans import ingest, refresh, spending
 from barlake.plans.lake import Lake
 from barlake.queries.params import default_list, last_trading_day, run_date_span
-from barlake.session import scratch_path
+from barlake.session import cut_lineage, scratch_path
 from barlake.sinks import warehouse, zone
 from barlake.sources.tables import read_table
 from barlake.sources.zone import scan_snapshot
@@ -50,10 +50,15 @@ def build_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """The warehouse table after reloading it from the gold of ``silver_quotes``."""
+    """The warehouse table after reloading it from the gold of ``silver_quotes``.
+
+    The table is shared by later refreshes, so the rows read back right after
+    this refresh are pinned in a staged copy.
+    """
     gold = ticker_averages(read_table(spark, root, "silver_quotes"))
-    return warehouse.refresh_warehouse(
-        spark, gold, WAREHOUSE_TABLE, scratch_path(spark, "warehouse")
+    return cut_lineage(
+        warehouse.refresh_warehouse(spark, gold, WAREHOUSE_TABLE, scratch_path(spark, "warehouse")),
+        "warehouse-read-back",
     )
 
 
@@ -72,12 +77,13 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled run for the last trading day: ingest, gold, warehouse."""
     bars, instruments, watchlists = _bar_inputs(spark, root)
     lake = _lake(spark, root, with_silver=True)
-    return refresh.daily_refresh(
+    table = refresh.daily_refresh(
         spark, bars, instruments, watchlists, lake,
         last_trading_day(bars), default_list(watchlists),
         WAREHOUSE_TABLE, scratch_path(spark, "warehouse"),
         publish_root=scratch_path(spark, "published"),
     )
+    return cut_lineage(table, "warehouse-read-back")
 
 
 def backfill_runs(spark: SparkSession, root: str) -> DataFrame:
