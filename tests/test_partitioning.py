@@ -60,3 +60,25 @@ def test_union_and_split_keep_every_row(spark):
     assert dims.columns == ["seq", "ticker", "company_name", "sector"]
     row = facts.first()
     assert (row["price_date"], row["close_price"]) == (dt.date(2024, 1, 22), 1.5)
+
+
+def test_replayed_merges_change_nothing(spark):
+    folder = data_root() / "odd"
+    if not folder.exists():
+        folder = data_root().parent / "odd"
+    bars = read_table(spark, str(folder), "price_bars")
+    instruments = read_table(spark, str(folder), "instruments")
+    from barlake.operators import enrich
+
+    quotes = cleaning.clean_quotes_lenient(
+        enrich.project_quotes(enrich.enriched_bars(bars, instruments)))
+    dim = read_table(spark, str(folder), "stock_dim")
+    once = merges.insert_new_dimensions(quotes, dim)
+    twice = merges.insert_new_dimensions(quotes, once)
+    assert normalise(twice.collect()) == normalise(once.collect())
+
+    events = read_table(spark, str(folder), "user_events")
+    users = read_table(spark, str(folder), "user_dim")
+    upserted = spending.upsert_user_dim(users, events)
+    again = spending.upsert_user_dim(upserted, events)
+    assert normalise(again.collect()) == normalise(upserted.collect())
