@@ -126,15 +126,17 @@ def trailing_bars(
     run_date: dt.date,
     n: int = 5,
     tickers: list[str] | DataFrame | None = None,
+    window_first: dt.date | None = None,
 ) -> DataFrame:
     """The provider's ``n``-day history as known on ``run_date``.
 
     Rows with a ticker, a bar on one of the ``n`` latest trading days on or
     before ``run_date`` and fetched before the end of ``run_date``; for each
     (ticker, bar_ts) the latest delivery (largest seq), whatever its values.
-    ``tickers`` optionally restricts the rows (not the trading days).
+    ``tickers`` optionally restricts the rows (not the trading days);
+    ``window_first`` is the window's first trading day when already known.
     """
-    first = window_first_day(bars, run_date, n)
+    first = window_first if window_first is not None else window_first_day(bars, run_date, n)
     if first is None:
         return bars.where(F.lit(False))
     end = day_start(run_date + dt.timedelta(days=1))

@@ -28,17 +28,18 @@ def number_in_order(
     start: int,
     id_col: str = "fact_id",
     rows_per_range: int = ROWS_PER_RANGE,
+    n: int | None = None,
 ) -> tuple[DataFrame, int]:
     """``rows`` with ``id_col`` = start + 1, start + 2, ... in ascending ``order``, and the row count.
 
     ``order`` must be non-null and unique.  ``rows`` is read twice (the count,
     then the ranging); pass a materialised frame when it is expensive to
-    recompute.
+    recompute, and its row count ``n`` when already known.
     """
-    stats = rows.agg(F.count(F.lit(1)).alias("n")).first()
-    if stats is None or not stats["n"]:
+    if n is None:
+        n = int(rows.agg(F.count(F.lit(1)).alias("n")).first()["n"])
+    if not n:
         return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False)), 0
-    n = int(stats["n"])
     n_ranges = max(1, math.ceil(n / rows_per_range))
     if n_ranges == 1:
         # At most rows_per_range rows: one task numbers them all.

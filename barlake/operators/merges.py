@@ -13,7 +13,7 @@ before the shuffle instead of being sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlake.operators.keys import max_key, number_in_order
@@ -88,10 +88,17 @@ def numbered_new_facts(
     """
     if start is None:
         start = max_key(facts, "fact_id", id_hint)
-    # Numbering reads the candidates three times; checkpoint them once so the
-    # bars are scanned once and every pass sees the same rows.
-    candidates = cut_lineage(new_fact_candidates(incoming, facts, dates))
-    numbered, n = number_in_order(candidates, "seq", start)
+    # Numbering reads the candidates more than once; stage them so the bars are
+    # scanned once and every pass sees the same rows.  Their count is observed
+    # while they are written.
+    observation = Observation("new-facts")
+    candidates = cut_lineage(
+        new_fact_candidates(incoming, facts, dates).observe(
+            observation, F.count(F.lit(1)).alias("n")
+        ),
+        "fact-candidates",
+    )
+    numbered, n = number_in_order(candidates, "seq", start, n=int(observation.get["n"]))
     return numbered.select(
         "fact_id",
         "ticker",

@@ -37,9 +37,20 @@ def extract_quotes(
     run_date: dt.date,
     list_name: str,
     lookback: int = LOOKBACK_BARS,
+    tickers: list[str] | DataFrame | None = None,
+    window_first: dt.date | None = None,
 ) -> DataFrame:
-    """Raw six-field quotes (plus seq) of a watchlist's trailing bars as of ``run_date``."""
-    trailing = history.trailing_bars(bars, run_date, lookback, tickers=history.list_filter(watchlists, list_name))
+    """Raw six-field quotes (plus seq) of a watchlist's trailing bars as of ``run_date``.
+
+    ``tickers`` (the list's tickers, from ``history.list_filter``) and
+    ``window_first`` (the first trading day of the window) save looking them up
+    again when a caller runs many dates.
+    """
+    if tickers is None:
+        tickers = history.list_filter(watchlists, list_name)
+    trailing = history.trailing_bars(
+        bars, run_date, lookback, tickers=tickers, window_first=window_first
+    )
     return enrich.project_quotes(
         enrich.enrich_instruments(
             trailing.select("seq", "ticker", "bar_ts", "close", "volume"), instruments
@@ -107,7 +118,9 @@ def merge_price_star(spark: SparkSession, lake: Lake, batch: DataFrame, stats=No
     # A run's batch spans a few trading days, so its date set is tiny.
     dates = sorted(dt.date.fromisoformat(d) for d in stats["dates"] if d is not None)
     start = star.next_fact_id_base(spark)
-    new_dims = cut_lineage(merges.new_dimension_rows(batch, star.dim(spark)))
+    # Appending to the dimension while its plan reads it is safe: the files to
+    # read are fixed when the write is planned.
+    new_dims = merges.new_dimension_rows(batch, star.dim(spark))
     new_facts, n_new = merges.numbered_new_facts(
         merges.quotes_as_fact_input(batch), star.facts(spark), start=start, dates=dates
     )
@@ -127,12 +140,15 @@ def ingest_quotes(
     run_date: dt.date,
     list_name: str,
     publish_root: str | None = None,
+    tickers: list[str] | DataFrame | None = None,
+    window_first: dt.date | None = None,
 ) -> DataFrame:
     """Run the daily ingest for ``run_date`` and return the snapshot it wrote."""
     # The batch statistics are gathered while the quotes are written, in the same pass.
     observation = Observation("batch")
     quotes = cut_lineage(
-        extract_quotes(bars, instruments, watchlists, run_date, list_name).observe(
+        extract_quotes(bars, instruments, watchlists, run_date, list_name,
+                       tickers=tickers, window_first=window_first).observe(
             observation, *batch_metrics()
         ),
         "quotes",
@@ -170,23 +186,29 @@ def backfill_runs(
     """Run the ingest for every trading day in [first, last] in order; return price_facts.
 
     Dates already recorded as complete are skipped, so a restart after a stop
-    resumes where it stopped and ends in the same state.
+    resumes where it stopped and ends in the same state.  The trading days
+    (one per calendar day at most) and the watchlist are looked up once.
     """
-    days = (
-        history.trading_days(
+    start = history.window_first_day(bars, first, LOOKBACK_BARS) or first
+    days = [
+        r["day"]
+        for r in history.trading_days(
             bars.where(
-                (F.col("bar_ts") >= history.day_start(first))
+                (F.col("bar_ts") >= history.day_start(start))
                 & (F.col("bar_ts") < history.day_start(last + dt.timedelta(days=1)))
             )
         )
         .orderBy("day")
         .collect()
-    )
+    ]
+    tickers = history.list_filter(watchlists, list_name)
     done = completed_runs(spark, lake, list_name)
-    for row in days:
-        if row["day"] not in done:
-            ingest_quotes(spark, bars, instruments, watchlists, lake, row["day"], list_name,
-                          publish_root)
+    for i, day in enumerate(days):
+        if day < first or day in done:
+            continue
+        window = days[max(0, i - LOOKBACK_BARS + 1): i + 1]
+        ingest_quotes(spark, bars, instruments, watchlists, lake, day, list_name,
+                      publish_root, tickers=tickers, window_first=window[0])
     return lake.star.facts(spark)
 
 
