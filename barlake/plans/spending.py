@@ -55,18 +55,22 @@ def pending_events(
 def load_user_spending(spark: SparkSession, events: DataFrame, star: UserStar) -> DataFrame:
     """Load every pending batch of ``events``; return the spending fact table."""
     mark = fact_id_mark(spark, star)
-    pending = cut_lineage(pending_events(spark, star, events, mark))
+    # The events are re-read (column-pruned) rather than copied: only the small
+    # failed-batch table and the numbered facts are staged.
+    pending = pending_events(spark, star, events, mark)
     if pending.isEmpty():
         return star.facts(spark)
-    failures = cut_lineage(spending.batch_failures(pending))
-    applied = cut_lineage(spending.applied_events(pending, failures))
+    failures = cut_lineage(spending.batch_failures(pending), "failed-batches")
+    applied = spending.applied_events(pending, failures, one_per_seq=False)
     if not applied.isEmpty():
         star.write_dim(upsert_dimension(star.dim(spark), applied))
         start = max_key(star.stored_facts(spark), "fact_id", mark)
-        facts, n = spending.numbered_spending_facts(applied, start)
+        facts, n = spending.numbered_spending_facts(
+            spending.applied_events(pending, failures), start
+        )
         star.append_facts(facts)
         star.append_loaded(
-            applied.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_facts"))
+            facts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_facts"))
             .withColumn("max_fact_id", F.lit(start + n).cast("bigint"))
         )
     if not failures.isEmpty():
