@@ -14,8 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a local one only when unset in local mode."""
-    sc = spark.sparkContext
+    """The session's checkpoint folder, setting a local one only when unset in local mode.
+
+    A remote (Spark Connect) session has no SparkContext; there the folder must
+    be named by the ``spark.checkpoint.dir`` setting.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            ) from None
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
