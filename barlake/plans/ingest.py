@@ -21,7 +21,6 @@ from barlake.functions import coerce_volume, is_valid_close, price_reject_reason
 from barlake.operators import enrich, history, merges
 from barlake.plans.lake import Lake
 from barlake.session import cut_lineage
-from barlake.sinks.star import path_exists
 from barlake.sinks.zone import publish_snapshot, seed_zone, write_dated, write_zone_snapshot
 from barlake.sources.zone import scan_snapshot
 
@@ -214,8 +213,9 @@ def backfill_runs(
 
 def seed_lake(spark: SparkSession, lake: Lake, stock_dim: DataFrame | None = None,
               price_facts: DataFrame | None = None, silver: DataFrame | None = None) -> Lake:
-    """Create the lake's star and silver zone from existing tables where missing."""
+    """Create the lake's star, run log and silver zone from existing tables where missing."""
     lake.star.ensure(spark, stock_dim, price_facts)
-    if silver is not None and not path_exists(spark, lake.silver_path):
+    lake.ensure_run_log(spark)
+    if silver is not None:
         seed_zone(silver, lake.root)
     return lake

@@ -51,6 +51,10 @@ class Lake:
         """Every snapshot of the silver zone, duplicates kept."""
         return read_zone(spark, self.silver_path)
 
+    def ensure_run_log(self, spark: SparkSession) -> None:
+        """Create the empty run log when missing."""
+        spark.createDataFrame([], schemas.RUN_LOG).write.mode("ignore").parquet(self.runs_path)
+
     def run_log(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, self.runs_path, schemas.RUN_LOG)
 

@@ -20,15 +20,6 @@ from barlake.operators.keys import max_key
 from barlake.sinks.versioned import read_current, write_version
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists (an explicit schema avoids reading any footer)."""
-    try:
-        spark.read.schema("_probe string").parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -52,14 +43,18 @@ class PriceStar:
 
     def ensure(self, spark: SparkSession, dim: DataFrame | None = None,
                facts: DataFrame | None = None) -> None:
-        """Create the tables when missing, from existing rows when given; keep existing ones."""
+        """Create the tables when missing, from existing rows when given; keep existing ones.
+
+        ``mode("ignore")`` writes only when the path does not exist yet, which
+        is CREATE TABLE IF NOT EXISTS for a Parquet folder.
+        """
         for path, rows, schema in (
             (self.dim_path, dim, schemas.STOCK_DIM),
             (self.facts_path, facts, schemas.PRICE_FACTS),
+            (self.marks_path, None, schemas.ID_MARKS),
         ):
-            if not path_exists(spark, path):
-                seed = rows if rows is not None else spark.createDataFrame([], schema)
-                seed.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
+            seed = rows if rows is not None else spark.createDataFrame([], schema)
+            seed.select(*schema.fieldNames()).write.mode("ignore").parquet(path)
 
     def dim(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, self.dim_path, schemas.STOCK_DIM)
@@ -120,10 +115,18 @@ class UserStar:
         return f"{self.root.rstrip('/')}/failed_batches"
 
     def ensure(self, spark: SparkSession, dim: DataFrame | None = None) -> None:
-        """Create the dimension from existing rows when it has no version yet."""
-        if read_current(spark, self.dim_path, schemas.USER_DIM) is None:
-            seed = dim if dim is not None else spark.createDataFrame([], schemas.USER_DIM)
-            write_version(seed.select(*schemas.USER_DIM.fieldNames()), self.dim_path)
+        """Create the dimension (as version 1, from existing rows when given) and the
+        fact and log tables when missing; existing ones are kept."""
+        seed = dim if dim is not None else spark.createDataFrame([], schemas.USER_DIM)
+        seed.select(*schemas.USER_DIM.fieldNames()).write.mode("ignore").parquet(
+            f"{self.dim_path}/version=1"
+        )
+        for path, schema in (
+            (self.facts_path, schemas.FACT_SPENDING_STORED),
+            (self.loaded_path, schemas.LOADED_BATCHES),
+            (self.failed_path, schemas.FAILED_BATCHES),
+        ):
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
     def dim(self, spark: SparkSession) -> DataFrame:
         current = read_current(spark, self.dim_path, schemas.USER_DIM)

@@ -33,9 +33,12 @@ def write_dated(rows: DataFrame, root: str, run_date: dt.date, zone: str) -> str
 
 
 def seed_zone(silver: DataFrame, root: str, zone: str = "silver") -> str:
-    """Write existing snapshots (a frame with run_date) as the zone's partition folders."""
+    """Write existing snapshots (a frame with run_date) as the zone's partition folders.
+
+    Does nothing when the zone already exists.
+    """
     path = zone_path(root, zone)
-    silver.select(*schemas.SILVER.fieldNames()).write.mode("errorifexists").partitionBy(
+    silver.select(*schemas.SILVER.fieldNames()).write.mode("ignore").partitionBy(
         "run_date"
     ).parquet(path)
     return path
