@@ -103,3 +103,28 @@ def test_observed_summary_matches_the_summary_query(spark):
     observed.write.format("noop").mode("overwrite").save()
     expected = cleaning.cleaning_summary(df).first().asDict()
     assert summary.get == expected
+
+
+_values = st.one_of(
+    st.none(),
+    st.just(float("nan")),
+    st.just(float("inf")),
+    st.just(float("-inf")),
+    st.just(0.004),
+    st.just(1e17),
+    st.just(1e19),
+    st.floats(min_value=-1e6, max_value=1e13, allow_nan=False),
+)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(_values, _values), min_size=1, max_size=30))
+def test_kept_and_rejected_partition_every_bar(spark, pairs):
+    rows = [bar(i, "AAA", DAY, c, v) for i, (c, v) in enumerate(pairs)]
+    df = bars_df(spark, rows)
+    kept = {r["seq"]: r["close"] for r in cleaning.clean_quotes_strict(df).collect()}
+    rejected = {r["seq"] for r in cleaning.rejected_rows(df).collect()}
+    assert set(kept) | rejected == set(range(len(pairs)))
+    assert not set(kept) & rejected
+    for seq, close in kept.items():
+        assert close == round(pairs[seq][0], 2)
