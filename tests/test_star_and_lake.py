@@ -277,3 +277,25 @@ def test_version_write_recovers_from_an_aborted_attempt(spark):
     assert [r["ticker"] for r in read_current(spark, path, schemas.GOLD).collect()] == ["A"]
     assert write_version(spark.createDataFrame([("C", 3.0, 3.0)], schemas.GOLD), path) == 2
     assert [r["ticker"] for r in read_current(spark, path, schemas.GOLD).collect()] == ["C"]
+
+
+def test_daily_refresh_stops_at_a_long_ticker_and_keeps_the_warehouse(spark):
+    long_ticker = "ABCDE-WT.TO"
+    rows = [bar(i + 1, t, d, 10.0, 100.0)
+            for i, (t, d) in enumerate((t, d) for t in ("AAA", long_ticker) for d in DAYS)]
+    bars = bars_df(spark, rows)
+    instruments = instruments_df(spark, [("AAA", "A Co", "Tech")])
+    short_list = watchlists_df(spark, [("L", "AAA")])
+    both_lists = watchlists_df(spark, [("L", "AAA"), ("L", long_ticker)])
+    table = f"wh_{uuid.uuid4().hex[:8]}"
+    lake = Lake(scratch_path(spark, "test-lake"))
+    ingest.seed_lake(spark, lake)
+    where = scratch_path(spark, "wh")
+    good = refresh.daily_refresh(spark, bars, instruments, short_list, lake,
+                                 dt.date(2024, 1, 29), "L", table, where).collect()
+    assert [r["ticker"] for r in good] == ["AAA"]
+    with pytest.raises(warehouse.TickerTooLong, match="ABCDE-WT.TO"):
+        refresh.daily_refresh(spark, bars, instruments, both_lists, lake,
+                              dt.date(2024, 1, 30), "L", table, where)
+    after = warehouse.read_warehouse(spark, table).collect()
+    assert sorted(after) == sorted(good)
