@@ -299,3 +299,14 @@ def test_daily_refresh_stops_at_a_long_ticker_and_keeps_the_warehouse(spark):
                               dt.date(2024, 1, 30), "L", table, where)
     after = warehouse.read_warehouse(spark, table).collect()
     assert sorted(after) == sorted(good)
+
+
+def test_gold_as_of_and_missing_runs_edges(spark):
+    rows = [(dt.date(2024, 12, d), "X", None, None, f"2024-12-{d:02d}", 1.0 * d, d)
+            for d in (20, 23, 27, 30)]  # Fri, Mon, Fri, Mon; the 24th-26th are missing
+    silver = silver_df(spark, rows)
+    assert analytics.gold_as_of(silver, dt.date(2024, 12, 19)).count() == 0
+    got = analytics.gold_as_of(silver, dt.date(2024, 12, 23)).first()
+    assert (got["avg_close"], got["avg_volume"]) == (21.5, 22.0)
+    missing = sorted(r["run_date"].day for r in analytics.missing_runs(silver).collect())
+    assert missing == [24, 25, 26]
