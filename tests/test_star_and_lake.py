@@ -310,3 +310,23 @@ def test_gold_as_of_and_missing_runs_edges(spark):
     assert (got["avg_close"], got["avg_volume"]) == (21.5, 22.0)
     missing = sorted(r["run_date"].day for r in analytics.missing_runs(silver).collect())
     assert missing == [24, 25, 26]
+
+
+def test_snapshot_diff_cases(spark):
+    d1, d2 = dt.date(2024, 12, 30), dt.date(2024, 12, 31)
+    rows = [
+        (d1, "A", None, None, "2024-12-27", 1.0, 10),   # unchanged
+        (d2, "A", None, None, "2024-12-27", 1.0, 10),
+        (d1, "B", None, None, "2024-12-27", 2.0, 20),   # dropped
+        (d2, "C", None, None, "2024-12-27", 3.0, 30),   # added
+        (d1, "D", None, None, "2024-12-27", 4.0, 40),   # changed
+        (d2, "D", None, None, "2024-12-27", 4.5, 40),
+        (d2, "D", None, None, "2024-12-27", 4.4, 41),   # doubled: the smaller close stands
+        (d2, None, None, None, "2024-12-27", 9.0, 90),  # NULL ticker: left out
+    ]
+    got = sorted(tuple(r) for r in analytics.snapshot_diff(silver_df(spark, rows), d1, d2).collect())
+    assert got == [
+        ("B", "2024-12-27", "dropped", 2.0, None, 20, None),
+        ("C", "2024-12-27", "added", None, 3.0, None, 30),
+        ("D", "2024-12-27", "changed", 4.0, 4.4, 40, 41),
+    ]
