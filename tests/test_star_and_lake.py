@@ -330,3 +330,22 @@ def test_snapshot_diff_cases(spark):
         ("C", "2024-12-27", "added", None, 3.0, None, 30),
         ("D", "2024-12-27", "changed", 4.0, 4.4, 40, 41),
     ]
+
+
+def test_late_bars_window(spark):
+    from barlake.operators import history
+
+    days = [dt.date(2024, 1, d) for d in (22, 23, 24, 25, 26, 29, 30, 31)]
+    def at(day, hour=18):
+        return dt.datetime.combine(day, dt.time(hour))
+
+    rows = [bar(i + 1, "ZZZ", d, 5.0, 1.0) for i, d in enumerate(days)]  # trading days
+    rows += [
+        bar(20, "ONT", days[0], 1.0, 1.0, at(days[4])),       # window end (26th): on time
+        bar(21, "LAT", days[0], 1.0, 1.0, at(days[5], 8)),    # the 29th: late by 7 days
+        bar(22, "REJ", days[0], None, 1.0, at(days[0])),      # rejected first delivery...
+        bar(23, "REJ", days[0], 2.0, 1.0, at(days[6])),       # ...so the valid one is late
+        bar(24, "END", days[5], 1.0, 1.0, at(days[7])),       # window end beyond the data
+    ]
+    got = sorted((r["ticker"], r["days_late"]) for r in history.late_bars(bars_df(spark, rows)).collect())
+    assert got == [("LAT", 7), ("REJ", 8)]
