@@ -349,3 +349,18 @@ def test_late_bars_window(spark):
     ]
     got = sorted((r["ticker"], r["days_late"]) for r in history.late_bars(bars_df(spark, rows)).collect())
     assert got == [("LAT", 7), ("REJ", 8)]
+
+
+def test_trailing_bars_as_known_on_the_run_date(spark):
+    from barlake.operators import history
+
+    days = [dt.date(2024, 1, d) for d in (19, 22, 23, 24, 25, 26)]
+    rows = [bar(i + 1, "AAA", d, 10.0 + i, 1.0) for i, d in enumerate(days)]
+    rows += [
+        bar(50, "AAA", days[2], None, 1.0),                                   # latest, invalid: wins
+        bar(60, "AAA", days[3], 99.0, 1.0, dt.datetime(2024, 1, 27, 9)),      # fetched after the run
+        bar(70, None, days[4], 5.0, 1.0),                                     # no ticker
+    ]
+    got = history.trailing_bars(bars_df(spark, rows), dt.date(2024, 1, 26), 5).collect()
+    picked = sorted((r["bar_ts"].day, r["seq"], r["close"]) for r in got)
+    assert picked == [(22, 2, 11.0), (23, 50, None), (24, 4, 13.0), (25, 5, 14.0), (26, 6, 15.0)]
