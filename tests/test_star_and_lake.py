@@ -364,3 +364,19 @@ def test_trailing_bars_as_known_on_the_run_date(spark):
     got = history.trailing_bars(bars_df(spark, rows), dt.date(2024, 1, 26), 5).collect()
     picked = sorted((r["bar_ts"].day, r["seq"], r["close"]) for r in got)
     assert picked == [(22, 2, 11.0), (23, 50, None), (24, 4, 13.0), (25, 5, 14.0), (26, 6, 15.0)]
+
+
+def test_latest_bars_and_corrections(spark):
+    d1, d2 = dt.date(2024, 12, 30), dt.date(2024, 12, 31)
+    rows = [
+        (d1, "A", "old", "s", "2024-12-27", 1.10, 10),
+        (d2, "A", "n2", "s", "2024-12-27", 1.25, 12),
+        (d2, "A", None, "s", "2024-12-27", 1.20, 12),   # same run, smaller close wins
+        (d2, None, None, None, "2024-12-27", 9.0, 9),   # NULL ticker: left out
+    ]
+    silver = silver_df(spark, rows)
+    latest = [tuple(r) for r in analytics.latest_bars(silver).collect()]
+    assert latest == [("A", "2024-12-27", None, "s", 1.20, 12, d2)]
+    fix = analytics.price_corrections(silver).first()
+    assert (fix["n_runs"], fix["min_close"], fix["max_close"], fix["first_run"], fix["last_run"]) == (
+        2, 1.10, 1.25, d1, d2)
