@@ -22,7 +22,7 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEED = 17
 # Documents whose running sum one task forms.
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 5_000
 
 
 def word_count(text: Column) -> Column:
