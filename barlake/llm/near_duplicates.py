@@ -157,7 +157,8 @@ def exact_links(docs: DataFrame, groups: DataFrame, min_percent: int) -> DataFra
             columns = [batch.column(c) for c in ("id", "component", "block", "blocks")]
             yield pa.RecordBatch.from_arrays([*columns, sets], ["id", "component", "block", "blocks", "shingles"])
 
-    with_text = docs.select(F.col("doc_id").alias("id"), "text").join(members, "id")
+    # Candidates grow with the corpus, so they are never broadcast, and no text is sorted.
+    with_text = docs.select(F.col("doc_id").alias("id"), "text").join(members.hint("shuffle_hash"), "id")
     sets = with_text.select("id", "component", "block", "blocks", "text").mapInArrow(
         collect, "id bigint, component bigint, block bigint, blocks bigint, shingles array<bigint>"
     )

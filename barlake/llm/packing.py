@@ -26,10 +26,12 @@ from barlake.session import cut_lineage
 WINDOW = 2048
 END_ID = 1
 RANK_BITS = 40
+# Pieces that are placed at once.
+PLACED_ROWS = 2000
 
 PACKED = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids array<bigint>"
+    "sequence_id bigint, offset bigint, ids array<int>"
 )
 
 
@@ -187,7 +189,7 @@ def cut_documents(docs: DataFrame, definition: str, window: int, end_id: int) ->
                     pa.array(tokens[row]),
                     pa.array(np.full(len(row), task, np.int64)),
                     pa.array(nth),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32))),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
                 ],
                 ["doc_id", "start", "length", "doc_tokens", "task", "nth", "ids"],
             )
@@ -211,9 +213,8 @@ def place_pieces(ranked: DataFrame, placements: list[Placement]) -> DataFrame:
     keys = key(table[:, 0], table[:, 3], table[:, 1])
 
     def place(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        parts = (b.slice(i, PLACED_ROWS) for b in batches for i in range(0, b.num_rows, PLACED_ROWS))
+        for batch in parts:
             size, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
             rows, found = [], []
             row, start = np.arange(len(size)), np.zeros(len(size), np.int64)
@@ -228,10 +229,10 @@ def place_pieces(ranked: DataFrame, placements: list[Placement]) -> DataFrame:
             order = np.lexsort((table[at, 3], row))
             row, at = row[order], at[order]
             lists = batch.column("ids")
-            values = lists.values.to_numpy()
-            first = lists.offsets.to_numpy()[row] + table[at, 3]
+            values = lists.flatten()
+            first = lists.offsets.to_numpy()[row] - lists.offsets[0].as_py() + table[at, 3]
             last = first + table[at, 4]
-            raw = values.astype("<u4")
+            raw = values.to_numpy().astype("<u4", copy=False)
             checksums = [zlib.crc32(raw[a:b]) for a, b in zip(first, last, strict=True)]
             offsets = np.append(first, last[-1]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -243,7 +244,7 @@ def place_pieces(ranked: DataFrame, placements: list[Placement]) -> DataFrame:
                     batch.column("doc_tokens").take(pa.array(row)),
                     pa.array(table[at, 5] + rank[row] - table[at, 1]),
                     pa.array(table[at, 6]),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(offsets), values),
                 ],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"],
             )
@@ -269,5 +270,6 @@ def pack_documents(
     offsets = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     # At most one row per length up to the window.
     totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    ranked = pieces.join(offsets, ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
+    # Hashing the narrow side spares sorting the token ids.
+    ranked = pieces.join(offsets.hint("shuffle_hash"), ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
     return place_pieces(ranked, WindowPlan(totals, window).placements)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,11 @@ from tokenizers import Tokenizer
 
 from barlake.llm.words import split_words
 
-# Distinct words that one Python worker remembers, about 150 bytes each.
+# Distinct words that one Python worker remembers, about 250 bytes each.
 REMEMBERED_WORDS = 1_000_000
+# New words are encoded in lines of so many, a control character between them.
+LINE_WORDS = 64
+MARK = "\x01"
 
 
 class TextEncoder:
@@ -28,48 +32,65 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = self._plain("a  b\n.c") == [i for w in ("a", "b", ".c") for i in self._plain(w)]
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
 
     def _plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=np.uint32) for e in encodings]
-
-    def _word_ids(self, words: list[str]) -> list[np.ndarray]:
+    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and the number of each text's ids."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_all``, at less than half the cost for short texts without white space."""
+        mark = self._plain(MARK)
+        if len(mark) != 1 or any(MARK in w for w in words):
+            return self._encode_all(words)
+        lines = [words[i : i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+        ids, _ = self._encode_all([f" {MARK} ".join([*line, ""]) for line in lines])
+        ends = np.flatnonzero(ids == mark[0])
+        return ids[ids != mark[0]], np.diff(ends, prepend=-1) - 1
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """Where each word stands in ``first`` and ``sizes``, after encoding the new ones."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
         known = self.known
         new = [w for w in words if w not in known]
-        found = dict(zip(new, self._encode_all(new), strict=True))
-        if len(known) + len(found) <= REMEMBERED_WORDS:
-            known.update(found)
-        return [known[w] if w in known else found[w] for w in words]
+        if new:
+            ids, sizes = self._encode_words(new)
+            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+            self.first = np.append(self.first, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.append(self.sizes, sizes)
+            self.ids = np.append(self.ids, ids)
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids = np.empty(0, np.int32)
+        self.first = self.sizes = np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and bounds: text i has ids[bounds[i]:bounds[i + 1]]."""
         if not self.by_word:
-            ids = self._encode_all(texts.to_pylist())
-            bounds = np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
-            return np.concatenate([np.empty(0, np.uint32), *ids]), bounds.astype(np.int64)
+            ids, sizes = self._encode_all(texts.to_pylist())
+            return ids, np.concatenate(([0], np.cumsum(sizes)))
         words = split_words(texts)
-        per_word = self._word_ids(words.vocabulary.to_pylist())
-        flat = np.concatenate([np.empty(0, np.uint32), *per_word])
-        sizes = np.fromiter(map(len, per_word), np.int64, len(per_word))
-        first = np.cumsum(sizes) - sizes
-        counts = sizes[words.codes]
+        numbers = self._numbers(words.vocabulary.to_pylist())[words.codes]
+        counts = self.sizes[numbers]
         ends = np.concatenate(([0], np.cumsum(counts)))
-        within = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
-        return flat[np.repeat(first[words.codes], counts) + within], ends[words.bounds]
+        at = np.arange(ends[-1]) + np.repeat(self.first[numbers] - ends[:-1], counts)
+        return self.ids[at], ends[words.bounds]
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """Number of ids of each text."""
         if not self.by_word:
-            return np.diff(self.encode(texts)[1])
+            return self._encode_all(texts.to_pylist())[1]
         words = split_words(texts)
-        per_word = self._word_ids(words.vocabulary.to_pylist())
-        sizes = np.fromiter(map(len, per_word), np.int64, len(per_word))
-        ends = np.concatenate(([0], np.cumsum(sizes[words.codes])))
-        return np.diff(ends[words.bounds])
+        sizes = self.sizes[self._numbers(words.vocabulary.to_pylist())]
+        return np.diff(np.concatenate(([0], np.cumsum(sizes[words.codes])))[words.bounds])
 
 
 @lru_cache(maxsize=2)

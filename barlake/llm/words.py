@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at once; a longer text is handled alone.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 class Words(NamedTuple):
@@ -48,7 +48,7 @@ def split_words(texts: pa.Array) -> Words:
     bounds = lists.offsets.to_numpy().astype(np.int64)
     encoded = lists.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
     bounds = bounds - bounds[0]
-    codes = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
     vocabulary = encoded.dictionary
     # Texts that start or end with white space, or are empty, give empty strings.
     real = pc.binary_length(vocabulary).to_numpy(zero_copy_only=False) > 0
