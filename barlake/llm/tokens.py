@@ -89,8 +89,9 @@ class TextEncoder:
         if not self.by_word:
             return self._encode_all(texts.to_pylist())[1]
         words = split_words(texts)
-        sizes = self.sizes[self._numbers(words.vocabulary.to_pylist())]
-        return np.diff(np.concatenate(([0], np.cumsum(sizes[words.codes])))[words.bounds])
+        numbers = self._numbers(words.vocabulary.to_pylist())
+        sizes = self.sizes[numbers[words.codes]]
+        return np.diff(np.concatenate(([0], np.cumsum(sizes)))[words.bounds])
 
 
 @lru_cache(maxsize=2)
