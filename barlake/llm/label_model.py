@@ -12,22 +12,29 @@ import numpy as np
 from barlake.llm.additive_model import sigmoid
 
 ROUNDS = 25
+# Correlation from which voters share their vote; below, it is mostly chance.
+MIN_CORRELATION = 0.3
 
 
 class LabelModel:
     """Fitted by expectation maximisation to 0/1 ``votes`` (texts by voters).
 
-    ``known`` holds 0 or 1 for texts whose class is known and -1 for the rest.
+    ``known`` holds 0 or 1 for texts whose class is known and -1 for the rest.  ``labels``
+    are the posterior labels of all texts, which for known ones is what is known.
     """
 
     def __init__(self, votes: np.ndarray, known: np.ndarray):
         labelled = known >= 0
-        start = known[labelled].mean() if labelled.any() else 0.5
-        posterior = np.where(labelled, known, start).astype(float)
-        self.weights = np.ones(votes.shape[1])
+        self.labels = known.astype(float)
+        # Known classes give the first estimate; without any, texts with more votes start higher.
+        first = labelled
+        if not labelled.any():
+            marks = votes.sum(axis=1)
+            first, self.labels = ~labelled, marks / max(marks.max(initial=0), 1)
+        self._estimate(votes[first], self.labels[first])
         for _ in range(ROUNDS):
-            self._estimate(votes, posterior)
-            posterior = np.where(labelled, known, self.posterior(votes))
+            self.labels = np.where(labelled, known, self.posterior(votes))
+            self._estimate(votes, self.labels)
 
     def _estimate(self, votes: np.ndarray, posterior: np.ndarray) -> None:
         sides = np.stack([1 - posterior, posterior])
@@ -40,20 +47,20 @@ class LabelModel:
         spread = np.sqrt(np.maximum(np.diag(covariance), 1e-9))
         self.correlations = np.clip(covariance / np.outer(spread, spread), -1, 1)
         np.fill_diagonal(self.correlations, 1)
-        self.weights = 1 / np.square(self.correlations).sum(axis=1)
+        together = np.abs(self.correlations) >= MIN_CORRELATION
+        self.weights = 1 / np.where(together, np.square(self.correlations), 0).sum(axis=1)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """Probability of class 1 for each row of votes."""
-        marked = np.log(self.rates[1] / self.rates[0])
-        silent = np.log((1 - self.rates[1]) / (1 - self.rates[0]))
-        evidence = votes @ (self.weights * (marked - silent)) + (self.weights * silent).sum()
+        # A voter that marks nothing abstains: most insults are missing from most toxic texts.
+        evidence = votes @ (self.weights * np.log(self.rates[1] / self.rates[0]))
         return sigmoid(np.log(self.prior / (1 - self.prior)) + evidence)
 
 
 class LinearClassifier:
     """Logistic regression on soft labels, fitted by Newton's method."""
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, penalty: float = 1.0):
+    def __init__(self, features: np.ndarray, labels: np.ndarray, penalty: float = 0.1):
         rows = np.column_stack([features, np.ones(len(features))])
         self.weights = np.zeros(rows.shape[1])
         ridge = np.full(rows.shape[1], penalty)

@@ -7,6 +7,9 @@ linear classifier learned from these scores every text.
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,8 +24,10 @@ from barlake.session import cut_lineage
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
 MAX_STEMS = 300
-STEM_LETTERS = range(3, 13)
+STEM_LETTERS = range(3, 8)
+# Least number of toxic texts with a stem, and their least share of all toxic texts.
 MIN_TOXIC_TEXTS = 4
+MIN_TOXIC_SHARE = 0.01
 # Least share of toxic texts among the labelled texts with a stem.
 MIN_STEM_PRECISION = 0.9
 
@@ -54,21 +59,30 @@ def telling_stems(texts: DataFrame, most: int = MAX_STEMS) -> list[str]:
     much, the longer ones are left out.
     """
 
-    def list_stems(batches):
+    def count_stems(batches):
         for batch, part in text_slices(batches):
             words = split_words(part)
             per_word = [stems(w) for w in plain_words(words.vocabulary)]
+            # The empty stem counts all texts.
+            found, toxic = Counter(), Counter()
             for i, label in enumerate(batch.column("label").to_pylist()):
-                codes = np.unique(words.codes[words.bounds[i] : words.bounds[i + 1]])
-                found = sorted({s for c in codes for s in per_word[c]})
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.string()), pa.array([label] * len(found), pa.int64())], ["stem", "label"]
-                )
-
-    counted = texts.mapInArrow(list_stems, "stem string, label bigint").groupBy("stem")
-    counted = counted.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("texts"))
-    telling = counted.where(f"toxic >= {MIN_TOXIC_TEXTS} AND toxic >= {MIN_STEM_PRECISION} * texts")
-    telling = cut_lineage(telling, "stems")
+                codes = np.unique(words.codes[words.bounds[i] : words.bounds[i + 1]]).tolist()
+                in_text = {"", *chain.from_iterable(map(per_word.__getitem__, codes))}
+                found.update(in_text)
+                if label:
+                    toxic.update(in_text)
+            counts = [list(found), [toxic[s] for s in found], list(found.values())]
+            kinds = (pa.string(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(counts, kinds, strict=True)], ["stem", "toxic", "texts"]
+            )
+
+    counted = texts.mapInArrow(count_stems, "stem string, toxic bigint, texts bigint").groupBy("stem")
+    counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+    counted = cut_lineage(counted.where(F.col("toxic") >= MIN_TOXIC_TEXTS), "stems")
+    everything = counted.where("stem = ''").first()
+    least = MIN_TOXIC_SHARE * everything["toxic"] if everything else 0
+    telling = counted.where(f"stem <> '' AND toxic >= {least} AND toxic >= {MIN_STEM_PRECISION} * texts")
     shorter = telling.select(F.col("stem").alias("beginning"))
     longest_beginning = F.expr("substring(stem, 1, length(stem) - 1)")
     kept = telling.join(shorter, longest_beginning == F.col("beginning"), "left_anti")
@@ -83,8 +97,7 @@ def count_votes(texts: pa.Array, voters: dict[str, int]) -> np.ndarray:
         [*(voters[s] for s in stems(w) if s in voters), *([len(voters) + lists[w]] if w in lists else [])]
         for w in plain_words(words.vocabulary)
     ]
-    width = len(voters) + len(INSULTS) + len(PATTERNS)
-    votes = np.zeros((len(texts), width))
+    votes = np.zeros((len(texts), number_of_voters(voters)))
     sizes = np.fromiter(map(len, matches), np.int64, len(matches))
     marked = np.flatnonzero(sizes[words.codes] > 0)
     owner = text_numbers(words.bounds)[marked]
@@ -92,17 +105,22 @@ def count_votes(texts: pa.Array, voters: dict[str, int]) -> np.ndarray:
         votes[row, matches[code]] += 1
     for i, pattern in enumerate(PATTERNS, len(voters) + len(INSULTS)):
         votes[:, i] = pc.count_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+    # The last voter marks texts without a telling word.
+    votes[:, -1] = votes[:, : len(voters) + len(INSULTS)].sum(axis=1) == 0
     return votes
 
 
+def number_of_voters(voters: dict[str, int]) -> int:
+    return len(voters) + len(INSULTS) + len(PATTERNS) + 1
+
+
 class ToxicityModel:
     """Voters and the classifier that weighs how often each is found."""
 
     def __init__(self, voters: dict[str, int], votes: np.ndarray, known: np.ndarray):
         self.voters = voters
         self.label_model = LabelModel((votes > 0).astype(float), known)
-        posterior = self.label_model.posterior((votes > 0).astype(float))
-        self.classifier = LinearClassifier(self._features(votes), posterior)
+        self.classifier = LinearClassifier(self._features(votes), self.label_model.labels)
 
     @staticmethod
     def _features(votes: np.ndarray) -> np.ndarray:
@@ -127,8 +145,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_T
             yield pa.RecordBatch.from_arrays([batch.column("label"), votes], ["label", "votes"])
 
     rows = known.union(unknown).mapInArrow(vote, "label int, votes array<double>").toArrow()
-    width = len(voters) + len(INSULTS) + len(PATTERNS)
-    votes = rows.column("votes").combine_chunks().flatten().to_numpy().reshape(-1, width)
+    votes = rows.column("votes").combine_chunks().flatten().to_numpy().reshape(-1, number_of_voters(voters))
     return ToxicityModel(voters, votes, rows.column("label").to_numpy())
 
 
