@@ -26,7 +26,8 @@ from barlake.session import cut_lineage
 WINDOW = 2048
 END_ID = 1
 RANK_BITS = 40
-# Pieces that are placed at once.
+# Text bytes that are encoded, and pieces that are placed, at once.
+ENCODED_BYTES = 3 << 20
 PLACED_ROWS = 2000
 
 PACKED = (
@@ -165,7 +166,7 @@ def cut_documents(docs: DataFrame, definition: str, window: int, end_id: int) ->
     def cut(batches):
         seen = np.zeros(window + 1, np.int64)
         task = TaskContext.get().partitionId()
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, max_bytes=ENCODED_BYTES):
             ids, bounds = text_encoder(definition).encode(texts)
             n = len(texts)
             ids = np.insert(ids, bounds[1:], end_id)

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from barlake.llm.words import split_words
 
 # Distinct words that one Python worker remembers, about 250 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 # New words are encoded in lines of so many, a control character between them.
 LINE_WORDS = 64
 MARK = "\x01"

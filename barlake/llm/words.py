@@ -32,13 +32,14 @@ def text_slices(
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut batches so that a slice's texts stay near ``max_bytes``; yields slice and texts (null: empty)."""
     for batch in batches:
-        texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        texts = batch.column(column)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < len(texts):
             limit = max_bytes + (ends[start - 1] if start else 0)
             stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
-            yield batch.slice(start, stop - start), texts.slice(start, stop - start)
+            part = pc.fill_null(texts.slice(start, stop - start).cast(pa.large_string()), "")
+            yield batch.slice(start, stop - start), part
             start = stop
 
 
