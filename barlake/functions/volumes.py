@@ -11,4 +11,6 @@ def coerce_volume(volume: Column) -> Column:
     range whatever the session's ANSI setting, where a plain cast would either
     fail the job (ANSI on) or saturate silently (ANSI off).
     """
-    return volume.try_cast("bigint")
+    # 2^63 itself is a double that a cast would turn into the largest BIGINT.
+    fits = (volume >= F.lit(-(2.0**63))) & (volume < F.lit(2.0**63))
+    return F.when(fits, volume.try_cast("bigint"))
