@@ -36,6 +36,23 @@ def fact_id_mark(spark: SparkSession, star: UserStar) -> int:
     return int(value) if value is not None else 0
 
 
+def log_recovered_batches(spark: SparkSession, star: UserStar) -> None:
+    """Log batches whose facts were stored by a load that stopped before logging them.
+
+    Without it, the next load would raise the mark past their facts, and the load after
+    that would no longer see them as loaded.
+    """
+    newer = star.stored_facts(spark).where(F.col("fact_id") > F.lit(fact_id_mark(spark, star)))
+    recovered = cut_lineage(
+        newer.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("n_facts"), F.max("fact_id").alias("max_fact_id")
+        ),
+        "recovered-batches",
+    )
+    if not recovered.isEmpty():
+        star.append_loaded(recovered)
+
+
 def pending_events(
     spark: SparkSession, star: UserStar, events: DataFrame, mark: int | None = None
 ) -> DataFrame:
@@ -54,6 +71,7 @@ def pending_events(
 
 def load_user_spending(spark: SparkSession, events: DataFrame, star: UserStar) -> DataFrame:
     """Load every pending batch of ``events``; return the spending fact table."""
+    log_recovered_batches(spark, star)
     mark = fact_id_mark(spark, star)
     # The events are re-read (column-pruned) rather than copied: only the small
     # failed-batch table and the numbered facts are staged.
@@ -75,10 +93,8 @@ def load_user_spending(spark: SparkSession, events: DataFrame, star: UserStar) -
         )
     if not failures.isEmpty():
         star.append_failed(failures)
-        # Report a bounded sample; the full list is in the failed-batch table.
-        for row in failures.orderBy("batch_id").limit(100).collect():
-            log.warning("spending batch %s not loaded: %s (%d events)",
-                        row["batch_id"], row["reason"], row["n_rows"])
+        log.warning("%d spending batches not loaded; causes are in %s",
+                    failures.count(), star.failed_path)
     return star.facts(spark)
 
 

@@ -10,21 +10,30 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake import schemas
 from barlake.operators.keys import max_key
-from barlake.sinks.versioned import read_current, write_version
+from barlake.sinks.versioned import (
+    is_complete,
+    latest_version,
+    read_current,
+    read_if_present,
+    write_version,
+)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    rows = read_if_present(spark, path, schema)
+    return rows if rows is not None else spark.createDataFrame([], schema)
+
+
+def _seed(rows: DataFrame, path: str) -> None:
+    """Create a table from ``rows`` unless it is complete; one that an aborted seed left is replaced."""
+    if not is_complete(rows.sparkSession, path):
+        rows.write.mode("overwrite").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -43,18 +52,14 @@ class PriceStar:
 
     def ensure(self, spark: SparkSession, dim: DataFrame | None = None,
                facts: DataFrame | None = None) -> None:
-        """Create the tables when missing, from existing rows when given; keep existing ones.
-
-        ``mode("ignore")`` writes only when the path does not exist yet, which
-        is CREATE TABLE IF NOT EXISTS for a Parquet folder.
-        """
+        """Create the tables when missing, from existing rows when given; keep existing ones."""
         for path, rows, schema in (
             (self.dim_path, dim, schemas.STOCK_DIM),
             (self.facts_path, facts, schemas.PRICE_FACTS),
             (self.marks_path, None, schemas.ID_MARKS),
         ):
             seed = rows if rows is not None else spark.createDataFrame([], schema)
-            seed.select(*schema.fieldNames()).write.mode("ignore").parquet(path)
+            _seed(seed.select(*schema.fieldNames()), path)
 
     def dim(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, self.dim_path, schemas.STOCK_DIM)
@@ -117,16 +122,14 @@ class UserStar:
     def ensure(self, spark: SparkSession, dim: DataFrame | None = None) -> None:
         """Create the dimension (as version 1, from existing rows when given) and the
         fact and log tables when missing; existing ones are kept."""
-        seed = dim if dim is not None else spark.createDataFrame([], schemas.USER_DIM)
-        seed.select(*schemas.USER_DIM.fieldNames()).write.mode("ignore").parquet(
-            f"{self.dim_path}/version=1"
-        )
+        if latest_version(spark, self.dim_path) is None:
+            self.write_dim(dim if dim is not None else spark.createDataFrame([], schemas.USER_DIM))
         for path, schema in (
             (self.facts_path, schemas.FACT_SPENDING_STORED),
             (self.loaded_path, schemas.LOADED_BATCHES),
             (self.failed_path, schemas.FAILED_BATCHES),
         ):
-            spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+            _seed(spark.createDataFrame([], schema), path)
 
     def dim(self, spark: SparkSession) -> DataFrame:
         current = read_current(spark, self.dim_path, schemas.USER_DIM)

@@ -1,63 +1,63 @@
-"""Datasets replaced as a whole: each write adds a complete ``version=N`` folder.
+"""Datasets replaced as a whole: each write adds a ``version=N`` folder and then records it.
 
-Spark's file commit protocol publishes a folder's files only when the job
-succeeds, so a reader that takes the largest committed version never sees a
-half-written dataset, and a failed write leaves the previous version current.
+A version counts only once it is recorded in the small commit table beside it.  A write
+that stops at any point, even while its files are being published, leaves the previous
+version current.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+COMMITS = StructType([StructField("version", LongType(), True)])
 
-def _with_version(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField("version", LongType(), True)])
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet rows under ``path``, None where nothing exists; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
-_VERSION_DIR = re.compile(r"/version=(\d+)/")
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` has ever ended well, by the marker that Spark leaves."""
+    return read_if_present(spark, f"{path.rstrip('/')}/_SUCCESS", COMMITS) is not None
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Largest committed version under ``path``, None when there is none.
 
-    Taken from the committed file paths, so a version holding no rows (an
-    empty dataset is still written as one schema-only file) counts too.
-    """
-    probe = StructType([StructField("version", LongType(), True)])
-    try:
-        files = spark.read.schema(probe).parquet(path).inputFiles()
-    except AnalysisException:
-        return None
-    versions = [int(m.group(1)) for f in files for m in [_VERSION_DIR.search(f)] if m]
-    return max(versions) if versions else None
+def _commits_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_commits"
+
+
+def _version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/version={version}"
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Largest recorded version under ``path``, None when there is none."""
+    commits = read_if_present(spark, _commits_path(path), COMMITS)
+    return None if commits is None else commits.agg(F.max("version").alias("v")).first()["v"]
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """Rows of the current version (pruned to its folder), None when never written."""
+    """Rows of the current version, None when never written."""
     version = latest_version(spark, path)
-    if version is None:
-        return None
-    return (
-        spark.read.schema(_with_version(schema))
-        .parquet(path)
-        .where(F.col("version") == F.lit(version))
-        .drop("version")
-    )
+    return None if version is None else spark.read.schema(schema).parquet(_version_path(path, version))
 
 
 def write_version(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version under ``path`` and return its number.
+    """Write ``df`` as the next version under ``path``, record it and return its number.
 
-    The next number is one past the largest version with committed files, so
-    its folder can only hold what an aborted earlier attempt left behind;
-    overwriting it clears that leftover instead of failing on it.
+    The next folder can only hold what an unrecorded attempt left behind, so it is
+    overwritten.
     """
-    current = latest_version(df.sparkSession, path)
-    version = 1 if current is None else current + 1
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
+    spark = df.sparkSession
+    version = (latest_version(spark, path) or 0) + 1
+    df.write.mode("overwrite").parquet(_version_path(path, version))
+    spark.createDataFrame([(version,)], COMMITS).coalesce(1).write.mode("append").parquet(_commits_path(path))
     return version

@@ -380,3 +380,41 @@ def test_latest_bars_and_corrections(spark):
     fix = analytics.price_corrections(silver).first()
     assert (fix["n_runs"], fix["min_close"], fix["max_close"], fix["first_run"], fix["last_run"]) == (
         2, 1.10, 1.25, d1, d2)
+
+
+def test_unrecorded_version_is_not_read(spark, tmp_path):
+    from barlake.sinks.versioned import read_current, write_version
+
+    path = str(tmp_path / "gold")
+    write_version(spark.createDataFrame([("A", 1.0, 1.0), ("B", 2.0, 2.0)], schemas.GOLD), path)
+    # A stop while files are published leaves some of the next version's rows.
+    spark.createDataFrame([("A", 9.0, 9.0)], schemas.GOLD).write.parquet(f"{path}/version=2")
+    assert sorted(r["ticker"] for r in read_current(spark, path, schemas.GOLD).collect()) == ["A", "B"]
+
+
+def test_aborted_seed_is_repaired(spark, tmp_path):
+    from barlake.sinks.star import PriceStar
+
+    star = PriceStar(str(tmp_path / "star"))
+    (tmp_path / "star" / "stock_dim" / "_temporary").mkdir(parents=True)
+    star.ensure(spark, spark.createDataFrame([("A", "a", "x")], schemas.STOCK_DIM))
+    assert star.dim(spark).count() == 1
+    star.ensure(spark, spark.createDataFrame([("B", "b", "y")], schemas.STOCK_DIM))
+    assert [r["ticker"] for r in star.dim(spark).collect()] == ["A"]
+
+
+def test_stop_between_facts_and_log_loads_no_event_twice(spark, tmp_path, monkeypatch):
+    from barlake.plans.spending import load_user_spending
+    from barlake.sinks.star import UserStar
+    from tests.helpers import events_df
+
+    star, at = UserStar(str(tmp_path / "users")), dt.datetime(2024, 1, 1)
+    events = [(i, i, 7, "a@example.com", "1.00", at) for i in (1, 2, 3)]
+    star.ensure(spark)
+    load_user_spending(spark, events_df(spark, events[:1]), star)
+    with monkeypatch.context() as patch:
+        patch.setattr(UserStar, "append_loaded", lambda self, rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load_user_spending(spark, events_df(spark, events[:2]), star)
+    load_user_spending(spark, events_df(spark, events), star)
+    assert load_user_spending(spark, events_df(spark, events), star).count() == 3
