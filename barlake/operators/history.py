@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from barlake.operators.cleaning import clean_quotes_strict
 
-# A watchlist with at most this many distinct tickers is inlined into the scan as
-# an IN filter (pushed into the Parquet reader); a longer one is a semi join.
-MAX_INLINE_TICKERS = 10_000
-
 
 def day_start(day: dt.date) -> Column:
     """Midnight of ``day`` as a TIMESTAMP_NTZ literal (no zone), foldable for pushdown."""
@@ -35,28 +31,14 @@ def listed_tickers(watchlists: DataFrame, list_name: str) -> DataFrame:
     )
 
 
-def list_filter(watchlists: DataFrame, list_name: str) -> list[str] | DataFrame:
-    """The tickers of ``list_name``: a Python list when short, else a DataFrame.
-
-    At most MAX_INLINE_TICKERS + 1 entries are fetched to decide.  A short list
-    becomes an IN filter that the Parquet scan evaluates against row-group
-    statistics; a longer one is used in a left-semi join.
-    """
-    tickers = listed_tickers(watchlists, list_name)
-    probe = [r["ticker"] for r in tickers.limit(MAX_INLINE_TICKERS + 1).collect()]
-    return probe if len(probe) <= MAX_INLINE_TICKERS else tickers
-
-
-def keep_tickers(rows: DataFrame, tickers: list[str] | DataFrame) -> DataFrame:
-    """Rows whose ticker is in ``tickers`` (a list from ``list_filter`` or a DataFrame)."""
-    if isinstance(tickers, list):
-        return rows.where(F.col("ticker").isin(tickers)) if tickers else rows.where(F.lit(False))
+def keep_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Rows whose ticker is among the distinct ``tickers``, whatever their number."""
     return rows.join(tickers, on="ticker", how="left_semi")
 
 
 def restrict_to_list(bars: DataFrame, watchlists: DataFrame, list_name: str) -> DataFrame:
     """Bars whose ticker is listed under ``list_name``; each bar at most once."""
-    return keep_tickers(bars, list_filter(watchlists, list_name))
+    return keep_tickers(bars, listed_tickers(watchlists, list_name))
 
 
 def scan_watchlist_bars(bars: DataFrame, watchlists: DataFrame, list_name: str) -> DataFrame:
@@ -125,7 +107,7 @@ def trailing_bars(
     bars: DataFrame,
     run_date: dt.date,
     n: int = 5,
-    tickers: list[str] | DataFrame | None = None,
+    tickers: DataFrame | None = None,
     window_first: dt.date | None = None,
 ) -> DataFrame:
     """The provider's ``n``-day history as known on ``run_date``.

@@ -41,15 +41,9 @@ def number_in_order(
     if not n:
         return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False)), 0
     n_ranges = max(1, math.ceil(n / rows_per_range))
-    if n_ranges == 1:
-        # At most rows_per_range rows: one task numbers them all.
-        ranged = rows.withColumn("_range", F.lit(0))
-    else:
-        ranged = cut_lineage(
-            rows.repartitionByRange(n_ranges, F.col(order)).withColumn(
-                "_range", F.spark_partition_id()
-            )
-        )
+    ranged = cut_lineage(
+        rows.repartitionByRange(n_ranges, F.col(order)).withColumn("_range", F.spark_partition_id())
+    )
     # One row per range: bounded by n / rows_per_range, so broadcasting it is safe.
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(

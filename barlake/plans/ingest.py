@@ -36,17 +36,17 @@ def extract_quotes(
     run_date: dt.date,
     list_name: str,
     lookback: int = LOOKBACK_BARS,
-    tickers: list[str] | DataFrame | None = None,
+    tickers: DataFrame | None = None,
     window_first: dt.date | None = None,
 ) -> DataFrame:
     """Raw six-field quotes (plus seq) of a watchlist's trailing bars as of ``run_date``.
 
-    ``tickers`` (the list's tickers, from ``history.list_filter``) and
+    ``tickers`` (the list's tickers, from ``history.listed_tickers``) and
     ``window_first`` (the first trading day of the window) save looking them up
     again when a caller runs many dates.
     """
     if tickers is None:
-        tickers = history.list_filter(watchlists, list_name)
+        tickers = history.listed_tickers(watchlists, list_name)
     trailing = history.trailing_bars(
         bars, run_date, lookback, tickers=tickers, window_first=window_first
     )
@@ -139,7 +139,7 @@ def ingest_quotes(
     run_date: dt.date,
     list_name: str,
     publish_root: str | None = None,
-    tickers: list[str] | DataFrame | None = None,
+    tickers: DataFrame | None = None,
     window_first: dt.date | None = None,
 ) -> DataFrame:
     """Run the daily ingest for ``run_date`` and return the snapshot it wrote."""
@@ -154,7 +154,7 @@ def ingest_quotes(
     )
     stats = observation.get
     batch = clean_batch(quotes, run_date)
-    id_mark = merge_price_star(spark, lake, batch, stats) if stats["n"] else lake.star.id_mark(spark)
+    id_mark = merge_price_star(spark, lake, batch, stats) if stats["n"] else lake.star.next_fact_id_base(spark)
     write_dated(rejected_quotes(quotes), lake.root, run_date, zone="rejects")
     write_zone_snapshot(batch, lake.root, run_date)
     if publish_root is not None:
@@ -200,7 +200,7 @@ def backfill_runs(
         .orderBy("day")
         .collect()
     ]
-    tickers = history.list_filter(watchlists, list_name)
+    tickers = history.listed_tickers(watchlists, list_name)
     done = completed_runs(spark, lake, list_name)
     for i, day in enumerate(days):
         if day < first or day in done:

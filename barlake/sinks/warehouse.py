@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.session import stage
+from barlake.session import scratch_path, stage
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +34,9 @@ def ensure_warehouse_table(spark: SparkSession, table: str, location: str | None
     )
 
 
-def too_long_tickers(gold: DataFrame, limit: int = 20) -> list[str]:
-    """Up to ``limit`` gold tickers longer than the warehouse allows."""
-    rows = (
-        gold.where(F.length("ticker") > MAX_TICKER_LENGTH)
-        .select("ticker")
-        .orderBy("ticker")
-        .limit(limit)
-        .collect()
-    )
-    return [r["ticker"] for r in rows]
+def too_long_tickers(gold: DataFrame) -> DataFrame:
+    """Gold tickers longer than the warehouse allows."""
+    return gold.where(F.length("ticker") > MAX_TICKER_LENGTH).select("ticker")
 
 
 def refresh_warehouse(
@@ -51,15 +44,19 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Replace the table's rows with ``gold`` and return the table read back.
 
-    Raises ``TickerTooLong`` naming the offending tickers before any change.
+    Raises ``TickerTooLong`` before any change, naming a ticker and the list of all.
     """
     ensure_warehouse_table(spark, table, location)
-    bad = too_long_tickers(gold)
-    if bad:
+    staged = stage(gold.select(*WAREHOUSE_COLUMNS), "warehouse-stage")
+    bad = too_long_tickers(staged)
+    found = bad.agg(F.count("ticker").alias("n"), F.min("ticker").alias("first")).first()
+    if found["n"]:
+        path = scratch_path(spark, "long-tickers")
+        bad.write.parquet(path)
         raise TickerTooLong(
-            f"gold tickers longer than {MAX_TICKER_LENGTH} characters: {', '.join(map(repr, bad))}"
+            f"{found['n']} gold tickers are longer than {MAX_TICKER_LENGTH} characters, "
+            f"such as {found['first']!r}; all are listed in {path}"
         )
-    staged = stage(gold.select(*WAREHOUSE_COLUMNS), "warehouse-stage")
     staged.write.insertInto(table, overwrite=True)
     log.info("warehouse table %s refreshed: %d rows", table, warehouse_row_count(spark, table))
     return read_warehouse(spark, table)
