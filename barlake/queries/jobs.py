@@ -86,8 +86,7 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return cut_lineage(table, "warehouse-read-back")
 
 
-def backfill_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill of the first watchlist over the last five trading days."""
+def _backfill(spark: SparkSession, root: str) -> tuple[Lake, DataFrame]:
     bars, instruments, watchlists = _bar_inputs(spark, root)
     days = [
         r["d"]
@@ -95,10 +94,30 @@ def backfill_runs(spark: SparkSession, root: str) -> DataFrame:
         .orderBy(F.col("d").desc()).limit(5).collect()
     ]
     lake = _lake(spark, root)
-    return ingest.backfill_runs(
+    facts = ingest.backfill_runs(
         spark, bars, instruments, watchlists, lake, min(days), max(days),
-        default_list(watchlists),
+        default_list(watchlists), publish_root=scratch_path(spark, "published"),
     )
+    return lake, facts
+
+
+def backfill_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill of the first watchlist over the last five trading days."""
+    return _backfill(spark, root)[1]
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """The runs that the backfill completed, to spot those that loaded nothing."""
+    lake, _ = _backfill(spark, root)
+    return lake.run_log(spark).where("done").select(
+        "run_date", "list_name", F.col("n_quotes").alias("quotes_kept"),
+        F.nullif("max_fact_id", F.lit(0)).alias("max_fact_id"),
+    )
+
+
+def preview_gold(spark: SparkSession, root: str) -> DataFrame:
+    """The first 20 rows of gold by ticker."""
+    return build_gold(spark, root).orderBy(F.asc_nulls_first("ticker")).limit(20)
 
 
 def load_user_spending(spark: SparkSession, root: str) -> DataFrame:
