@@ -15,7 +15,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +41,10 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     A to Z count as lower case.  A text of 1 to 4 words is one shingle, one without words
     has none.
     """
-    words = split_words(pc.ascii_lower(texts))
-    spelled = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.to_pylist()), np.uint64)
+    words = split_words(texts)
+    # Bytes have only A to Z in two cases.
+    lowered = (word.encode().lower() for word in words.vocabulary.to_pylist())
+    spelled = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(words.vocabulary))
     hashes = spelled[words.codes]
     owner = text_numbers(words.bounds)
     n = np.diff(words.bounds)

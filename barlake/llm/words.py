@@ -38,7 +38,9 @@ def text_slices(
         while start < len(texts):
             limit = max_bytes + (ends[start - 1] if start else 0)
             stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
-            part = pc.fill_null(texts.slice(start, stop - start).cast(pa.large_string()), "")
+            # A copy, since some Arrow functions misread arrays that start within a buffer.
+            part = texts.take(pa.array(np.arange(start, stop)))
+            part = pc.fill_null(part.cast(pa.large_string()), "")
             yield batch.slice(start, stop - start), part
             start = stop
 
