@@ -24,22 +24,15 @@ def first_rows(rows: DataFrame, keys: list[str], values: list[str], order: str =
     """One row per key with ``values`` taken from its smallest-``order`` row, plus that order."""
     return (
         rows.groupBy(*keys)
-        .agg(
-            F.min_by(F.struct(*values), F.col(order)).alias("_v"),
-            F.min(order).alias(order),
-        )
-        .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], order)
+        # One aggregate per column: numbers then need no sort, as a struct would.
+        .agg(*[F.min_by(v, order).alias(v) for v in values], F.min(order).alias(order))
     )
 
 
 def new_dimension_rows(incoming: DataFrame, dim: DataFrame) -> DataFrame:
     """Incoming tickers absent from ``dim``, each with its first incoming row's fields."""
-    candidates = first_rows(
-        incoming.where(F.col("ticker").isNotNull()), ["ticker"], ["company_name", "sector"]
-    )
-    return candidates.join(dim.select("ticker"), on="ticker", how="left_anti").select(
-        "ticker", "company_name", "sector"
-    )
+    unseen = incoming.where(F.col("ticker").isNotNull()).join(dim.select("ticker"), "ticker", "left_anti")
+    return first_rows(unseen, ["ticker"], ["company_name", "sector"]).drop("seq")
 
 
 def insert_new_dimensions(incoming: DataFrame, dim: DataFrame) -> DataFrame:
@@ -119,6 +112,24 @@ def insert_new_facts(incoming: DataFrame, facts: DataFrame) -> DataFrame:
     return base.unionByName(new_fact_rows(incoming, facts))
 
 
+def changed_facts(incoming: DataFrame, facts: DataFrame) -> DataFrame:
+    """Stored facts that differ from the largest-seq delivery of their ticker and date.
+
+    Values before (``old_``) and after (``new_``); facts without a delivery are absent.
+    """
+    current = (
+        incoming.where(F.col("ticker").isNotNull())
+        .groupBy("ticker", "price_date")
+        .agg(F.max_by("close", "seq").alias("new_close"), F.max_by("volume", "seq").alias("new_volume"))
+    )
+    same = F.col("close_price").eqNullSafe(F.col("new_close")) & F.col("volume").eqNullSafe(F.col("new_volume"))
+    return facts.join(current, ["ticker", "price_date"]).where(~same).select(
+        "fact_id", "ticker", "price_date",
+        F.col("close_price").alias("old_close"), "new_close",
+        F.col("volume").alias("old_volume"), "new_volume",
+    )
+
+
 def split_star(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split cleaned quotes into dimension rows and fact rows (both keep seq).
 

@@ -125,7 +125,8 @@ def duplicate_batches(events: DataFrame) -> DataFrame:
     # The join key includes the row itself, so even one huge batch spreads over
     # many tasks instead of sitting on a single batch-id key.
     tuple_cols = ["user_id", "email", "spent"]
-    counts = rows.groupBy("batch_id", *tuple_cols).agg(F.count(F.lit(1)).alias("_k"))
+    compared = candidates.select(F.explode(F.array("batch_id", "original_batch_id")).alias("batch_id")).distinct()
+    counts = rows.join(compared, "batch_id", "left_semi").groupBy("batch_id", *tuple_cols).agg(F.count(F.lit(1)).alias("_k"))
     mine = counts.join(
         candidates.select("batch_id", "original_batch_id"), on="batch_id", how="inner"
     )

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions import coerce_volume, is_valid_close, price_reject_reason, round_price
-from barlake.operators import enrich, history, merges
+from barlake.operators import cleaning, enrich, history, merges
 from barlake.plans.lake import Lake
 from barlake.session import cut_lineage
+from barlake.sinks.star import PriceStar
 from barlake.sinks.zone import publish_snapshot, seed_zone, write_dated, write_zone_snapshot
 from barlake.sources.zone import scan_snapshot
 
@@ -211,6 +212,28 @@ def backfill_runs(
     return lake.star.facts(spark)
 
 
+def restate_facts(spark: SparkSession, bars: DataFrame, star: PriceStar) -> DataFrame:
+    """Bring stored facts up to their latest valid delivery; return the changed ones.
+
+    The daily merge ignores corrections, so this job applies them.  The replaced values
+    go to the star's history first, then the restated table becomes current.
+    """
+    facts = star.facts(spark)
+    incoming = merges.bars_as_fact_input(cleaning.clean_quotes_strict(bars))
+    changes = cut_lineage(merges.changed_facts(incoming, facts), "fact-changes")
+    if changes.isEmpty():
+        return changes
+    star.record_replaced(changes)
+    after = changes.select("fact_id", "new_close", "new_volume", F.lit(True).alias("changed"))
+    star.replace_facts(
+        facts.join(after, "fact_id", "left").withColumns({
+            "close_price": F.when(F.col("changed"), F.col("new_close")).otherwise(F.col("close_price")),
+            "volume": F.when(F.col("changed"), F.col("new_volume")).otherwise(F.col("volume")),
+        })
+    )
+    return changes
+
+
 def seed_lake(spark: SparkSession, lake: Lake, stock_dim: DataFrame | None = None,
               price_facts: DataFrame | None = None, silver: DataFrame | None = None) -> Lake:
     """Create the lake's star, run log and silver zone from existing tables where missing."""

@@ -120,6 +120,11 @@ def preview_gold(spark: SparkSession, root: str) -> DataFrame:
     return build_gold(spark, root).orderBy(F.asc_nulls_first("ticker")).limit(20)
 
 
+def restate_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored facts that later deliveries corrected, before and after."""
+    return ingest.restate_facts(spark, read_table(spark, root, "price_bars"), _lake(spark, root).star)
+
+
 def load_user_spending(spark: SparkSession, root: str) -> DataFrame:
     """Spending facts after loading every batch of ``user_events``."""
     lake = Lake(scratch_path(spark, "lake"))

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlake.operators import checks, cleaning, enrich, merges, spending
+from barlake.operators import checks, cleaning, enrich, merges, reports, spending
 from barlake.sources.tables import read_table
 
 
 def insert_new_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """stock_dim after merging every cleaned bar (first row per ticker wins)."""
-    quotes = enrich.project_quotes(
-        enrich.enriched_bars(read_table(spark, root, "price_bars"), read_table(spark, root, "instruments"))
+    dim = read_table(spark, root, "stock_dim")
+    clean = cleaning.clean_quotes_strict(read_table(spark, root, "price_bars"))
+    # Metadata depends on the ticker alone, so only unseen tickers are joined with it.
+    unseen = clean.join(dim, "ticker", "left_anti").groupBy("ticker").agg(F.min("seq").alias("seq"))
+    return merges.insert_new_dimensions(
+        enrich.enrich_instruments(unseen, read_table(spark, root, "instruments")), dim
     )
-    incoming = cleaning.clean_quotes_lenient(quotes)
-    return merges.insert_new_dimensions(incoming, read_table(spark, root, "stock_dim"))
 
 
 def insert_new_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +68,22 @@ def duplicate_batches(spark: SparkSession, root: str) -> DataFrame:
 def failed_batches(spark: SparkSession, root: str) -> DataFrame:
     """Spending batches the load would refuse, with the cause and their event count."""
     return spending.batch_failures(read_table(spark, root, "user_events"))
+
+
+def sector_activity(spark: SparkSession, root: str) -> DataFrame:
+    """What was traded per sector and month."""
+    return reports.sector_activity(
+        read_table(spark, root, "price_facts"), read_table(spark, root, "stock_dim")
+    )
+
+
+def spending_report(spark: SparkSession, root: str) -> DataFrame:
+    """What each user spent per month, batches delivered again counted once."""
+    return reports.spending_report(read_table(spark, root, "user_events"), upsert_user_dim(spark, root))
+
+
+def return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the stocks of each watchlist move together."""
+    return reports.return_correlations(
+        read_table(spark, root, "watchlists"), read_table(spark, root, "price_facts")
+    )

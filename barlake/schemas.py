@@ -125,6 +125,16 @@ PRICE_FACTS = _schema(
     ("volume", LongType()),
 )
 
+FACT_CHANGES = _schema(
+    ("fact_id", LongType()),
+    ("ticker", StringType()),
+    ("price_date", DateType()),
+    ("old_close", DoubleType()),
+    ("new_close", DoubleType()),
+    ("old_volume", LongType()),
+    ("new_volume", LongType()),
+)
+
 GOLD = _schema(
     ("ticker", StringType()),
     ("avg_close", DoubleType()),

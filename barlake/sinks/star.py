@@ -1,8 +1,8 @@
 """The price star (stock_dim, price_facts) and the user star stored as Parquet.
 
-Both price-star tables only ever gain rows, so a load appends new files; the
-user dimension changes rows on upsert and is therefore a versioned dataset
-(see ``sinks.versioned``).  Spending facts are appended with the batch and
+Loads only ever add rows to the price-star tables, so they append new files.  Price
+facts are restated and users are upserted now and then, so these two are versioned
+datasets (see ``sinks.versioned``).  Spending facts are appended with the batch and
 event they came from, which is also the record of which batches are loaded.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barlake import schemas
 from barlake.operators.keys import max_key
@@ -21,6 +21,7 @@ from barlake.sinks.versioned import (
     latest_version,
     read_current,
     read_if_present,
+    version_path,
     write_version,
 )
 
@@ -55,26 +56,52 @@ class PriceStar:
         """Create the tables when missing, from existing rows when given; keep existing ones."""
         for path, rows, schema in (
             (self.dim_path, dim, schemas.STOCK_DIM),
-            (self.facts_path, facts, schemas.PRICE_FACTS),
             (self.marks_path, None, schemas.ID_MARKS),
         ):
             seed = rows if rows is not None else spark.createDataFrame([], schema)
             _seed(seed.select(*schema.fieldNames()), path)
+        if latest_version(spark, self.facts_path) is None:
+            self.replace_facts(facts if facts is not None else spark.createDataFrame([], schemas.PRICE_FACTS))
 
     def dim(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, self.dim_path, schemas.STOCK_DIM)
 
     def facts(self, spark: SparkSession) -> DataFrame:
-        return _read_or_empty(spark, self.facts_path, schemas.PRICE_FACTS)
+        current = read_current(spark, self.facts_path, schemas.PRICE_FACTS)
+        return current if current is not None else spark.createDataFrame([], schemas.PRICE_FACTS)
 
     def append_dims(self, rows: DataFrame) -> None:
         rows.select(*schemas.STOCK_DIM.fieldNames()).write.mode("append").parquet(self.dim_path)
 
     def append_facts(self, rows: DataFrame) -> None:
+        version = latest_version(rows.sparkSession, self.facts_path)
         rows.select(*schemas.PRICE_FACTS.fieldNames()).write.mode("append").parquet(
-            self.facts_path
+            version_path(self.facts_path, version)
         )
 
+    def replace_facts(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole fact table; the earlier one stays current until they are written."""
+        return write_version(rows.select(*schemas.PRICE_FACTS.fieldNames()), self.facts_path)
+
+    @property
+    def replaced_path(self) -> str:
+        return f"{self.root.rstrip('/')}/replaced_facts"
+
+    def record_replaced(self, changes: DataFrame) -> None:
+        """Keep the values that the next version of the facts replaces.
+
+        They are filed under the version that holds them, so a restatement that stopped
+        before its facts were recorded is overwritten by the next one.
+        """
+        version = latest_version(changes.sparkSession, self.facts_path)
+        changes.write.mode("overwrite").parquet(version_path(self.replaced_path, version))
+
+    def replaced_facts(self, spark: SparkSession) -> DataFrame:
+        """Every replaced value, with the ``version`` of the facts that held it."""
+        schema = StructType([*schemas.FACT_CHANGES.fields, StructField("version", LongType(), True)])
+        current = latest_version(spark, self.facts_path) or 0
+        return _read_or_empty(spark, self.replaced_path, schema).where(F.col("version") < current)
+
     @property
     def marks_path(self) -> str:
         return f"{self.root.rstrip('/')}/fact_id_marks"

@@ -34,7 +34,7 @@ def _commits_path(path: str) -> str:
     return f"{path.rstrip('/')}/_commits"
 
 
-def _version_path(path: str, version: int) -> str:
+def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/version={version}"
 
 
@@ -47,7 +47,7 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """Rows of the current version, None when never written."""
     version = latest_version(spark, path)
-    return None if version is None else spark.read.schema(schema).parquet(_version_path(path, version))
+    return None if version is None else spark.read.schema(schema).parquet(version_path(path, version))
 
 
 def write_version(df: DataFrame, path: str) -> int:
@@ -58,6 +58,6 @@ def write_version(df: DataFrame, path: str) -> int:
     """
     spark = df.sparkSession
     version = (latest_version(spark, path) or 0) + 1
-    df.write.mode("overwrite").parquet(_version_path(path, version))
+    df.write.mode("overwrite").parquet(version_path(path, version))
     spark.createDataFrame([(version,)], COMMITS).coalesce(1).write.mode("append").parquet(_commits_path(path))
     return version

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
@@ -18,17 +18,25 @@ def write_zone_snapshot(
 ) -> str:
     """Replace the ``run_date`` snapshot of ``zone`` under ``root``; return its path.
 
-    The batch is written straight into ``<root>/<zone>/run_date=<d>/`` so that
-    other dates are untouched and an empty batch leaves an empty snapshot (a
-    dynamic partition overwrite would keep the old rows in that case).
+    Other dates are untouched, and an empty batch leaves an empty snapshot.
     """
     return write_dated(batch.select(*schemas.SILVER_DATA_COLUMNS), root, run_date, zone)
 
 
 def write_dated(rows: DataFrame, root: str, run_date: dt.date, zone: str) -> str:
-    """Replace the ``run_date=<d>`` folder of ``zone`` with ``rows`` (any columns)."""
+    """Replace the ``run_date=<d>`` folder of ``zone`` with ``rows`` (any columns).
+
+    The old folder goes only when the new files are complete, so a write that fails keeps it.
+    """
     path = snapshot_path(root, run_date, zone)
-    rows.write.mode("overwrite").parquet(path)
+    written = Observation("snapshot")
+    dated = rows.observe(written, F.count(F.lit(1)).alias("n")).withColumn("run_date", F.lit(run_date))
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
+        zone_path(root, zone)
+    )
+    if not written.get["n"]:
+        # Without rows there is no partition to swap in.
+        rows.sparkSession.createDataFrame([], rows.schema).write.mode("overwrite").parquet(path)
     return path
 
 
