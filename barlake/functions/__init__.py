@@ -8,9 +8,7 @@ from barlake.functions.amounts import amount_is_valid, parse_amount
 from barlake.functions.dates import (
     bar_date_text,
     checked_date,
-    checked_double,
     checked_timestamp_from_date,
-    run_date_tag,
 )
 from barlake.functions.means import half_away_mean, mean_cents_to_price, price_cents
 from barlake.functions.prices import (
@@ -26,7 +24,6 @@ __all__ = [
     "amount_is_valid",
     "bar_date_text",
     "checked_date",
-    "checked_double",
     "checked_timestamp_from_date",
     "coerce_volume",
     "half_away_mean",
@@ -36,5 +33,4 @@ __all__ = [
     "price_cents",
     "price_reject_reason",
     "round_price",
-    "run_date_tag",
 ]

@@ -16,11 +16,6 @@ def bar_date_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd")
 
 
-def run_date_tag(run_date: Column) -> Column:
-    """Run date as yyyy_MM_dd, the tag used in snapshot names."""
-    return F.date_format(run_date, "yyyy_MM_dd")
-
-
 def parse_date_text(text: Column) -> Column:
     """DATE of a strict yyyy-MM-dd text, NULL otherwise."""
     return F.when(text.rlike(_DATE_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))).cast(
@@ -40,10 +35,3 @@ def checked_date(text: Column, what: str = "date") -> Column:
 def checked_timestamp_from_date(text: Column, what: str = "date") -> Column:
     """Midnight TIMESTAMP_NTZ of a yyyy-MM-dd text; a bad text fails the job."""
     return F.to_timestamp_ntz(F.date_format(checked_date(text, what), "yyyy-MM-dd"))
-
-
-def checked_double(value: Column, valid: Column, what: str = "value") -> Column:
-    """``value`` where ``valid`` holds; otherwise the job fails naming ``what``."""
-    return F.when(
-        ~valid, F.raise_error(F.lit(f"invalid {what}"))
-    ).otherwise(value).cast("double")

@@ -50,7 +50,7 @@ def incoming_dates(rows: DataFrame) -> list:
 
 
 def new_fact_candidates(
-    incoming: DataFrame, facts: DataFrame, dates: list | None = None
+    incoming: DataFrame, facts: DataFrame, dates: list | None = None, carried: tuple[str, ...] = ()
 ) -> DataFrame:
     """(ticker, price_date) pairs absent from ``facts``, from their smallest-seq row.
 
@@ -58,10 +58,11 @@ def new_fact_candidates(
     volume and seq.  The stored facts are restricted to the incoming dates with
     an IN filter that reaches the Parquet scan, so only row groups holding
     those dates are read even when the dates are far apart; ``dates`` saves
-    computing them when the caller knows them.
+    computing them when the caller knows them.  The columns ``carried`` come along
+    from the same row.
     """
     rows = incoming.where(F.col("ticker").isNotNull() & F.col("price_date").isNotNull())
-    firsts = first_rows(rows, ["ticker", "price_date"], ["close", "volume"])
+    firsts = first_rows(rows, ["ticker", "price_date"], ["close", "volume", *carried])
     if dates is None:
         dates = incoming_dates(rows)
     stored = facts.select("ticker", "price_date").where(F.col("price_date").isin(list(dates)))
@@ -74,6 +75,7 @@ def numbered_new_facts(
     start: int | None = None,
     dates: list | None = None,
     id_hint: int = 0,
+    carried: tuple[str, ...] = (),
 ) -> tuple[DataFrame, int]:
     """New facts with ids continuing after the largest stored id, in order of seq, and their count.
 
@@ -86,7 +88,7 @@ def numbered_new_facts(
     # while they are written.
     observation = Observation("new-facts")
     candidates = cut_lineage(
-        new_fact_candidates(incoming, facts, dates).observe(
+        new_fact_candidates(incoming, facts, dates, carried).observe(
             observation, F.count(F.lit(1)).alias("n")
         ),
         "fact-candidates",
@@ -98,6 +100,7 @@ def numbered_new_facts(
         "price_date",
         F.col("close").alias("close_price"),
         "volume",
+        *carried,
     ), n
 
 
@@ -156,6 +159,25 @@ def quotes_as_fact_input(quotes: DataFrame) -> DataFrame:
     )
 
 
+def user_changes(events: DataFrame) -> DataFrame:
+    """One row per user that upserts like all of the user's ``events``.
+
+    It has the email and the rank (batch_id, seq) of the last event and the load time of
+    the first.
+    """
+    rank = F.struct("batch_id", "seq")
+    return (
+        events.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.max_by("email", rank).alias("email"),
+            F.min_by("received_at", rank).alias("received_at"),
+            F.max(rank).alias("_last"),
+        )
+        .select("user_id", "email", "received_at", "_last.batch_id", "_last.seq")
+    )
+
+
 def upsert_dimension(
     dim: DataFrame,
     incoming: DataFrame,

@@ -131,6 +131,36 @@ def merge_price_star(spark: SparkSession, lake: Lake, batch: DataFrame, stats=No
     return start + n_new
 
 
+def merge_bars_into_star(
+    spark: SparkSession,
+    lake: Lake,
+    bars: DataFrame,
+    instruments: DataFrame,
+    carried: tuple[str, ...] = (),
+) -> DataFrame | None:
+    """Merge raw bars into the price star, tickers first; return the new facts, None without any.
+
+    The new facts also have the columns ``carried`` of the bars they come from.  Bars
+    without a ticker are left out.
+    """
+    star = lake.star
+    columns = ["seq", "ticker", "bar_ts", "close", "volume", *carried]
+    clean = cut_lineage(
+        cleaning.clean_quotes_strict(bars.select(*columns)).where(F.col("ticker").isNotNull()),
+        "clean-bars",
+    )
+    unseen = clean.select("ticker").distinct().join(star.dim(spark), "ticker", "left_anti")
+    star.append_dims(enrich.enrich_instruments(unseen, instruments))
+    start = star.next_fact_id_base(spark)
+    incoming = clean.withColumn("price_date", F.to_date("bar_ts"))
+    new_facts, n_new = merges.numbered_new_facts(incoming, star.facts(spark), start=start, carried=carried)
+    if not n_new:
+        return None
+    star.append_facts(new_facts)
+    star.record_id_mark(spark, start + n_new)
+    return new_facts
+
+
 def ingest_quotes(
     spark: SparkSession,
     bars: DataFrame,
@@ -187,21 +217,18 @@ def backfill_runs(
 
     Dates already recorded as complete are skipped, so a restart after a stop
     resumes where it stopped and ends in the same state.  The trading days
-    (one per calendar day at most) and the watchlist are looked up once.
+    (one per calendar day at most) and the watchlist are looked up once, and the
+    list's bars of the whole span are copied once, laid out by date for the runs.
     """
     start = history.window_first_day(bars, first, LOOKBACK_BARS) or first
-    days = [
-        r["day"]
-        for r in history.trading_days(
-            bars.where(
-                (F.col("bar_ts") >= history.day_start(start))
-                & (F.col("bar_ts") < history.day_start(last + dt.timedelta(days=1)))
-            )
-        )
-        .orderBy("day")
-        .collect()
-    ]
-    tickers = history.listed_tickers(watchlists, list_name)
+    span = bars.where(
+        (F.col("bar_ts") >= history.day_start(start))
+        & (F.col("bar_ts") < history.day_start(last + dt.timedelta(days=1)))
+    )
+    days = [r["day"] for r in history.trading_days(span).orderBy("day").collect()]
+    tickers = cut_lineage(history.listed_tickers(watchlists, list_name), "tickers")
+    listed = history.keep_tickers(span, tickers).select(*bars.columns)
+    bars = cut_lineage(listed.repartitionByRange("bar_ts").sortWithinPartitions("bar_ts"), "listed-bars")
     done = completed_runs(spark, lake, list_name)
     for i, day in enumerate(days):
         if day < first or day in done:

@@ -31,6 +31,10 @@ class Lake:
     def rejects_path(self) -> str:
         return self._sub("rejects")
 
+    @property
+    def delivery_rejects_path(self) -> str:
+        return self._sub("delivery_rejects")
+
     @property
     def gold_path(self) -> str:
         return self._sub("gold")

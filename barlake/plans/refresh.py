@@ -20,10 +20,6 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_path: str) -> DataFr
     return read_current(spark, gold_path, schemas.GOLD)
 
 
-def read_gold(spark: SparkSession, gold_path: str) -> DataFrame | None:
-    return read_current(spark, gold_path, schemas.GOLD)
-
-
 def daily_refresh(
     spark: SparkSession,
     bars: DataFrame,

@@ -2,7 +2,7 @@
 
 Pending batches (not yet loaded and not recorded as failed) are loaded in one
 set-based pass that ends in the same state as applying them one by one in
-batch_id order: users are upserted first (a new dimension version), then one
+batch_id order: users are upserted first (only their changes are written), then one
 spending fact per event is appended with ids continuing in seq order, then the
 loaded and the failed batches are logged.
 
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from barlake.operators import spending
 from barlake.operators.keys import max_key
-from barlake.operators.merges import upsert_dimension
 from barlake.session import cut_lineage
 from barlake.sinks.star import UserStar
 
@@ -81,7 +80,7 @@ def load_user_spending(spark: SparkSession, events: DataFrame, star: UserStar) -
     failures = cut_lineage(spending.batch_failures(pending), "failed-batches")
     applied = spending.applied_events(pending, failures, one_per_seq=False)
     if not applied.isEmpty():
-        star.write_dim(upsert_dimension(star.dim(spark), applied))
+        star.upsert_users(applied)
         start = max_key(star.stored_facts(spark), "fact_id", mark)
         facts, n = spending.numbered_spending_facts(
             spending.applied_events(pending, failures), start

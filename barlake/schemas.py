@@ -156,6 +156,15 @@ USER_DIM = _schema(
     ("updated_at", TimestampNTZType()),
 )
 
+# What one load changes in the user dimension: a row per user, ranked by its last event.
+USER_CHANGES = _schema(
+    ("user_id", LongType()),
+    ("email", StringType()),
+    ("received_at", TimestampNTZType()),
+    ("batch_id", LongType()),
+    ("seq", LongType()),
+)
+
 FACT_SPENDING = _schema(
     ("fact_id", LongType()),
     ("user_id", LongType()),

@@ -1,8 +1,9 @@
 """The price star (stock_dim, price_facts) and the user star stored as Parquet.
 
 Loads only ever add rows to the price-star tables, so they append new files.  Price
-facts are restated and users are upserted now and then, so these two are versioned
-datasets (see ``sinks.versioned``).  Spending facts are appended with the batch and
+facts are restated now and then, so they are a versioned dataset (see
+``sinks.versioned``).  User loads append what they change, and reading merges it into the
+last whole version of the users.  Spending facts are appended with the batch and
 event they came from, which is also the record of which batches are loaded.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from barlake import schemas
 from barlake.operators.keys import max_key
+from barlake.operators.merges import upsert_dimension, user_changes
 from barlake.sinks.versioned import (
     is_complete,
     latest_version,
@@ -158,9 +160,29 @@ class UserStar:
         ):
             _seed(spark.createDataFrame([], schema), path)
 
+    def _changes_path(self, version: int) -> str:
+        return version_path(f"{self.root.rstrip('/')}/user_changes", version)
+
     def dim(self, spark: SparkSession) -> DataFrame:
-        current = read_current(spark, self.dim_path, schemas.USER_DIM)
-        return current if current is not None else spark.createDataFrame([], schemas.USER_DIM)
+        """The users: the last whole version with all changes since then."""
+        version = latest_version(spark, self.dim_path)
+        if version is None:
+            return spark.createDataFrame([], schemas.USER_DIM)
+        whole = spark.read.schema(schemas.USER_DIM).parquet(version_path(self.dim_path, version))
+        changes = read_if_present(spark, self._changes_path(version), schemas.USER_CHANGES)
+        return whole if changes is None else upsert_dimension(whole, changes)
+
+    def upsert_users(self, events: DataFrame) -> None:
+        """Apply spending events to the users; applying them again changes nothing.
+
+        Only the changed users are written, whatever the size of the dimension.
+        """
+        version = latest_version(events.sparkSession, self.dim_path)
+        user_changes(events).write.mode("append").parquet(self._changes_path(version))
+
+    def compact_users(self, spark: SparkSession) -> None:
+        """Write the users as a new whole version, so that reads have no changes to merge."""
+        self.write_dim(self.dim(spark))
 
     def write_dim(self, rows: DataFrame) -> int:
         return write_version(rows.select(*schemas.USER_DIM.fieldNames()), self.dim_path)

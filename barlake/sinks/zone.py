@@ -87,8 +87,3 @@ def export_typed_parquet(snapshot: DataFrame, path: str) -> DataFrame:
     )
     typed.write.mode("overwrite").option("compression", "snappy").parquet(path)
     return spark.read.schema(schemas.TYPED_EXPORT).parquet(path)
-
-
-def read_snapshot_zone(spark: SparkSession, root: str, zone: str = "silver") -> DataFrame:
-    """The zone under ``root`` with the silver schema."""
-    return read_zone(spark, zone_path(root, zone))

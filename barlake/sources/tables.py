@@ -17,11 +17,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def scan_price_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Raw daily bars, read with the bar schema so filters reach the Parquet scan."""
-    return spark.read.schema(schemas.PRICE_BARS).parquet(path)
-
-
 def scan_bar_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Bars from several delivery folders as one table, duplicates kept.
 
@@ -37,12 +32,3 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
-
-
-def scan_instruments(spark: SparkSession, path: str) -> DataFrame:
-    """Instrument metadata reduced to what enrichment uses."""
-    return (
-        spark.read.schema(schemas.INSTRUMENTS)
-        .parquet(path)
-        .select("ticker", "company_name", "sector")
-    )

@@ -5,8 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from barlake.sinks.versioned import read_if_present
+
+LAST_SEEN = StructType([StructField("last", LongType(), True)])
 
 
 def read_landing(
@@ -21,6 +26,23 @@ def read_landing(
     )
 
 
+def refuse_older_rows(batch: DataFrame, order: str, path: str, epoch: int) -> None:
+    """Fail when ``batch`` has a smaller ``order`` value than the micro-batches before it.
+
+    Files are read by their modification time, which does not always follow the order of
+    their rows.  Each micro-batch leaves the largest value so far under ``path``.
+    """
+    spark = batch.sparkSession
+    before = read_if_present(spark, f"{path}/epoch={epoch - 1}", LAST_SEEN)
+    seen = None if before is None else before.agg(F.max("last")).first()[0]
+    first, last = batch.agg(F.min(order), F.max(order)).first()
+    if seen is not None and first is not None and first < seen:
+        raise ValueError(f"micro-batch {epoch} starts at {order} {first}, but {seen} was already loaded")
+    largest = max((v for v in (seen, last) if v is not None), default=None)
+    marks = spark.createDataFrame([(largest,)], LAST_SEEN).coalesce(1)
+    marks.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

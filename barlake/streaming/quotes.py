@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake import schemas
-from barlake.operators import cleaning, enrich, merges
+from barlake.operators import cleaning
+from barlake.plans.ingest import merge_bars_into_star
 from barlake.plans.lake import Lake
 from barlake.session import cut_lineage
-from barlake.streaming.common import read_landing, run_batches
+from barlake.streaming.common import read_landing, refuse_older_rows, run_batches
 
 
 log = logging.getLogger(__name__)
@@ -74,27 +75,6 @@ def read_stream_rejects(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-def merge_bars_into_star(spark: SparkSession, lake: Lake, batch: DataFrame,
-                         instruments: DataFrame) -> None:
-    """Merge one batch of raw bars into the price star: tickers first, then facts."""
-    star = lake.star
-    clean = cut_lineage(
-        cleaning.clean_quotes_strict(batch).where(F.col("ticker").isNotNull())
-    )
-    if clean.isEmpty():
-        return
-    quotes = enrich.project_quotes(enrich.enriched_bars(clean, instruments))
-    new_dims = cut_lineage(merges.new_dimension_rows(quotes, star.dim(spark)))
-    star.append_dims(new_dims)
-    start = star.next_fact_id_base(spark)
-    new_facts, n_new = merges.numbered_new_facts(
-        merges.bars_as_fact_input(clean), star.facts(spark), start=start
-    )
-    if n_new:
-        star.append_facts(new_facts)
-        star.record_id_mark(spark, start + n_new)
-
-
 def start_insert_new_facts(
     spark: SparkSession,
     landing: str,
@@ -107,11 +87,12 @@ def start_insert_new_facts(
     """Merge arriving bars into the lake's price star, first delivery wins.
 
     Landing files must arrive in seq order, so that a later micro-batch holds
-    only later deliveries.  A replayed micro-batch finds its facts already
+    only later deliveries; one with older rows stops the stream.  A replayed micro-batch finds its facts already
     stored and adds nothing.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        refuse_older_rows(batch, "seq", f"{lake.root.rstrip('/')}/stream_order", epoch)
         merge_bars_into_star(spark, lake, batch, instruments)
 
     stream = read_landing(spark, landing, schemas.PRICE_BARS, max_files_per_trigger)

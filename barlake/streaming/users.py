@@ -13,6 +13,16 @@ from barlake.sinks.star import UserStar
 from barlake.streaming.common import read_landing, run_batches
 
 
+# Micro-batches between two whole versions of the user dimension.
+COMPACT_EVERY = 100
+
+
+def compact_now_and_then(spark: SparkSession, star: UserStar, epoch: int) -> None:
+    """Keep the changes that a read of the users has to merge few."""
+    if (epoch + 1) % COMPACT_EVERY == 0:
+        star.compact_users(spark)
+
+
 def start_user_upsert(
     spark: SparkSession,
     landing: str,
@@ -24,7 +34,7 @@ def start_user_upsert(
     """Apply arriving spending batches to the user dimension.
 
     Landing files hold whole delivery batches in batch_id order.  Each
-    micro-batch writes a new dimension version; re-applying a replayed
+    micro-batch appends the users it changes; re-applying a replayed
     micro-batch gives the same dimension.
     """
 
@@ -32,7 +42,8 @@ def start_user_upsert(
         batch = cut_lineage(batch)
         if batch.isEmpty():
             return
-        star.write_dim(spending.upsert_user_dim(star.dim(spark), batch))
+        star.upsert_users(spending.applied_events(batch, one_per_seq=False))
+        compact_now_and_then(spark, star, epoch)
 
     stream = read_landing(spark, landing, schemas.USER_EVENTS, max_files_per_trigger)
     return run_batches(stream, handle, checkpoint, available_now)
@@ -54,6 +65,7 @@ def start_load_user_spending(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         load_user_spending(spark, batch, star)
+        compact_now_and_then(spark, star, epoch)
 
     stream = read_landing(spark, landing, schemas.USER_EVENTS, max_files_per_trigger)
     return run_batches(stream, handle, checkpoint, available_now)

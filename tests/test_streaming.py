@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from barlake.operators import cleaning, merges
 from barlake.plans.lake import Lake
 from barlake.session import scratch_path
@@ -69,6 +72,18 @@ def test_fact_stream_matches_batch_merge_and_replay_is_idempotent(spark):
     assert dims == {"AAA": "Tech", "BBB": "Unknown"}
 
 
+def test_fact_stream_refuses_older_deliveries(spark):
+    rows = _bars(spark)
+    lake = Lake(scratch_path(spark, "lake"))
+    lake.star.ensure(spark)
+    landing, ckpt = scratch_path(spark, "landing"), scratch_path(spark, "ckpt")
+    for chunk in (rows[3:], rows[:2]):
+        _land(spark, chunk, landing)
+    with pytest.raises(StreamingQueryException, match="starts at seq 1, but 6 was already loaded"):
+        run_to_end(quotes.start_insert_new_facts(spark, landing, instruments_df(spark, []), lake, ckpt))
+    assert {r["close_price"] for r in lake.star.facts(spark).collect()} == {5.0, 12.0}
+
+
 def test_gold_stream_equals_batch_gold(spark):
     rows = [(dt.date(2024, 1, d), t, None, None, f"2024-01-0{d}", c, v)
             for d in (2, 3, 4) for t, c, v in (("X", 1.0 + d / 4, d), ("Y", 2.5, -d))]
