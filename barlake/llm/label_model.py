@@ -20,7 +20,8 @@ class LabelModel:
     """Fitted by expectation maximisation to 0/1 ``votes`` (texts by voters).
 
     ``known`` holds 0 or 1 for texts whose class is known and -1 for the rest.  ``labels``
-    are the posterior labels of all texts, which for known ones is what is known.
+    are the posterior labels of all texts, which for known ones is what is known.  The
+    others are calibrated: among known texts with equal evidence, that share is of class 1.
     """
 
     def __init__(self, votes: np.ndarray, known: np.ndarray):
@@ -35,6 +36,10 @@ class LabelModel:
         for _ in range(ROUNDS):
             self.labels = np.where(labelled, known, self.posterior(votes))
             self._estimate(votes, self.labels)
+        if len(np.unique(known[labelled])) == 2:
+            evidence = self.evidence(votes)[:, None]
+            calibration = LinearClassifier(evidence[labelled], known[labelled])
+            self.labels = np.where(labelled, known, calibration.score(evidence))
 
     def _estimate(self, votes: np.ndarray, posterior: np.ndarray) -> None:
         sides = np.stack([1 - posterior, posterior])
@@ -50,25 +55,34 @@ class LabelModel:
         together = np.abs(self.correlations) >= MIN_CORRELATION
         self.weights = 1 / np.where(together, np.square(self.correlations), 0).sum(axis=1)
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Probability of class 1 for each row of votes."""
+    def evidence(self, votes: np.ndarray) -> np.ndarray:
+        """Log odds of class 1 for each row of votes."""
         # A voter that marks nothing abstains: most insults are missing from most toxic texts.
-        evidence = votes @ (self.weights * np.log(self.rates[1] / self.rates[0]))
-        return sigmoid(np.log(self.prior / (1 - self.prior)) + evidence)
+        weighed = votes @ (self.weights * np.log(self.rates[1] / self.rates[0]))
+        return np.log(self.prior / (1 - self.prior)) + weighed
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """Probability of class 1 for each row of votes, if the voters are as the model has them."""
+        return sigmoid(self.evidence(votes))
 
 
 class LinearClassifier:
-    """Logistic regression on soft labels, fitted by Newton's method."""
+    """Logistic regression on soft labels, fitted by Newton's method.
+
+    ``trust`` is how much each row counts; by default all count fully.
+    """
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, penalty: float = 0.1):
+    def __init__(
+        self, features: np.ndarray, labels: np.ndarray, trust: np.ndarray | float = 1.0, penalty: float = 0.1
+    ):
         rows = np.column_stack([features, np.ones(len(features))])
         self.weights = np.zeros(rows.shape[1])
         ridge = np.full(rows.shape[1], penalty)
         ridge[-1] = 1e-3
         for _ in range(30):
             p = sigmoid(rows @ self.weights)
-            slope = rows.T @ (p - labels) + ridge * self.weights
-            curve = (rows * (p * (1 - p))[:, None]).T @ rows + np.diag(ridge)
+            slope = rows.T @ (trust * (p - labels)) + ridge * self.weights
+            curve = (rows * (trust * p * (1 - p))[:, None]).T @ rows + np.diag(ridge)
             step = np.linalg.solve(curve, slope)
             self.weights -= step
             if np.abs(step).max() < 1e-6:

@@ -23,6 +23,8 @@ from barlake.session import cut_lineage
 
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
+# How much a posterior label counts in the classifier, next to a known one.
+POSTERIOR_TRUST = 0.3
 MAX_STEMS = 300
 STEM_LETTERS = range(3, 8)
 # Least number of toxic texts with a stem, and their least share of all toxic texts.
@@ -120,7 +122,8 @@ class ToxicityModel:
     def __init__(self, voters: dict[str, int], votes: np.ndarray, known: np.ndarray):
         self.voters = voters
         self.label_model = LabelModel((votes > 0).astype(float), known)
-        self.classifier = LinearClassifier(self._features(votes), self.label_model.labels)
+        trust = np.where(known >= 0, 1.0, POSTERIOR_TRUST)
+        self.classifier = LinearClassifier(self._features(votes), self.label_model.labels, trust)
 
     @staticmethod
     def _features(votes: np.ndarray) -> np.ndarray:

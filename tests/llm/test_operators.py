@@ -22,6 +22,7 @@ from barlake.llm import (
     toxicity,
     warc,
 )
+from barlake.llm.label_model import LabelModel
 from barlake.llm.tokens import read_definition, text_encoder
 
 # ``score`` and ``size`` clash with columns that operators add.
@@ -141,6 +142,17 @@ def test_toxicity_finds_unseen_insulting_texts(spark):
     assert scored[120].score == scored[121].score
 
 
+def test_posterior_labels_are_calibrated_on_known_texts():
+    # Half of the known texts with only the first vote are of class 1; all with both votes are.
+    votes = np.array([[1, 0], [1, 0], [1, 1], [0, 0]] * 50, float)
+    known = np.array([1, 0, 1, 0] * 50)
+    known[100:] = -1
+    labels = LabelModel(votes, known).labels
+    assert (labels[:100] == known[:100]).all()
+    assert np.abs(labels[100::4] - 0.5).max() < 0.1
+    assert labels[102::4].min() > 0.9 and labels[103::4].max() < 0.1
+
+
 def test_neighbours_with_ties_copies_and_unusable_vectors(spark):
     rows = [[1.0, 0.0], [1.0, 0.0], [2.0, 0.0], [0.0, 1.0], [0.0, 0.0], None, [float("nan"), 1.0], [1.0, None], [1.0, 0.0]]
     table = spark.createDataFrame([(i, v) for i, v in enumerate(rows)], "vec_id bigint, embedding array<float>")
