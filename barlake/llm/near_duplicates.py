@@ -10,6 +10,7 @@ blocks, so that no link inside a group depends on which member was the centre.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -26,9 +27,10 @@ from barlake.session import cut_lineage
 SHINGLE_WORDS = 5
 # Share of the union, in percent, from which two documents are linked.
 MIN_PERCENT = 85
-# Bands of rows: two documents at 85 % similarity share no band in 3 of a million cases.
-BANDS, ROWS = 40, 8
-BINS = BANDS * ROWS
+# Chance that two documents just similar enough share no band, and so are never compared.
+MISSED = 3e-6
+# Longer bands let fewer unlike documents meet, but more bands are needed to miss no link.
+MOST_ROWS, MOST_BANDS = 8, 80
 # Documents of one candidate group that are compared in one task.
 BLOCK_DOCUMENTS = 1000
 # Random odd multipliers, one per shingle position and one for the number of words.
@@ -59,29 +61,42 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(combined[a : a + k]) for a, k in zip(words.bounds[:-1], windows, strict=True)]
 
 
+def band_shape(min_percent: int) -> tuple[int, int]:
+    """Number of bands and rows in each that miss a link at ``min_percent`` in ``MISSED`` of all cases."""
+    # Equal sets share every band, so any shape finds them.
+    similarity = min(max(min_percent, 1), 99) / 100
+    for rows in range(MOST_ROWS, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-(similarity**rows)))
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
 @lru_cache(maxsize=1)
-def _borrowing_order() -> np.ndarray:
+def _borrowing_order(n_bins: int) -> np.ndarray:
     """For each bin, a random order of all bins in which an empty one looks for a value."""
-    return np.random.default_rng(7).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
+    return np.random.default_rng(7).permuted(np.tile(np.arange(n_bins), (n_bins, 1)), axis=1)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, n_bands: int, n_rows: int) -> np.ndarray:
     """Bucket keys of a non-empty sorted shingle set, one per band."""
-    bins = ((shingles >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
+    n_bins = n_bands * n_rows
+    bins = ((shingles >> np.uint64(32)) * np.uint64(n_bins) >> np.uint64(32)).astype(np.int64)
     # Sorted hashes fill the bins in order, so each bin's first hash is its smallest.
     first = np.flatnonzero(np.diff(bins, prepend=-1))
-    signature, full = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
+    signature, full = np.zeros(n_bins, np.uint64), np.zeros(n_bins, bool)
     signature[bins[first]], full[bins[first]] = shingles[first], True
     empty = np.flatnonzero(~full)
-    order = _borrowing_order()[empty]
+    order = _borrowing_order(n_bins)[empty]
     signature[empty] = signature[order[np.arange(len(empty)), full[order].argmax(axis=1)]]
-    table = mix64(signature + np.arange(BINS, dtype=np.uint64)).reshape(BANDS, ROWS)
-    weights = mix64(np.arange(1, ROWS + 1)) | np.uint64(1)
-    return mix64((table * weights).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+    table = mix64(signature + np.arange(n_bins, dtype=np.uint64)).reshape(n_bands, n_rows)
+    weights = mix64(np.arange(1, n_rows + 1)) | np.uint64(1)
+    return mix64((table * weights).sum(axis=1, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64))
 
 
-def sign_documents(docs: DataFrame) -> DataFrame:
+def sign_documents(docs: DataFrame, min_percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``digest`` of the shingle set and ``bands`` (null without shingles)."""
+    n_bands, n_rows = band_shape(min_percent)
 
     def sign(batches):
         for batch, texts in text_slices(batches):
@@ -92,7 +107,8 @@ def sign_documents(docs: DataFrame) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
                     pa.array(
-                        [band_keys(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())
+                        [band_keys(s, n_bands, n_rows).view(np.int64) if len(s) else None for s in sets],
+                        pa.list_(pa.int64()),
                     ),
                 ],
                 ["doc_id", "n_shingles", "digest", "bands"],
@@ -195,7 +211,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     (null and empty too) are linked with nothing.  Rows without ``doc_id`` are kept and
     have no component; rows that repeat a ``doc_id`` share its component.
     """
-    signed = cut_lineage(sign_documents(docs), "signatures")
+    signed = cut_lineage(sign_documents(docs, min_percent), "signatures")
     classes = signed.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")
     )

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from barlake.llm import mixing, near_duplicates, packing, quality, queries, secrets
 from barlake.session import cut_lineage
 
+# Share of common shingles, in percent, from which one of two documents adds too little to train on.
+NEAR_COPY_PERCENT = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality model, learned from all labels, rejects."""
@@ -25,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies, and each row once."""
-    dropped = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
+    dropped = near_duplicates.near_duplicates(docs, NEAR_COPY_PERCENT).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barlake.llm import (
     mixing,
     near_duplicates,
@@ -132,6 +133,21 @@ def test_near_duplicates_link_chains_and_copies(spark):
     assert near_duplicates.near_duplicates(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_corpus_drops_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(54)]
+    # One changed word leaves 45 of 55 shingles common, in a text of 44 words 35 of 45.
+    texts = [" ".join(words), " ".join([*words[:25], "x", *words[26:]])]
+    texts += [" ".join(words[::-1][:44]), " ".join([*words[::-1][:20], "x", *words[::-1][21:44]])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs_of(spark, texts), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2, 3]
+
+
+@pytest.mark.parametrize("percent", [30, 50, 80, 85, 95])
+def test_bands_miss_few_links_at_any_similarity(percent):
+    bands, rows = near_duplicates.band_shape(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 3e-6
+
+
 def test_toxicity_finds_unseen_insulting_texts(spark):
     # The insult is made up for the test.
     texts = [f"{PROSE} {'blorgface' if i % 3 == 0 else 'fine'} end{i}" for i in range(120)] + [None, ""]
