@@ -30,19 +30,30 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
-PEM_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*-----")
-ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+# A framed block, or how base64 starts a private key: a DER sequence of up to 64 KB whose first
+# field is a version of one byte, or the name of the OpenSSH format.  Quoted texts may write line
+# breaks and slashes with backslashes.
+KEY_START = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z0-9 ]*-----"
+    r"|M(?:[A-H][A-Za-z0-9+/_-]CAQ|I[GH][A-Za-z0-9+/_-]AgE|I[I-L][A-Za-z0-9+/_-]{2}[AQgw]IB)"
+    r"|b3BlbnNzaC1rZXktdjEA"
+)
+# The next line of a wrapped key, after a break that may be escaped or split a quoted string.
+KEY_LINE = re.compile(r"""(?:\s|\\[nrt]?|["']\s*(?:\+\s*)?["'])*([A-Za-z0-9+/_-]+)={0,2}""")
+ESCAPED_BREAK = re.compile(r"\\[nrt]?|\s+")
+HEX_KEY = re.compile(r"30(?:[0-7][0-9A-Fa-f]|81[0-9A-Fa-f]{2}|82[0-9A-Fa-f]{4})0201(?:[0-9A-Fa-f]{2}){14,}")
 SIGNED_TOKEN = re.compile(r"ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 REDACTED = "[secret]"
 
 INTEGER, BITS, OCTETS, SEQUENCE = 0x02, 0x03, 0x04, 0x30
+OPENSSH = b"openssh-key-v1\0"
 
 
 def decoded(run: str) -> bytes:
-    """Bytes of a base64 string in either alphabet, white space ignored; empty if it is none."""
-    plain = re.sub(r"\s+", "", run).rstrip("=").replace("-", "+").replace("_", "/")
+    """Bytes of a base64 string in either alphabet, line breaks ignored; empty if it is none."""
+    plain = ESCAPED_BREAK.sub("", run).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except binascii.Error:
@@ -76,7 +87,7 @@ def is_private_key(data: bytes) -> bool:
     A DER key is one sequence: a version, then the numbers of the key, an algorithm with
     an octet string, or the octets of a curve key.
     """
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(OPENSSH):
         size = int.from_bytes(data[15:19], "big")
         return 0 < size <= len(data) - 19
     if not data or data[0] != SEQUENCE:
@@ -91,6 +102,45 @@ def is_private_key(data: bytes) -> bool:
     return tags[1] == OCTETS or (len(tags) >= 6 and set(tags) == {INTEGER})
 
 
+def key_size(data: bytes) -> int:
+    """Bytes of the whole key that ``data`` begins; more than ``data`` has while lengths are missing."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        # Cipher, key derivation and its options; the number of keys; the public and the private part.
+        for gap in (0, 0, 0, 4, 0):
+            at += gap
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+        # These ciphers put a tag after the private part.
+        return at + 16 * any(cipher in data[19:48] for cipher in (b"-gcm@", b"-poly1305@"))
+    width = data[1] & 0x7F if data[1] >= 0x80 else 0
+    return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1])
+
+
+def key_end(text: str, start: int) -> int | None:
+    """End of the base64 private key at ``start``, over as many lines as it fills; None if it is none."""
+    joined, at = "", start
+    while line := KEY_LINE.match(text, at):
+        joined, at = joined + line[1], line.end()
+        # One character left over holds no whole byte.
+        data = decoded(joined[: len(joined) - (len(joined) % 4 == 1)])
+        wanted = -(-4 * key_size(data) // 3)
+        if len(joined) >= wanted:
+            return at if len(joined) == wanted and is_private_key(data) else None
+    return None
+
+
+def key_spans(text: str) -> list[tuple[str, int, int]]:
+    """Private keys in base64, with their frame if they have one, and in hex."""
+    spans, at = [], 0
+    while m := KEY_START.search(text, at):
+        end = (m.end() if is_private_key(decoded(m[1])) else None) if m[1] else key_end(text, m.start())
+        if end:
+            spans.append(("key", m.start(), end))
+        at = end or m.start() + 1
+    spans += [("key", *m.span()) for m in HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
+    return spans
+
+
 def is_signed_token(token: str) -> bool:
     """Whether the first part of a dotted token decodes to a JSON header with an algorithm."""
     try:
@@ -100,21 +150,23 @@ def is_signed_token(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def signed_spans(text: str) -> list[tuple[str, int, int]]:
+    """Signed tokens, also where the word before them looks like the start of one."""
+    spans, at = [], 0
+    while m := SIGNED_TOKEN.search(text, at):
+        found = is_signed_token(m[0])
+        if found:
+            spans.append(("signed", *m.span()))
+        at = m.end() if found else m.start() + 1
+    return spans
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points, end exclusive) of every secret, by start, then kind."""
     spans = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
-    if "-----BEGIN " in text:
-        spans += [("key", *m.span()) for m in PEM_BLOCK.finditer(text) if is_private_key(decoded(m[1]))]
-    for m in ENCODED_RUN.finditer(text):
-        run = m[0]
-        if is_private_key(decoded(run)) or (
-            len(run) % 2 == 0 and re.fullmatch(r"[0-9A-Fa-f]+", run) and is_private_key(bytes.fromhex(run))
-        ):
-            spans.append(("key", *m.span()))
-    if "ey" in text:
-        spans += [("signed", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
+    spans += key_spans(text) + signed_spans(text)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

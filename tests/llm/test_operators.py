@@ -213,6 +213,38 @@ def test_secrets_by_pattern_and_structure():
     assert secrets.redacted(f"x password={'ab' * 12} y") == "x [secret] y"
 
 
+def test_wrapped_and_escaped_private_keys():
+    import base64
+    import json
+
+    octets = bytes(range(256)) * 2
+    inner = bytes([2, 1, 0, 0x30, 2, 5, 0, 4, 0x82, 2, 0]) + octets
+    der = b"\x30\x82" + len(inner).to_bytes(2, "big") + inner
+    fields = [b"none", b"none", b""], [octets[:51], octets[:139]]
+    packed = [b"".join(len(f).to_bytes(4, "big") + f for f in part) for part in fields]
+    for data in (der, b"openssh-key-v1\0" + packed[0] + bytes([0, 0, 0, 1]) + packed[1]):
+        plain = base64.b64encode(data).decode()
+        lines = [plain[i : i + 64] for i in range(0, len(plain), 64)]
+        wrapped = "\n".join(lines)
+        framed = f"-----BEGIN PRIVATE KEY-----\n{wrapped}\n-----END PRIVATE KEY-----"
+        for key in (wrapped, wrapped.replace("\n", "\r\n  "), framed):
+            assert secrets.redacted(f"a key\n{key}\nthen words") == "a key\n[secret]\nthen words"
+            quoted = json.dumps({"k": f"\n{key}\n", "n": 1})
+            for text in (quoted, quoted.replace("/", "\\/"), json.dumps(quoted)):
+                assert not any(line.rstrip("=") in secrets.redacted(text) for line in lines)
+                assert [k for k, _, _ in secrets.secret_spans(text)] == ["key"]
+        source = "x = (" + "\n  ".join(f'"{line}\\n"' for line in lines) + ")"
+        assert secrets.redacted(source) == 'x = ("[secret]\\n")'
+        assert secrets.secret_spans("\n".join(lines[:-1])) == []
+
+
+def test_signed_token_after_a_word_like_its_start():
+    import base64
+
+    header = base64.urlsafe_b64encode(b'{"alg":"none"}').decode().rstrip("=")
+    assert secrets.redacted(f"key-{header}.e30.x they") == "key-[secret] they"
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = docs_of(spark, ["token=abcdefgh", None, "plain"])
     clean = secrets.redact_secrets(docs)
