@@ -80,14 +80,20 @@ class VectorTree:
             waiting += [(child, at[nearest == i]) for i, child in enumerate(below) if (nearest == i).any()]
         return found
 
-    def visiting_order(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves in the order in which the search opens them."""
+    def visiting_order(
+        self, query: np.ndarray, visits: int, sizes: dict[int, int] | None = None, least: int = 0
+    ) -> list[int]:
+        """The first ``visits`` leaves in the order in which the search opens them.
+
+        More follow until those opened hold ``least`` vectors, by the ``sizes`` of the leaves.
+        """
         size = float(np.linalg.norm(query))
-        queue, order = [(0.0, 0)], []
-        while queue and len(order) < most:
+        queue, order, held = [(0.0, 0)], [], 0
+        while queue and (len(order) < visits or held < least):
             _, node = heapq.heappop(queue)
             if node in self.leaves:
                 order.append(self.leaves[node])
+                held += sizes.get(order[-1], 0) if sizes else 0
             for child in self.children[node]:
                 promise = float(self.centres[child] @ query) + 3 * size * self.spreads[child]
                 heapq.heappush(queue, (-promise, child))
@@ -206,7 +212,7 @@ def nearest_neighbours(
             found = []
             for class_id, vector in zip(rows.class_id, rows.embedding, strict=True):
                 leaves: dict[int, list[int]] = {}
-                for leaf in tree.visiting_order(vector, tree.visits):
+                for leaf in tree.visiting_order(vector, tree.visits, sizes, k + 1):
                     for shard in shards[leaf]:
                         leaves.setdefault(shard, []).append(leaf)
                 found += [(shard, class_id, vector, wanted) for shard, wanted in leaves.items()]

@@ -189,6 +189,16 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert hits >= 0.9 * 750
 
 
+def test_outliers_in_small_leaves_get_all_their_neighbours():
+    random = np.random.default_rng(8)
+    centres = np.eye(8) * 10
+    vectors = np.concatenate([centres[i] + random.normal(size=(n, 8)) * 0.01 for i, n in enumerate([200, 200, 200, 3])])
+    tree = neighbours.VectorTree(vectors, 10)
+    sizes = dict(enumerate(np.bincount(tree.leaf_of(vectors), minlength=len(tree.leaves)).tolist()))
+    assert sum(sizes[leaf] for leaf in tree.visiting_order(vectors[-1], tree.visits)) == 3
+    assert sum(sizes[leaf] for leaf in tree.visiting_order(vectors[-1], tree.visits, sizes, 11)) >= 11
+
+
 def test_mix_meets_targets_and_caps(spark):
     texts = ["a " * 10] * 10 + ["b " * 10] * 40 + ["c"] * 5 + [None, ""]
     sources = ["s1"] * 10 + ["s2"] * 40 + ["s3"] * 5 + [None, "s3"]
