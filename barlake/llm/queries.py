@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm import (
+    merkle,
     mixing,
     near_duplicates,
     neighbours,
     packing,
+    phrases,
     quality,
     repetition,
     secrets,
@@ -110,3 +112,23 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans")
     )
+
+
+def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, checked where every fifth one had its text put in lower case."""
+    docs = read(spark, folder, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    now = merkle.leaf_digest(*row, F.translate("text", upper, upper.lower()))
+    leaves = docs.select(
+        "source",
+        "doc_id",
+        merkle.leaf_digest(*row, F.col("text")).alias("digest"),
+        F.when(fold(F.col("doc_id"), 5) == 0, now).alias("changed"),
+    )
+    return merkle.build_manifest(leaves).drop("copied")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language in all documents."""
+    return phrases.mine_phrases(read(spark, folder, "documents"))
