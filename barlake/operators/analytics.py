@@ -37,14 +37,25 @@ def _finish_means(agg: DataFrame) -> DataFrame:
     )
 
 
+def ticker_sums(silver: DataFrame, *more: str) -> DataFrame:
+    """Exact sums behind gold per ticker (and ``more`` columns): ``cents``, ``shares`` and rows ``n``."""
+    sums = silver.groupBy(*more, "ticker").agg(*_rounded_means("close", "volume"))
+    return sums.select(*more, "ticker", F.col("_cents").alias("cents"), F.col("_shares").alias("shares"), F.col("_n").alias("n"))
+
+
+def averages_of_sums(sums: DataFrame) -> DataFrame:
+    """``sums`` (one row per ticker) with the means that gold shows."""
+    named = sums.withColumns({"_cents": F.col("cents"), "_shares": F.col("shares"), "_n": F.col("n")})
+    return _finish_means(named).drop("_cents", "_shares", "_n")
+
+
 def ticker_averages(silver: DataFrame) -> DataFrame:
     """Gold: ticker, avg_close, avg_volume over every row, duplicates included.
 
     A NULL ticker forms its own group.  One partial aggregate before the shuffle
     and one final aggregate after it.
     """
-    agg = silver.groupBy("ticker").agg(*_rounded_means("close", "volume"))
-    return _finish_means(agg).select("ticker", "avg_close", "avg_volume")
+    return averages_of_sums(ticker_sums(silver)).select("ticker", "avg_close", "avg_volume")
 
 
 def gold_as_of(silver: DataFrame, run_date: dt.date) -> DataFrame:

@@ -1,82 +1,60 @@
 """Dense surrogate keys that rise with an order column, without a global sort.
 
-A ``row_number`` over the whole table would pull every row into one task.
-Instead the rows are range-partitioned on the order column (Spark samples the
-column, so ranges hold similar numbers of rows however the values cluster),
-the small table of per-range counts is prefix-summed and broadcast, and rows
-are numbered inside their own range only.  The ranged rows are checkpointed
-with their range number first, so counting and numbering see the same ranges
-and a retried task recomputes exactly the same ids.
+A ``row_number`` over the whole table would pull every row into one task.  Instead the
+rows are dealt into sorted ranges (Spark samples the column, so ranges hold similar
+numbers of rows however the values cluster) and written once, each with its place in its
+range.  An id is that place plus the rows of all ranges before, so reading the written
+rows again always gives the same ids.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.session import cut_lineage
 
-# Target rows per numbering range; each range is numbered by one task.
-ROWS_PER_RANGE = 2_000_000
+# monotonically_increasing_id holds the partition above these bits and the row's place below.
+PLACE_BITS = 33
 
 
 def number_in_order(
-    rows: DataFrame,
-    order: str,
-    start: int,
-    id_col: str = "fact_id",
-    rows_per_range: int = ROWS_PER_RANGE,
-    n: int | None = None,
+    rows: DataFrame, order: str, start: int, id_col: str = "fact_id", rows_per_range: int | None = None
 ) -> tuple[DataFrame, int]:
     """``rows`` with ``id_col`` = start + 1, start + 2, ... in ascending ``order``, and the row count.
 
-    ``order`` must be non-null and unique.  ``rows`` is read twice (the count,
-    then the ranging); pass a materialised frame when it is expensive to
-    recompute, and its row count ``n`` when already known.
+    ``order`` must be unique.  Spark chooses the number of ranges, unless ``rows_per_range``
+    asks for a size.
     """
-    if n is None:
-        n = int(rows.agg(F.count(F.lit(1)).alias("n")).first()["n"])
-    if not n:
-        return rows.withColumn(id_col, F.lit(None).cast("bigint")).where(F.lit(False)), 0
-    n_ranges = max(1, math.ceil(n / rows_per_range))
-    ranged = cut_lineage(
-        rows.repartitionByRange(n_ranges, F.col(order)).withColumn("_range", F.spark_partition_id())
-    )
-    # One row per range: bounded by n / rows_per_range, so broadcasting it is safe.
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_range",
-        (F.sum("_cnt").over(Window.orderBy("_range")) - F.col("_cnt")).alias("_before"),
-    )
-    numbered = ranged.join(F.broadcast(offsets), on="_range", how="inner")
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    numbered = numbered.withColumn(
-        id_col, (F.lit(start) + F.col("_before") + within).cast("bigint")
-    ).drop("_range", "_before")
-    return numbered, n
+    ranges = [] if rows_per_range is None else [max(1, math.ceil(rows.count() / rows_per_range))]
+    ranged = rows.repartitionByRange(*ranges, F.col(order)).sortWithinPartitions(order)
+    ranged = cut_lineage(ranged.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    in_range = F.shiftright("_at", PLACE_BITS)
+    # One row per range, so at most as many as Spark has shuffle partitions.
+    counts = sorted(ranged.groupBy(in_range.alias("r")).agg(F.count(F.lit(1))).collect())
+    place = F.col("_at").bitwiseAND((1 << PLACE_BITS) - 1)
+    if len(counts) < 2:
+        numbered = ranged.withColumn(id_col, F.lit(start + 1) + place)
+    else:
+        before, offsets = start + 1, []
+        for number, count in counts:
+            offsets.append((number, before))
+            before += count
+        first = ranged.sparkSession.createDataFrame(offsets, "_range bigint, _first bigint")
+        numbered = ranged.join(F.broadcast(first), in_range == F.col("_range"))
+        numbered = numbered.withColumn(id_col, F.col("_first") + place).drop("_range", "_first")
+    return numbered.withColumn(id_col, F.col(id_col).cast("bigint")).drop("_at"), sum(count for _, count in counts)
 
 
 def assign_surrogate_keys(
-    rows: DataFrame,
-    order: str,
-    start: int,
-    id_col: str = "fact_id",
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows: DataFrame, order: str, start: int, id_col: str = "fact_id", rows_per_range: int | None = None
 ) -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... in ascending ``order``."""
     return number_in_order(rows, order, start, id_col, rows_per_range)[0]
 
 
-def max_key(table: DataFrame, id_col: str, at_least: int = 0) -> int:
-    """Largest stored id (0 for an empty table), given that it is at least ``at_least``.
-
-    Ids rise with load order, so with a recorded high-water mark as
-    ``at_least`` the filter lets the Parquet reader skip every older row group
-    by its statistics; a stale mark only costs reading more, never a wrong id.
-    """
-    value = (
-        table.where(F.col(id_col) >= F.lit(at_least)).agg(F.max(id_col).alias("m")).first()["m"]
-    )
-    return max(int(value), at_least) if value is not None else at_least
+def max_key(table: DataFrame, id_col: str) -> int:
+    """Largest stored id, 0 for an empty table."""
+    return table.agg(F.max(id_col).alias("m")).first()["m"] or 0

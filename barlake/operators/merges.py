@@ -13,11 +13,10 @@ before the shuffle instead of being sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.keys import max_key, number_in_order
-from barlake.session import cut_lineage
 
 
 def first_rows(rows: DataFrame, keys: list[str], values: list[str], order: str = "seq") -> DataFrame:
@@ -41,31 +40,20 @@ def insert_new_dimensions(incoming: DataFrame, dim: DataFrame) -> DataFrame:
     return base.unionByName(new_dimension_rows(incoming, dim))
 
 
-def incoming_dates(rows: DataFrame) -> list:
-    """Distinct price dates of ``rows``: at most one per calendar day, so safe to collect."""
-    return sorted(
-        r["price_date"]
-        for r in rows.select("price_date").where(F.col("price_date").isNotNull()).distinct().collect()
-    )
-
-
 def new_fact_candidates(
     incoming: DataFrame, facts: DataFrame, dates: list | None = None, carried: tuple[str, ...] = ()
 ) -> DataFrame:
     """(ticker, price_date) pairs absent from ``facts``, from their smallest-seq row.
 
     ``incoming`` holds cleaned bars or quotes with ticker, price_date, close,
-    volume and seq.  The stored facts are restricted to the incoming dates with
-    an IN filter that reaches the Parquet scan, so only row groups holding
-    those dates are read even when the dates are far apart; ``dates`` saves
-    computing them when the caller knows them.  The columns ``carried`` come along
-    from the same row.
+    volume and seq.  Where the caller knows its ``dates``, only stored facts of these
+    dates are compared.  The columns ``carried`` come along from the same row.
     """
     rows = incoming.where(F.col("ticker").isNotNull() & F.col("price_date").isNotNull())
     firsts = first_rows(rows, ["ticker", "price_date"], ["close", "volume", *carried])
-    if dates is None:
-        dates = incoming_dates(rows)
-    stored = facts.select("ticker", "price_date").where(F.col("price_date").isin(list(dates)))
+    stored = facts.select("ticker", "price_date")
+    if dates is not None:
+        stored = stored.where(F.col("price_date").isin(list(dates)))
     return firsts.join(stored, on=["ticker", "price_date"], how="left_anti")
 
 
@@ -74,26 +62,12 @@ def numbered_new_facts(
     facts: DataFrame,
     start: int | None = None,
     dates: list | None = None,
-    id_hint: int = 0,
     carried: tuple[str, ...] = (),
 ) -> tuple[DataFrame, int]:
-    """New facts with ids continuing after the largest stored id, in order of seq, and their count.
-
-    ``id_hint`` is a known lower bound of the largest stored id (see ``max_key``).
-    """
+    """New facts with ids continuing after the largest stored id, in order of seq, and their count."""
     if start is None:
-        start = max_key(facts, "fact_id", id_hint)
-    # Numbering reads the candidates more than once; stage them so the bars are
-    # scanned once and every pass sees the same rows.  Their count is observed
-    # while they are written.
-    observation = Observation("new-facts")
-    candidates = cut_lineage(
-        new_fact_candidates(incoming, facts, dates, carried).observe(
-            observation, F.count(F.lit(1)).alias("n")
-        ),
-        "fact-candidates",
-    )
-    numbered, n = number_in_order(candidates, "seq", start, n=int(observation.get["n"]))
+        start = max_key(facts, "fact_id")
+    numbered, n = number_in_order(new_fact_candidates(incoming, facts, dates, carried), "seq", start)
     return numbered.select(
         "fact_id",
         "ticker",

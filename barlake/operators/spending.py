@@ -7,13 +7,12 @@ are one event.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import amount_is_valid, parse_amount
 from barlake.operators.keys import number_in_order
 from barlake.operators.merges import upsert_dimension
-from barlake.session import cut_lineage
 
 
 def cast_load_types(events: DataFrame) -> DataFrame:
@@ -72,11 +71,7 @@ def spending_fact_rows(applied: DataFrame, start: int = 0) -> DataFrame:
 
 
 def numbered_spending_facts(applied: DataFrame, start: int = 0) -> tuple[DataFrame, int]:
-    """``spending_fact_rows`` and the number of facts.
-
-    The rows are staged once (their count observed during the write), so the
-    ids are fixed even if a task is retried.
-    """
+    """``spending_fact_rows`` and the number of facts."""
     rows = applied.select(
         "seq",
         "batch_id",
@@ -84,9 +79,7 @@ def numbered_spending_facts(applied: DataFrame, start: int = 0) -> tuple[DataFra
         parse_amount(F.col("spent")).alias("amount_spent"),
         F.to_date("received_at").alias("transaction_date"),
     )
-    observation = Observation("spending-facts")
-    staged = cut_lineage(rows.observe(observation, F.count(F.lit(1)).alias("n")), "spending-facts")
-    numbered, n = number_in_order(staged, "seq", start, n=int(observation.get["n"]))
+    numbered, n = number_in_order(rows, "seq", start)
     return numbered.select(
         "fact_id", "user_id", "amount_spent", "transaction_date", "batch_id", "seq"
     ), n

@@ -117,17 +117,13 @@ def merge_price_star(spark: SparkSession, lake: Lake, batch: DataFrame, stats=No
         )
     # A run's batch spans a few trading days, so its date set is tiny.
     dates = sorted(dt.date.fromisoformat(d) for d in stats["dates"] if d is not None)
-    start = star.next_fact_id_base(spark)
-    # Appending to the dimension while its plan reads it is safe: the files to
-    # read are fixed when the write is planned.
+    change = star.tables.change(spark)
+    start = star.id_mark(spark)
     new_dims = merges.new_dimension_rows(batch, star.dim(spark))
     new_facts, n_new = merges.numbered_new_facts(
-        merges.quotes_as_fact_input(batch), star.facts(spark), start=start, dates=dates
+        merges.quotes_as_fact_input(batch), star.facts(spark, dates), start=start, dates=dates
     )
-    star.append_dims(new_dims)
-    if n_new:
-        star.append_facts(new_facts)
-        star.record_id_mark(spark, start + n_new)
+    star.load(new_dims, new_facts if n_new else None, start + n_new, change)
     return start + n_new
 
 
@@ -144,21 +140,23 @@ def merge_bars_into_star(
     without a ticker are left out.
     """
     star = lake.star
+    change = star.tables.change(spark)
     columns = ["seq", "ticker", "bar_ts", "close", "volume", *carried]
-    clean = cut_lineage(
-        cleaning.clean_quotes_strict(bars.select(*columns)).where(F.col("ticker").isNotNull()),
-        "clean-bars",
+    clean = cleaning.clean_quotes_strict(bars.select(*columns)).where(F.col("ticker").isNotNull())
+    # At most one date per calendar day, gathered while the bars are written.
+    observed = Observation("clean-bars")
+    clean = clean.withColumn("price_date", F.to_date("bar_ts")).observe(
+        observed, F.collect_set("price_date").alias("dates")
     )
+    clean = cut_lineage(clean, "clean-bars")
+    dates = list(observed.get["dates"])
     unseen = clean.select("ticker").distinct().join(star.dim(spark), "ticker", "left_anti")
-    star.append_dims(enrich.enrich_instruments(unseen, instruments))
-    start = star.next_fact_id_base(spark)
-    incoming = clean.withColumn("price_date", F.to_date("bar_ts"))
-    new_facts, n_new = merges.numbered_new_facts(incoming, star.facts(spark), start=start, carried=carried)
-    if not n_new:
-        return None
-    star.append_facts(new_facts)
-    star.record_id_mark(spark, start + n_new)
-    return new_facts
+    start = star.id_mark(spark)
+    new_facts, n_new = merges.numbered_new_facts(
+        clean, star.facts(spark, dates), start=start, dates=dates, carried=carried
+    )
+    star.load(enrich.enrich_instruments(unseen, instruments), new_facts if n_new else None, start + n_new, change)
+    return new_facts if n_new else None
 
 
 def ingest_quotes(
@@ -185,7 +183,7 @@ def ingest_quotes(
     )
     stats = observation.get
     batch = clean_batch(quotes, run_date)
-    id_mark = merge_price_star(spark, lake, batch, stats) if stats["n"] else lake.star.next_fact_id_base(spark)
+    id_mark = merge_price_star(spark, lake, batch, stats) if stats["n"] else lake.star.id_mark(spark)
     write_dated(rejected_quotes(quotes), lake.root, run_date, zone="rejects")
     write_zone_snapshot(batch, lake.root, run_date)
     if publish_root is not None:
@@ -242,22 +240,15 @@ def backfill_runs(
 def restate_facts(spark: SparkSession, bars: DataFrame, star: PriceStar) -> DataFrame:
     """Bring stored facts up to their latest valid delivery; return the changed ones.
 
-    The daily merge ignores corrections, so this job applies them.  The replaced values
-    go to the star's history first, then the restated table becomes current.
+    The daily merge ignores corrections, so this job applies them.  The months that changed
+    are written anew, and the star keeps the replaced values.
     """
     facts = star.facts(spark)
     incoming = merges.bars_as_fact_input(cleaning.clean_quotes_strict(bars))
     changes = cut_lineage(merges.changed_facts(incoming, facts), "fact-changes")
     if changes.isEmpty():
         return changes
-    star.record_replaced(changes)
-    after = changes.select("fact_id", "new_close", "new_volume", F.lit(True).alias("changed"))
-    star.replace_facts(
-        facts.join(after, "fact_id", "left").withColumns({
-            "close_price": F.when(F.col("changed"), F.col("new_close")).otherwise(F.col("close_price")),
-            "volume": F.when(F.col("changed"), F.col("new_volume")).otherwise(F.col("volume")),
-        })
-    )
+    star.restate(changes)
     return changes
 
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
-from barlake.sinks.star import PriceStar, UserStar, _read_or_empty
+from barlake.sinks.star import PriceStar, UserStar
+from barlake.sinks.versioned import read_if_present
 from barlake.sources.zone import read_zone, zone_path
 
 
@@ -60,7 +61,8 @@ class Lake:
         spark.createDataFrame([], schemas.RUN_LOG).write.mode("ignore").parquet(self.runs_path)
 
     def run_log(self, spark: SparkSession) -> DataFrame:
-        return _read_or_empty(spark, self.runs_path, schemas.RUN_LOG)
+        runs = read_if_present(spark, self.runs_path, schemas.RUN_LOG)
+        return runs if runs is not None else spark.createDataFrame([], schemas.RUN_LOG)
 
     def record_run(
         self, spark: SparkSession, run_date, list_name: str, n_quotes: int, max_fact_id: int

@@ -10,6 +10,7 @@ from barlake import schemas
 from barlake.operators.analytics import ticker_averages
 from barlake.plans.ingest import ingest_quotes
 from barlake.plans.lake import Lake
+from barlake.sinks.gold import refresh_gold
 from barlake.sinks.versioned import read_current, write_version
 from barlake.sinks.warehouse import refresh_warehouse
 
@@ -32,11 +33,11 @@ def daily_refresh(
     warehouse_location: str | None = None,
     publish_root: str | None = None,
 ) -> DataFrame:
-    """Ingest ``run_date``, rebuild gold from the whole zone, reload the warehouse.
+    """Ingest ``run_date``, add its snapshot to gold, reload the warehouse.
 
     Each stage runs only after the previous one succeeded; an exception stops
     the run.  Returns the warehouse table read back.
     """
     ingest_quotes(spark, bars, instruments, watchlists, lake, run_date, list_name, publish_root)
-    gold = build_gold(spark, lake.silver(spark), lake.gold_path)
+    gold = refresh_gold(spark, lake.silver_path, lake.gold_path)
     return refresh_warehouse(spark, gold, warehouse_table, warehouse_location)

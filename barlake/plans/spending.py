@@ -2,15 +2,9 @@
 
 Pending batches (not yet loaded and not recorded as failed) are loaded in one
 set-based pass that ends in the same state as applying them one by one in
-batch_id order: users are upserted first (only their changes are written), then one
-spending fact per event is appended with ids continuing in seq order, then the
-loaded and the failed batches are logged.
-
-The facts carry their batch id.  A restart treats as loaded every logged
-batch plus any batch found in facts newer than the last logged id (a load that
-stopped after appending its facts), so no fact is written twice.  Only those
-newer facts are read: their ids lie above the logged mark, so older Parquet row
-groups are skipped by their statistics.
+batch_id order.  The changed users, one spending fact per event with ids continuing in
+seq order, and the lists of loaded and failed batches take effect together.  So a load
+that stops at any point has loaded nothing, and the next one loads its batches whole.
 """
 
 from __future__ import annotations
@@ -20,80 +14,43 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake import schemas
 from barlake.operators import spending
-from barlake.operators.keys import max_key
+from barlake.operators.merges import user_changes
 from barlake.session import cut_lineage
-from barlake.sinks.star import UserStar
+from barlake.sinks.star import MAX_ID, UserStar
 
 
 log = logging.getLogger(__name__)
 
 
-def fact_id_mark(spark: SparkSession, star: UserStar) -> int:
-    """Largest fact id recorded in the loaded-batch log (0 before any load)."""
-    value = star.loaded(spark).agg(F.max("max_fact_id").alias("m")).first()["m"]
-    return int(value) if value is not None else 0
-
-
-def log_recovered_batches(spark: SparkSession, star: UserStar) -> None:
-    """Log batches whose facts were stored by a load that stopped before logging them.
-
-    Without it, the next load would raise the mark past their facts, and the load after
-    that would no longer see them as loaded.
-    """
-    newer = star.stored_facts(spark).where(F.col("fact_id") > F.lit(fact_id_mark(spark, star)))
-    recovered = cut_lineage(
-        newer.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("n_facts"), F.max("fact_id").alias("max_fact_id")
-        ),
-        "recovered-batches",
-    )
-    if not recovered.isEmpty():
-        star.append_loaded(recovered)
-
-
-def pending_events(
-    spark: SparkSession, star: UserStar, events: DataFrame, mark: int | None = None
-) -> DataFrame:
+def pending_events(spark: SparkSession, star: UserStar, events: DataFrame) -> DataFrame:
     """Events of batches neither loaded nor recorded as failed."""
-    mark = fact_id_mark(spark, star) if mark is None else mark
-    unlogged = star.stored_facts(spark).where(F.col("fact_id") > F.lit(mark)).select("batch_id")
-    done = (
-        star.loaded(spark)
-        .select("batch_id")
-        .unionByName(unlogged)
-        .unionByName(star.failed(spark).select("batch_id"))
-        .distinct()
-    )
-    return events.join(done, on="batch_id", how="left_anti")
+    done = star.loaded(spark).select("batch_id").unionByName(star.failed(spark).select("batch_id"))
+    return events.join(done.distinct(), on="batch_id", how="left_anti")
 
 
 def load_user_spending(spark: SparkSession, events: DataFrame, star: UserStar) -> DataFrame:
     """Load every pending batch of ``events``; return the spending fact table."""
-    log_recovered_batches(spark, star)
-    mark = fact_id_mark(spark, star)
+    change = star.tables.change(spark)
     # The events are re-read (column-pruned) rather than copied: only the small
     # failed-batch table and the numbered facts are staged.
-    pending = pending_events(spark, star, events, mark)
+    pending = pending_events(spark, star, events)
     if pending.isEmpty():
         return star.facts(spark)
     failures = cut_lineage(spending.batch_failures(pending), "failed-batches")
-    applied = spending.applied_events(pending, failures, one_per_seq=False)
-    if not applied.isEmpty():
-        star.upsert_users(applied)
-        start = max_key(star.stored_facts(spark), "fact_id", mark)
-        facts, n = spending.numbered_spending_facts(
-            spending.applied_events(pending, failures), start
-        )
-        star.append_facts(facts)
-        star.append_loaded(
-            facts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_facts"))
-            .withColumn("max_fact_id", F.lit(start + n).cast("bigint"))
-        )
-    if not failures.isEmpty():
-        star.append_failed(failures)
-        log.warning("%d spending batches not loaded; causes are in %s",
-                    failures.count(), star.failed_path)
+    start = change.notes[MAX_ID]
+    facts, n = spending.numbered_spending_facts(spending.applied_events(pending, failures), start)
+    if n:
+        change.append("user_changes", user_changes(spending.applied_events(pending, failures, one_per_seq=False)))
+        change.append("fact_spending", facts.select(*schemas.FACT_SPENDING_STORED.fieldNames()))
+        change.append("loaded_batches", facts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_facts")))
+        change.notes[MAX_ID] = start + n
+    n_failed = failures.count()
+    if n_failed:
+        change.append("failed_batches", failures)
+        log.warning("%d spending batches not loaded; the star lists their causes", n_failed)
+    change.record()
     return star.facts(spark)
 
 

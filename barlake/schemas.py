@@ -8,6 +8,7 @@ from file to file.
 from pyspark.sql.types import (
     BooleanType,
     DateType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -141,6 +142,14 @@ GOLD = _schema(
     ("avg_volume", DoubleType()),
 )
 
+# Exact sums of silver rows that can be added up, per ticker and per snapshot and ticker.
+TICKER_SUMS = _schema(
+    ("ticker", StringType()),
+    ("cents", DecimalType(38, 0)),
+    ("shares", DecimalType(38, 0)),
+    ("n", LongType()),
+)
+
 USER_EVENTS = _schema(
     ("seq", LongType()),
     ("batch_id", LongType()),
@@ -172,8 +181,7 @@ FACT_SPENDING = _schema(
     ("transaction_date", DateType()),
 )
 
-# Stored spending facts keep the batch and event they came from, so a restart
-# can tell which batches are already loaded from the facts themselves.
+# Stored spending facts keep the batch and event they came from.
 FACT_SPENDING_STORED = _schema(
     ("fact_id", LongType()),
     ("user_id", LongType()),
@@ -189,15 +197,10 @@ FAILED_BATCHES = _schema(
     ("n_rows", LongType()),
 )
 
-# Largest price fact id after each load: a high-water mark for the next ids.
-ID_MARKS = _schema(("max_fact_id", LongType()))
-
-# One row per loaded spending batch; max_fact_id is the largest fact id after
-# the load that carried it.
+# One row per loaded spending batch.
 LOADED_BATCHES = _schema(
     ("batch_id", LongType()),
     ("n_facts", LongType()),
-    ("max_fact_id", LongType()),
 )
 
 REJECTED_BARS = _schema(
@@ -207,8 +210,7 @@ REJECTED_BARS = _schema(
     ("reject_reason", StringType()),
 )
 
-# One row per completed daily run; max_fact_id is the price star's largest id
-# after the run, a high-water mark that lets the next run skip old fact files.
+# One row per completed daily run; max_fact_id is the price star's largest id after the run.
 RUN_LOG = _schema(
     ("run_date", DateType()),
     ("list_name", StringType()),

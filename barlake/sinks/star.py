@@ -1,14 +1,15 @@
 """The price star (stock_dim, price_facts) and the user star stored as Parquet.
 
-Loads only ever add rows to the price-star tables, so they append new files.  Price
-facts are restated now and then, so they are a versioned dataset (see
-``sinks.versioned``).  User loads append what they change, and reading merges it into the
-last whole version of the users.  Spending facts are appended with the batch and
-event they came from, which is also the record of which batches are loaded.
+Each star is a set of tables that change together (see ``sinks.recorded``), so a load
+brings its dimension rows, its facts and its notes all at once or not at all.  The largest
+fact id is noted with every load, so the next one never looks for it.  Price facts are
+stored by month, so that merges and restatements read and write only the months they touch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,202 +19,145 @@ from pyspark.sql.types import LongType, StructField, StructType
 from barlake import schemas
 from barlake.operators.keys import max_key
 from barlake.operators.merges import upsert_dimension, user_changes
-from barlake.sinks.versioned import (
-    is_complete,
-    latest_version,
-    read_current,
-    read_if_present,
-    version_path,
-    write_version,
-)
+from barlake.sinks.recorded import Change, TableSet
 
+MAX_ID = "max_fact_id"
+REPLACED_FACTS = StructType([*schemas.FACT_CHANGES.fields, StructField("version", LongType(), True)])
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    rows = read_if_present(spark, path, schema)
-    return rows if rows is not None else spark.createDataFrame([], schema)
 
+def months_of(dates: Iterable[dt.date]) -> set[str]:
+    """The parts of the price facts that hold these dates."""
+    return {date.replace(day=1).isoformat() for date in dates}
 
-def _seed(rows: DataFrame, path: str) -> None:
-    """Create a table from ``rows`` unless it is complete; one that an aborted seed left is replaced."""
-    if not is_complete(rows.sparkSession, path):
-        rows.write.mode("overwrite").parquet(path)
+
+def _by_month(facts: DataFrame) -> DataFrame:
+    return facts.select(*schemas.PRICE_FACTS.fieldNames(), F.trunc("price_date", "month").alias("month"))
 
 
 @dataclass(frozen=True)
 class PriceStar:
-    """Locations of the price star's two tables under ``root``."""
+    """The price star's tables under ``root``."""
 
     root: str
 
     @property
-    def dim_path(self) -> str:
-        return f"{self.root.rstrip('/')}/stock_dim"
-
-    @property
-    def facts_path(self) -> str:
-        return f"{self.root.rstrip('/')}/price_facts"
+    def tables(self) -> TableSet:
+        return TableSet(self.root)
 
-    def ensure(self, spark: SparkSession, dim: DataFrame | None = None,
-               facts: DataFrame | None = None) -> None:
+    def ensure(self, spark: SparkSession, dim: DataFrame | None = None, facts: DataFrame | None = None) -> None:
         """Create the tables when missing, from existing rows when given; keep existing ones."""
-        for path, rows, schema in (
-            (self.dim_path, dim, schemas.STOCK_DIM),
-            (self.marks_path, None, schemas.ID_MARKS),
-        ):
-            seed = rows if rows is not None else spark.createDataFrame([], schema)
-            _seed(seed.select(*schema.fieldNames()), path)
-        if latest_version(spark, self.facts_path) is None:
-            self.replace_facts(facts if facts is not None else spark.createDataFrame([], schemas.PRICE_FACTS))
+        change = self.tables.change(spark)
+        if change.before.number:
+            return
+        self.tables.refuse_unrecorded(spark, "stock_dim", "price_facts")
+        dim = dim if dim is not None else spark.createDataFrame([], schemas.STOCK_DIM)
+        change.replace("stock_dim", dim.select(*schemas.STOCK_DIM.fieldNames()))
+        change.notes[MAX_ID] = 0
+        if facts is not None:
+            change.replace("price_facts", _by_month(facts), "month")
+            change.notes[MAX_ID] = max_key(facts, "fact_id")
+        change.record()
 
     def dim(self, spark: SparkSession) -> DataFrame:
-        return _read_or_empty(spark, self.dim_path, schemas.STOCK_DIM)
-
-    def facts(self, spark: SparkSession) -> DataFrame:
-        current = read_current(spark, self.facts_path, schemas.PRICE_FACTS)
-        return current if current is not None else spark.createDataFrame([], schemas.PRICE_FACTS)
-
-    def append_dims(self, rows: DataFrame) -> None:
-        rows.select(*schemas.STOCK_DIM.fieldNames()).write.mode("append").parquet(self.dim_path)
+        return self.tables.read(spark, "stock_dim", schemas.STOCK_DIM)
+
+    def facts(self, spark: SparkSession, dates: Iterable[dt.date] | None = None) -> DataFrame:
+        """The facts; with ``dates``, only the months that hold them."""
+        months = None if dates is None else months_of(dates)
+        return self.tables.read(spark, "price_facts", schemas.PRICE_FACTS, months)
+
+    def load(self, dims: DataFrame, facts: DataFrame | None, max_id: int, change: Change | None = None) -> None:
+        """Add new dimension rows and facts, whose largest id is ``max_id``, as one change."""
+        change = change or self.tables.change(dims.sparkSession)
+        change.append("stock_dim", dims.select(*schemas.STOCK_DIM.fieldNames()))
+        if facts is not None:
+            change.append("price_facts", _by_month(facts), "month")
+            change.notes[MAX_ID] = max_id
+        change.record()
 
     def append_facts(self, rows: DataFrame) -> None:
-        version = latest_version(rows.sparkSession, self.facts_path)
-        rows.select(*schemas.PRICE_FACTS.fieldNames()).write.mode("append").parquet(
-            version_path(self.facts_path, version)
-        )
-
-    def replace_facts(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole fact table; the earlier one stays current until they are written."""
-        return write_version(rows.select(*schemas.PRICE_FACTS.fieldNames()), self.facts_path)
-
-    @property
-    def replaced_path(self) -> str:
-        return f"{self.root.rstrip('/')}/replaced_facts"
-
-    def record_replaced(self, changes: DataFrame) -> None:
-        """Keep the values that the next version of the facts replaces.
-
-        They are filed under the version that holds them, so a restatement that stopped
-        before its facts were recorded is overwritten by the next one.
-        """
-        version = latest_version(changes.sparkSession, self.facts_path)
-        changes.write.mode("overwrite").parquet(version_path(self.replaced_path, version))
+        """Add facts that have their ids already."""
+        spark = rows.sparkSession
+        largest = max(self.id_mark(spark), max_key(rows, "fact_id"))
+        self.load(spark.createDataFrame([], schemas.STOCK_DIM), rows, largest)
+
+    def restate(self, changes: DataFrame) -> None:
+        """Put the new values of ``changes`` in place and keep the old ones; other months stay as they are."""
+        spark = changes.sparkSession
+        # At most one date per calendar day.
+        dates = [r["price_date"] for r in changes.select("price_date").distinct().collect()]
+        after = changes.select("fact_id", "new_close", "new_volume", F.lit(True).alias("changed"))
+        restated = self.facts(spark, dates).join(after, "fact_id", "left").withColumns({
+            "close_price": F.when(F.col("changed"), F.col("new_close")).otherwise(F.col("close_price")),
+            "volume": F.when(F.col("changed"), F.col("new_volume")).otherwise(F.col("volume")),
+        })
+        change = self.tables.change(spark)
+        change.append("replaced_facts", changes.withColumn("version", F.lit(change.before.number).cast("bigint")))
+        change.replace("price_facts", _by_month(restated), "month", months_of(dates))
+        change.record()
 
     def replaced_facts(self, spark: SparkSession) -> DataFrame:
-        """Every replaced value, with the ``version`` of the facts that held it."""
-        schema = StructType([*schemas.FACT_CHANGES.fields, StructField("version", LongType(), True)])
-        current = latest_version(spark, self.facts_path) or 0
-        return _read_or_empty(spark, self.replaced_path, schema).where(F.col("version") < current)
-
-    @property
-    def marks_path(self) -> str:
-        return f"{self.root.rstrip('/')}/fact_id_marks"
+        """Every replaced value, with the number of the last record that held it as ``version``."""
+        return self.tables.read(spark, "replaced_facts", REPLACED_FACTS)
 
     def id_mark(self, spark: SparkSession) -> int:
-        """Largest fact id recorded after a load (0 before any).
-
-        Recorded after the facts are appended, so it never exceeds the true
-        largest id; a load that stopped in between leaves it stale, which only
-        makes the next lookup read more files.
-        """
-        value = _read_or_empty(spark, self.marks_path, schemas.ID_MARKS).agg(
-            F.max("max_fact_id").alias("m")
-        ).first()["m"]
-        return int(value) if value is not None else 0
-
-    def record_id_mark(self, spark: SparkSession, max_fact_id: int) -> None:
-        spark.createDataFrame([(max_fact_id,)], schemas.ID_MARKS).write.mode("append").parquet(
-            self.marks_path
-        )
-
-    def next_fact_id_base(self, spark: SparkSession) -> int:
-        """Largest stored fact id, reading only facts at or above the recorded mark."""
-        return max_key(self.facts(spark), "fact_id", self.id_mark(spark))
+        """Largest stored fact id, 0 before any."""
+        return self.tables.state(spark).notes.get(MAX_ID, 0)
 
 
 @dataclass(frozen=True)
 class UserStar:
-    """Locations of the user star under ``root``."""
+    """The user star's tables under ``root``."""
 
     root: str
 
     @property
-    def dim_path(self) -> str:
-        return f"{self.root.rstrip('/')}/user_dim"
-
-    @property
-    def facts_path(self) -> str:
-        return f"{self.root.rstrip('/')}/fact_spending"
-
-    @property
-    def failed_path(self) -> str:
-        return f"{self.root.rstrip('/')}/failed_batches"
+    def tables(self) -> TableSet:
+        return TableSet(self.root)
 
     def ensure(self, spark: SparkSession, dim: DataFrame | None = None) -> None:
-        """Create the dimension (as version 1, from existing rows when given) and the
-        fact and log tables when missing; existing ones are kept."""
-        if latest_version(spark, self.dim_path) is None:
-            self.write_dim(dim if dim is not None else spark.createDataFrame([], schemas.USER_DIM))
-        for path, schema in (
-            (self.facts_path, schemas.FACT_SPENDING_STORED),
-            (self.loaded_path, schemas.LOADED_BATCHES),
-            (self.failed_path, schemas.FAILED_BATCHES),
-        ):
-            _seed(spark.createDataFrame([], schema), path)
-
-    def _changes_path(self, version: int) -> str:
-        return version_path(f"{self.root.rstrip('/')}/user_changes", version)
+        """Create the tables when missing, the users from existing rows when given; keep existing ones."""
+        change = self.tables.change(spark)
+        if change.before.number:
+            return
+        self.tables.refuse_unrecorded(spark, "user_dim", "fact_spending")
+        dim = dim if dim is not None else spark.createDataFrame([], schemas.USER_DIM)
+        change.replace("user_dim", dim.select(*schemas.USER_DIM.fieldNames()))
+        change.notes[MAX_ID] = 0
+        change.record()
 
     def dim(self, spark: SparkSession) -> DataFrame:
         """The users: the last whole version with all changes since then."""
-        version = latest_version(spark, self.dim_path)
-        if version is None:
-            return spark.createDataFrame([], schemas.USER_DIM)
-        whole = spark.read.schema(schemas.USER_DIM).parquet(version_path(self.dim_path, version))
-        changes = read_if_present(spark, self._changes_path(version), schemas.USER_CHANGES)
-        return whole if changes is None else upsert_dimension(whole, changes)
+        state = self.tables.state(spark)
+        whole = self.tables.read(spark, "user_dim", schemas.USER_DIM, state=state)
+        if not state.tables.get("user_changes"):
+            return whole
+        return upsert_dimension(whole, self.tables.read(spark, "user_changes", schemas.USER_CHANGES, state=state))
 
     def upsert_users(self, events: DataFrame) -> None:
         """Apply spending events to the users; applying them again changes nothing.
 
         Only the changed users are written, whatever the size of the dimension.
         """
-        version = latest_version(events.sparkSession, self.dim_path)
-        user_changes(events).write.mode("append").parquet(self._changes_path(version))
+        change = self.tables.change(events.sparkSession)
+        change.append("user_changes", user_changes(events))
+        change.record()
 
     def compact_users(self, spark: SparkSession) -> None:
         """Write the users as a new whole version, so that reads have no changes to merge."""
-        self.write_dim(self.dim(spark))
-
-    def write_dim(self, rows: DataFrame) -> int:
-        return write_version(rows.select(*schemas.USER_DIM.fieldNames()), self.dim_path)
+        change = self.tables.change(spark)
+        change.replace("user_dim", self.dim(spark).select(*schemas.USER_DIM.fieldNames()))
+        change.clear("user_changes")
+        change.record()
 
     def stored_facts(self, spark: SparkSession) -> DataFrame:
-        return _read_or_empty(spark, self.facts_path, schemas.FACT_SPENDING_STORED)
+        return self.tables.read(spark, "fact_spending", schemas.FACT_SPENDING_STORED)
 
     def facts(self, spark: SparkSession) -> DataFrame:
         return self.stored_facts(spark).select(*schemas.FACT_SPENDING.fieldNames())
 
-    def append_facts(self, rows: DataFrame) -> None:
-        rows.select(*schemas.FACT_SPENDING_STORED.fieldNames()).write.mode("append").parquet(
-            self.facts_path
-        )
-
-    @property
-    def loaded_path(self) -> str:
-        return f"{self.root.rstrip('/')}/loaded_batches"
-
     def loaded(self, spark: SparkSession) -> DataFrame:
-        return _read_or_empty(spark, self.loaded_path, schemas.LOADED_BATCHES)
-
-    def append_loaded(self, rows: DataFrame) -> None:
-        rows.select(*schemas.LOADED_BATCHES.fieldNames()).write.mode("append").parquet(
-            self.loaded_path
-        )
+        return self.tables.read(spark, "loaded_batches", schemas.LOADED_BATCHES)
 
     def failed(self, spark: SparkSession) -> DataFrame:
-        return _read_or_empty(spark, self.failed_path, schemas.FAILED_BATCHES)
-
-    def append_failed(self, rows: DataFrame) -> None:
-        rows.select(*schemas.FAILED_BATCHES.fieldNames()).write.mode("append").parquet(
-            self.failed_path
-        )
+        return self.tables.read(spark, "failed_batches", schemas.FAILED_BATCHES)

@@ -1,18 +1,14 @@
-"""Datasets replaced as a whole: each write adds a ``version=N`` folder and then records it.
-
-A version counts only once it is recorded in the small commit table beside it.  A write
-that stops at any point, even while its files are being published, leaves the previous
-version current.
-"""
+"""Datasets replaced as a whole: a reader sees either the old version or the complete new one."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from barlake.sinks.recorded import TableSet
 
-COMMITS = StructType([StructField("version", LongType(), True)])
+ROWS = "rows"
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -25,39 +21,16 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
         raise
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet write to ``path`` has ever ended well, by the marker that Spark leaves."""
-    return read_if_present(spark, f"{path.rstrip('/')}/_SUCCESS", COMMITS) is not None
-
-
-def _commits_path(path: str) -> str:
-    return f"{path.rstrip('/')}/_commits"
-
-
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/version={version}"
-
-
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Largest recorded version under ``path``, None when there is none."""
-    commits = read_if_present(spark, _commits_path(path), COMMITS)
-    return None if commits is None else commits.agg(F.max("version").alias("v")).first()["v"]
-
-
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """Rows of the current version, None when never written."""
-    version = latest_version(spark, path)
-    return None if version is None else spark.read.schema(schema).parquet(version_path(path, version))
+    state = TableSet(path).state(spark)
+    return TableSet(path).read(spark, ROWS, schema, state=state) if state.number else None
 
 
 def write_version(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version under ``path``, record it and return its number.
-
-    The next folder can only hold what an unrecorded attempt left behind, so it is
-    overwritten.
-    """
-    spark = df.sparkSession
-    version = (latest_version(spark, path) or 0) + 1
-    df.write.mode("overwrite").parquet(version_path(path, version))
-    spark.createDataFrame([(version,)], COMMITS).coalesce(1).write.mode("append").parquet(_commits_path(path))
-    return version
+    """Write ``df`` as the next version under ``path``, record it and return its number."""
+    change = TableSet(path).change(df.sparkSession)
+    change.tables.clear()
+    change.notes.clear()
+    change.replace(ROWS, df)
+    return change.record()

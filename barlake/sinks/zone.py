@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.functions import checked_timestamp_from_date
 from barlake.functions.dates import parse_date_text
+from barlake.sinks.files import create_text, names
 from barlake.sources.zone import read_zone, scan_snapshot, snapshot_path, zone_path
 
+# File in a zone whose existing snapshots were all written.
+SEEDED = "_seeded"
+
 
 def write_zone_snapshot(
     batch: DataFrame, root: str, run_date: dt.date, zone: str = "silver"
@@ -43,12 +47,17 @@ def write_dated(rows: DataFrame, root: str, run_date: dt.date, zone: str) -> str
 def seed_zone(silver: DataFrame, root: str, zone: str = "silver") -> str:
     """Write existing snapshots (a frame with run_date) as the zone's partition folders.
 
-    Does nothing when the zone already exists.
+    Happens once: a note in the zone tells that it is complete.  Snapshots that the zone
+    holds already stay as they are, so after an aborted attempt only the others are written.
     """
-    path = zone_path(root, zone)
-    silver.select(*schemas.SILVER.fieldNames()).write.mode("ignore").partitionBy(
-        "run_date"
-    ).parquet(path)
+    path, spark = zone_path(root, zone), silver.sparkSession
+    if SEEDED in names(spark, path):
+        return path
+    present = [name.partition("=")[2] for name in names(spark, path) if name.startswith("run_date=")]
+    missing = silver.select(*schemas.SILVER.fieldNames()).where(~F.col("run_date").cast("string").isin(present))
+    # Snapshots are moved into place as whole folders once all are written.
+    missing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+    create_text(spark, f"{path}/{SEEDED}", "")
     return path
 
 

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from barlake.sinks.versioned import read_if_present
-
-LAST_SEEN = StructType([StructField("last", LongType(), True)])
+from barlake.sinks.files import create_text, names, read_text
 
 
 def read_landing(
@@ -33,14 +32,14 @@ def refuse_older_rows(batch: DataFrame, order: str, path: str, epoch: int) -> No
     their rows.  Each micro-batch leaves the largest value so far under ``path``.
     """
     spark = batch.sparkSession
-    before = read_if_present(spark, f"{path}/epoch={epoch - 1}", LAST_SEEN)
-    seen = None if before is None else before.agg(F.max("last")).first()[0]
+    before = f"{epoch - 1:012d}"
+    seen = json.loads(read_text(spark, f"{path}/{before}")) if before in names(spark, path) else None
     first, last = batch.agg(F.min(order), F.max(order)).first()
     if seen is not None and first is not None and first < seen:
         raise ValueError(f"micro-batch {epoch} starts at {order} {first}, but {seen} was already loaded")
     largest = max((v for v in (seen, last) if v is not None), default=None)
-    marks = spark.createDataFrame([(largest,)], LAST_SEEN).coalesce(1)
-    marks.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    # A replayed micro-batch finds its own mark.
+    create_text(spark, f"{path}/{epoch:012d}", json.dumps(largest))
 
 
 def run_batches(

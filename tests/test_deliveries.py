@@ -9,6 +9,7 @@ from barlake.plans.deliveries import load_deliveries
 from barlake.plans.lake import Lake
 from barlake.session import scratch_path
 from barlake.sinks.star import UserStar
+from barlake.sinks.versioned import read_current
 from tests.helpers import bar, bars_df, events_df, instruments_df
 
 DAY = dt.date(2024, 1, 22)
@@ -40,7 +41,7 @@ def test_first_valid_delivery_wins_over_all_folders(spark):
     assert sorted(tuple(r) for r in lake.star.facts(spark).collect()) == facts
     assert sorted(tuple(r) for r in lake.star.dim(spark).collect()) == [
         ("AAA", "A Co", "Tech"), ("BBB", "Unknown", "Unknown"), ("CCC", "C Co", "Energy")]
-    rejects = spark.read.parquet(f"{lake.delivery_rejects_path}/version=1").collect()
+    rejects = read_current(spark, lake.delivery_rejects_path, schemas.REJECTED_BARS).collect()
     assert [r["seq"] for r in rejects] == [2]
     # Loading the same folders again adds nothing.
     assert load() == {"late": (3, 3, 0), "early": (3, 2, 0), "known": (1, 1, 0)}

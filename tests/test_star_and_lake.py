@@ -189,10 +189,10 @@ def test_user_load_resumes_without_repeating_facts(spark):
     star = UserStar(scratch_path(spark, "users"))
     star.ensure(spark)
     load_user_spending(spark, events_df(spark, first), star)
-    # A stop after the facts were appended but before the batch was logged.
+    # A stop while the facts of a load are published leaves some of them, without a record.
     spending_rows = spending.spending_fact_rows(
         spending.applied_events(events_df(spark, later[:1])), start=2)
-    star.append_facts(spending_rows)
+    spending_rows.write.parquet(f"{star.root}/fact_spending/change=3-stopped")
     facts = load_user_spending(spark, events_df(spark, first + later), star)
     assert sorted(r["fact_id"] for r in facts.collect()) == [1, 2, 3]
     assert [r["batch_id"] for r in star.failed(spark).collect()] == [3]
@@ -388,7 +388,7 @@ def test_unrecorded_version_is_not_read(spark, tmp_path):
     path = str(tmp_path / "gold")
     write_version(spark.createDataFrame([("A", 1.0, 1.0), ("B", 2.0, 2.0)], schemas.GOLD), path)
     # A stop while files are published leaves some of the next version's rows.
-    spark.createDataFrame([("A", 9.0, 9.0)], schemas.GOLD).write.parquet(f"{path}/version=2")
+    spark.createDataFrame([("A", 9.0, 9.0)], schemas.GOLD).write.parquet(f"{path}/rows/change=2-stopped")
     assert sorted(r["ticker"] for r in read_current(spark, path, schemas.GOLD).collect()) == ["A", "B"]
 
 
@@ -405,6 +405,7 @@ def test_aborted_seed_is_repaired(spark, tmp_path):
 
 def test_stop_between_facts_and_log_loads_no_event_twice(spark, tmp_path, monkeypatch):
     from barlake.plans.spending import load_user_spending
+    from barlake.sinks.recorded import Change
     from barlake.sinks.star import UserStar
     from tests.helpers import events_df
 
@@ -413,7 +414,7 @@ def test_stop_between_facts_and_log_loads_no_event_twice(spark, tmp_path, monkey
     star.ensure(spark)
     load_user_spending(spark, events_df(spark, events[:1]), star)
     with monkeypatch.context() as patch:
-        patch.setattr(UserStar, "append_loaded", lambda self, rows: 1 / 0)
+        patch.setattr(Change, "record", lambda self: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             load_user_spending(spark, events_df(spark, events[:2]), star)
     load_user_spending(spark, events_df(spark, events), star)
