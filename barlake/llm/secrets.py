@@ -38,11 +38,20 @@ KEY_START = re.compile(
     r"|M(?:[A-H][A-Za-z0-9+/_-]CAQ|I[GH][A-Za-z0-9+/_-]AgE|I[I-L][A-Za-z0-9+/_-]{2}[AQgw]IB)"
     r"|b3BlbnNzaC1rZXktdjEA"
 )
+BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]+")
+PADDING = re.compile(r"={0,2}")
 # The next line of a wrapped key, after a break that may be escaped or split a quoted string.
 KEY_LINE = re.compile(r"""(?:\s|\\[nrt]?|["']\s*(?:\+\s*)?["'])*([A-Za-z0-9+/_-]+)={0,2}""")
+# Characters that tell the size of a DER key, and those of the largest key of 64 KB.
+HEAD, MOST = 12, 4 * (65536 + 4) // 3
 ESCAPED_BREAK = re.compile(r"\\[nrt]?|\s+")
 HEX_KEY = re.compile(r"30(?:[0-7][0-9A-Fa-f]|81[0-9A-Fa-f]{2}|82[0-9A-Fa-f]{4})0201(?:[0-9A-Fa-f]{2}){14,}")
-SIGNED_TOKEN = re.compile(r"ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# How base64 starts a JSON object: a brace, then a quote or a space.
+HEADER_START = re.compile(r"ey[A-DI-L]")
+TOKEN_RUN = re.compile(r"[A-Za-z0-9_-]+")
+TOKEN_REST = re.compile(r"\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# The first name in a header, and what follows it.
+FIRST_NAME = re.compile(rb'\{\s*"(?:[^"\\]|\\.)*"\s*(.)', re.S)
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 REDACTED = "[secret]"
@@ -116,24 +125,46 @@ def key_size(data: bytes) -> int:
     return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1])
 
 
-def key_end(text: str, start: int) -> int | None:
-    """End of the base64 private key at ``start``, over as many lines as it fills; None if it is none."""
-    joined, at = "", start
-    while line := KEY_LINE.match(text, at):
-        joined, at = joined + line[1], line.end()
-        # One character left over holds no whole byte.
-        data = decoded(joined[: len(joined) - (len(joined) % 4 == 1)])
-        wanted = -(-4 * key_size(data) // 3)
-        if len(joined) >= wanted:
-            return at if len(joined) == wanted and is_private_key(data) else None
+def key_end(text: str, start: int, run_end: int) -> int | None:
+    """End of the base64 private key at ``start``, over as many lines as it fills; None if it is none.
+
+    ``run_end`` is the end of its first line.  Lines are joined only as far as the lengths read
+    so far demand, so what merely starts like a key costs little.
+    """
+    length, wanted = run_end - start, HEAD
+    head = decoded(text[start : start + HEAD]) if length >= HEAD else b""
+    if head and head[0] == SEQUENCE and length > -(-4 * key_size(head) // 3):
+        return None
+    parts = [text[start : min(run_end, start + MOST + 1)]]
+    at = PADDING.match(text, run_end).end()
+    while wanted <= MOST:
+        while length < wanted:
+            line = KEY_LINE.match(text, at)
+            if not line:
+                return None
+            parts.append(line[1])
+            length, at = length + len(line[1]), line.end()
+        parts = ["".join(parts)]
+        data = decoded(parts[0][:wanted])
+        if not data:
+            return None
+        needed = -(-4 * key_size(data) // 3)
+        if needed <= wanted:
+            return at if length == needed and is_private_key(data) else None
+        wanted = needed
     return None
 
 
 def key_spans(text: str) -> list[tuple[str, int, int]]:
     """Private keys in base64, with their frame if they have one, and in hex."""
-    spans, at = [], 0
+    spans, at, run_end = [], 0, 0
     while m := KEY_START.search(text, at):
-        end = (m.end() if is_private_key(decoded(m[1])) else None) if m[1] else key_end(text, m.start())
+        if m[1]:
+            end = m.end() if is_private_key(decoded(m[1])) else None
+        else:
+            if m.start() >= run_end:
+                run_end = BASE64_RUN.match(text, m.start()).end()
+            end = key_end(text, m.start(), run_end)
         if end:
             spans.append(("key", m.start(), end))
         at = end or m.start() + 1
@@ -141,10 +172,14 @@ def key_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def is_signed_token(token: str) -> bool:
-    """Whether the first part of a dotted token decodes to a JSON header with an algorithm."""
+def is_token_header(text: str, start: int, end: int) -> bool:
+    """Whether this first part of a dotted token decodes to a JSON header with an algorithm."""
+    # Most runs that start like a header already break off after its first name.
+    name = FIRST_NAME.match(decoded(text[start : min(start + 128, end)]))
+    if name and name[1] != b":":
+        return False
     try:
-        header = json.loads(decoded(token.split(".", 1)[0]))
+        header = json.loads(decoded(text[start:end]))
     except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
@@ -152,12 +187,18 @@ def is_signed_token(token: str) -> bool:
 
 def signed_spans(text: str) -> list[tuple[str, int, int]]:
     """Signed tokens, also where the word before them looks like the start of one."""
-    spans, at = [], 0
-    while m := SIGNED_TOKEN.search(text, at):
-        found = is_signed_token(m[0])
-        if found:
-            spans.append(("signed", *m.span()))
-        at = m.end() if found else m.start() + 1
+    spans, at, run_end, rest = [], 0, 0, None
+    while m := HEADER_START.search(text, at):
+        at = m.start() + 1
+        if m.start() >= run_end:
+            run_end = TOKEN_RUN.match(text, m.start()).end()
+            rest = TOKEN_REST.match(text, run_end)
+        if not rest:
+            # No token starts in a run that two more parts don't follow.
+            at = run_end
+        elif is_token_header(text, m.start(), run_end):
+            spans.append(("signed", m.start(), rest.end()))
+            at = run_end = rest.end()
     return spans
 
 
