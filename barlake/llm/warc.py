@@ -235,7 +235,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, "
         "refers_to bigint, payload binary, archive string"
     )
-    return archives.select("archive").repartition(F.col("archive")).mapInArrow(read, columns)
+    # With a number given, Spark doesn't merge the partitions, whose few names look tiny.
+    return archives.select("archive").repartition(max(1, archives.count()), "archive").mapInArrow(read, columns)
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
