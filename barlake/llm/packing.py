@@ -1,38 +1,38 @@
 """Packs tokenised documents into windows of fixed length with next to no padding.
 
-Only the number of pieces of each length matters for a good packing, and there are at
-most as many lengths as a window has tokens.  The driver therefore plans on that small
-table of counts, whatever the size of the corpus: for each window it picks the multiset
-of remaining lengths whose sum comes closest to the capacity (minimum bin slack), found
-by subset sums on a bitset, and repeats it as long as the counts last.  The cluster then
-gives every piece its place from its length and its rank among pieces of that length.
+Each task packs the documents that it reads, so no token ids move between tasks.  Only the
+number of pieces of each length matters for a good packing: for each window the plan
+picks the multiset of remaining lengths whose sum comes closest to the capacity (minimum
+bin slack), found by subset sums on a bitset, and repeats it as long as the counts last.
+Each piece then gets its place from its length and its rank among pieces of that length.
+What doesn't fill a window waits for the next documents.
 """
 
 from __future__ import annotations
 
 import zlib
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from barlake.llm.tokens import text_encoder
 from barlake.llm.words import text_slices
-from barlake.session import cut_lineage
 
 WINDOW = 2048
 END_ID = 1
 RANK_BITS = 40
-# Text bytes that are encoded, and pieces that are placed, at once.
+# Text bytes that are encoded and packed at once.
 ENCODED_BYTES = 3 << 20
-PLACED_ROWS = 2000
+# A sequence's number has that of its task above these bits.
+TASK_BITS = 36
 
 PACKED = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids array<int>"
+    "sequence_id bigint, offset bigint"
 )
 
 
@@ -82,19 +82,20 @@ class WindowPlan:
     """Plans windows for ``counts`` pieces per length, each at most ``capacity`` long.
 
     Where no remaining lengths fill a window exactly, the gap is filled by cutting one
-    more piece.  The tokens left for the last window are cut into powers of two, which
-    need no padding.
+    more piece.  Fewer tokens than a window holds are left at the end.  If the plan is the
+    ``last``, they are cut into powers of two, which need no padding; else they are placed
+    nowhere.
     """
 
-    def __init__(self, counts: dict[int, int], capacity: int):
+    def __init__(self, counts: dict[int, int], capacity: int, last: bool = True):
         self.capacity = capacity
         self.counts = {length: n for length, n in counts.items() if n}
         # Runs of equal pieces: (original size, low, high, start within the piece).
         self.runs = {length: [(length, 0, n, 0)] for length, n in self.counts.items()}
         self.placements: list[Placement] = []
         self.sequences = 0
-        while self.counts:
-            self._fill_windows()
+        while self.counts and self._fill_windows(last):
+            pass
 
     def _draw(self, length: int, n: int) -> list[tuple[int, int, int, int]]:
         runs, drawn = self.runs[length], []
@@ -119,15 +120,16 @@ class WindowPlan:
             self.placements.append(Placement(size, low, high, start, length, sequence, offset))
             sequence += high - low
 
-    def _fill_windows(self) -> None:
+    def _fill_windows(self, last: bool) -> bool:
         taken = fullest(self.counts, self.capacity)
         filled = sum(length * times for length, times in taken.items())
         gap = self.capacity - filled
         left = {length: n - taken.get(length, 0) for length, n in self.counts.items()}
         cut = max(left, key=lambda length: (left[length], length)) if gap else None
         if gap and not left[cut]:
-            self._fill_last(taken, filled)
-            return
+            if last:
+                self._fill_last(taken, filled)
+            return last
         uses = taken | ({cut: taken.get(cut, 0) + 1} if gap else {})
         windows = min(self.counts[length] // times for length, times in uses.items())
         offset = 0
@@ -140,6 +142,7 @@ class WindowPlan:
             self._place(runs, gap, self.sequences, offset)
             self._return(cut - gap, [(size, low, high, start + gap) for size, low, high, start in runs])
         self.sequences += windows
+        return True
 
     def _fill_last(self, taken: dict[int, int], filled: int) -> None:
         room = 1 << (filled.bit_length() - 1)
@@ -157,120 +160,125 @@ class WindowPlan:
                         offset, room = 0, 1 << max(filled.bit_length() - 1, 0)
 
 
-def cut_documents(docs: DataFrame, definition: str, window: int, end_id: int) -> DataFrame:
-    """Token ids of every document with ``end_id`` after them, cut every ``window`` tokens.
-
-    ``task`` and ``nth`` number the pieces of one length within the task that made them.
-    """
-
-    def cut(batches):
-        seen = np.zeros(window + 1, np.int64)
-        task = TaskContext.get().partitionId()
-        for batch, texts in text_slices(batches, max_bytes=ENCODED_BYTES):
-            ids, bounds = text_encoder(definition).encode(texts)
-            n = len(texts)
-            ids = np.insert(ids, bounds[1:], end_id)
-            bounds = bounds + np.arange(n + 1)
-            tokens = np.diff(bounds)
-            pieces = -(-tokens // window)
-            row = np.repeat(np.arange(n), pieces)
-            start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
-            length = np.minimum(tokens[row] - start, window)
-            order = np.argsort(length, kind="stable")
-            ordered = length[order]
-            nth = np.empty(len(row), np.int64)
-            nth[order] = np.arange(len(row)) - np.searchsorted(ordered, ordered) + seen[ordered]
-            seen += np.bincount(length, minlength=window + 1)
-            offsets = np.append(bounds[row] + start, bounds[-1]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(row)).cast(pa.int64()),
-                    pa.array(start),
-                    pa.array(length),
-                    pa.array(tokens[row]),
-                    pa.array(np.full(len(row), task, np.int64)),
-                    pa.array(nth),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
-                ],
-                ["doc_id", "start", "length", "doc_tokens", "task", "nth", "ids"],
-            )
-
-    schema = (
-        "doc_id bigint, start bigint, length bigint, doc_tokens bigint, task bigint, nth bigint, ids array<int>"
-    )
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
-
-
-def place_pieces(ranked: DataFrame, placements: list[Placement]) -> DataFrame:
-    """Give each piece, by its length and ``rank``, the places that the plan holds for it."""
-    table = np.array(placements, np.int64).reshape(-1, len(Placement._fields))
-
-    sizes = int(table[:, 0].max(initial=0)) + 1
+class Pieces(NamedTuple):
+    """Pieces of documents; piece i has ``ids[bounds[i]:bounds[i + 1]]``."""
+
+    doc: pa.Array
+    start: np.ndarray
+    doc_tokens: np.ndarray
+    ids: np.ndarray
+    bounds: np.ndarray
+
+    @property
+    def length(self) -> np.ndarray:
+        return np.diff(self.bounds)
+
+    def take(self, row: np.ndarray, skip: np.ndarray, length: np.ndarray) -> Pieces:
+        """For each ``row``, the part of ``length`` ids after the first ``skip``."""
+        bounds = np.concatenate(([0], np.cumsum(length)))
+        at = np.arange(bounds[-1]) + np.repeat(self.bounds[row] + skip - bounds[:-1], length)
+        return Pieces(self.doc.take(pa.array(row)), self.start[row] + skip, self.doc_tokens[row], self.ids[at], bounds)
+
+
+def cut_documents(doc: pa.Array, ids: np.ndarray, bounds: np.ndarray, window: int, end_id: int) -> Pieces:
+    """Token ids of documents with ``end_id`` after each, cut every ``window`` tokens."""
+    n = len(doc)
+    ids = np.insert(ids, bounds[1:], end_id)
+    bounds = bounds + np.arange(n + 1)
+    tokens = np.diff(bounds)
+    pieces = -(-tokens // window)
+    row = np.repeat(np.arange(n), pieces)
+    start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
+    return Pieces(doc.take(pa.array(row)), start, tokens[row], ids, np.append(bounds[row] + start, bounds[-1]))
+
+
+def join_pieces(a: Pieces, b: Pieces) -> Pieces:
+    doc = pa.concat_arrays([a.doc, b.doc])
+    start, tokens, ids = (np.concatenate(pair) for pair in ((a.start, b.start), (a.doc_tokens, b.doc_tokens), (a.ids, b.ids)))
+    return Pieces(doc, start, tokens, ids, np.concatenate((a.bounds, b.bounds[1:] + a.bounds[-1])))
+
+
+def rank_by_length(length: np.ndarray) -> np.ndarray:
+    """Number of each piece among those of its length."""
+    order = np.argsort(length, kind="stable")
+    ordered = length[order]
+    rank = np.empty(len(length), np.int64)
+    rank[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered)
+    return rank
+
+
+def place_pieces(pieces: Pieces, window: int, last: bool) -> tuple[Pieces, np.ndarray, np.ndarray, int, Pieces]:
+    """Placed pieces with their sequences and offsets, the number of sequences, and what is left."""
+    length, rank = pieces.length, rank_by_length(pieces.length)
+    sizes, counts = np.unique(length, return_counts=True)
+    plan = WindowPlan(dict(zip(sizes.tolist(), counts.tolist(), strict=True)), window, last)
+    # What the plan doesn't place becomes a part of its own, in no sequence.
+    rest = [
+        Placement(size, low, high, start, left, -1, 0)
+        for left, runs in plan.runs.items()
+        for size, low, high, start in runs
+    ]
+    table = np.array([*plan.placements, *rest], np.int64).reshape(-1, len(Placement._fields))
+    most = int(sizes.max(initial=0)) + 1
 
     def key(size, start, rank):
-        return (size * sizes + start << RANK_BITS) + rank
+        return (size * most + start << RANK_BITS) + rank
 
-    table = table[np.argsort(key(table[:, 0], table[:, 3], table[:, 1]))]
     keys = key(table[:, 0], table[:, 3], table[:, 1])
-
-    def place(batches):
-        parts = (b.slice(i, PLACED_ROWS) for b in batches for i in range(0, b.num_rows, PLACED_ROWS))
-        for batch in parts:
-            size, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            rows, found = [], []
-            row, start = np.arange(len(size)), np.zeros(len(size), np.int64)
-            while len(row):
-                at = np.searchsorted(keys, key(size[row], start, rank[row]), side="right") - 1
-                rows.append(row)
-                found.append(at)
-                start = start + table[at, 4]
-                more = start < size[row]
-                row, start = row[more], start[more]
-            row, at = np.concatenate(rows), np.concatenate(found)
-            order = np.lexsort((table[at, 3], row))
-            row, at = row[order], at[order]
-            lists = batch.column("ids")
-            values = lists.flatten()
-            first = lists.offsets.to_numpy()[row] - lists.offsets[0].as_py() + table[at, 3]
-            last = first + table[at, 4]
-            raw = values.to_numpy().astype("<u4", copy=False)
-            checksums = [zlib.crc32(raw[a:b]) for a, b in zip(first, last, strict=True)]
-            offsets = np.append(first, last[-1]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(row)),
-                    pa.array(batch.column("start").to_numpy()[row] + table[at, 3]),
-                    pa.array(table[at, 4]),
-                    pa.array(checksums, pa.int64()),
-                    batch.column("doc_tokens").take(pa.array(row)),
-                    pa.array(table[at, 5] + rank[row] - table[at, 1]),
-                    pa.array(table[at, 6]),
-                    pa.ListArray.from_arrays(pa.array(offsets), values),
-                ],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"],
-            )
-
-    return ranked.select("doc_id", "start", "length", "doc_tokens", "rank", "ids").mapInArrow(place, PACKED)
+    order = np.argsort(keys)
+    table, keys = table[order], keys[order]
+    rows, found = [], []
+    row, start = np.arange(len(length)), np.zeros(len(length), np.int64)
+    while len(row):
+        at = np.searchsorted(keys, key(length[row], start, rank[row]), side="right") - 1
+        rows.append(row)
+        found.append(at)
+        start = start + table[at, 4]
+        more = start < length[row]
+        row, start = row[more], start[more]
+    row, at = np.concatenate([*rows, []]).astype(np.int64), np.concatenate([*found, []]).astype(np.int64)
+    left = table[at, 5] < 0
+    sequence = table[at, 5] + rank[row] - table[at, 1]
+    parts = [pieces.take(row[which], table[at[which], 3], table[at[which], 4]) for which in (~left, left)]
+    return parts[0], sequence[~left], table[at[~left], 6], plan.sequences, parts[1]
 
 
 def pack_documents(
-    docs: DataFrame, definition: str, window: int = WINDOW, end_id: int = END_ID
+    docs: DataFrame, definition: str, window: int = WINDOW, end_id: int = END_ID, with_ids: bool = True
 ) -> DataFrame:
     """Pieces of all documents with their place in sequences of at most ``window`` tokens.
 
     ``definition`` is the content of a tokenizer file.  Each document's ids are followed
     by ``end_id``; a null or empty text is that id alone.  A row holds the piece's ``ids``
-    and their CRC-32 (as little-endian unsigned 32-bit numbers), its ``start`` in the
-    document, and its ``sequence_id`` and ``offset`` there.  Sequences are full but for
-    the last few, whose lengths are powers of two.  Repeated rows are packed each time,
-    rows without ``doc_id`` keep the null, and an empty table gives no rows.
+    (unless ``with_ids`` is false) and their CRC-32 (as little-endian unsigned 32-bit
+    numbers), its ``start`` in the document, and its ``sequence_id`` and ``offset`` there.
+    Sequences are full but for the last few of each task, whose lengths are powers of two.
+    Repeated rows are packed each time, rows without ``doc_id`` keep the null, and an empty
+    table gives no rows.
     """
-    pieces = cut_lineage(cut_documents(docs, definition, window, end_id), "pieces")
-    counts = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    # At most one row per length up to the window.
-    totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    # Hashing the narrow side spares sorting the token ids.
-    ranked = pieces.join(offsets.hint("shuffle_hash"), ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
-    return place_pieces(ranked, WindowPlan(totals, window).placements)
+
+    def pack(batches):
+        first = TaskContext.get().partitionId() << TASK_BITS
+        none = np.empty(0, np.int64)
+        held = Pieces(pa.array([], pa.int64()), none, none, np.empty(0, np.int32), np.zeros(1, np.int64))
+
+        def placed(pieces, last):
+            nonlocal first, held
+            found, sequence, offset, sequences, held = place_pieces(pieces, window, last)
+            raw = found.ids.astype("<u4", copy=False)
+            checksums = [zlib.crc32(raw[a:b]) for a, b in pairwise(found.bounds.tolist())]
+            numbers = (found.start, found.length, np.array(checksums, np.int64), found.doc_tokens, sequence + first, offset)
+            columns = [found.doc, *map(pa.array, numbers)]
+            if with_ids:
+                columns.append(pa.ListArray.from_arrays(pa.array(found.bounds.astype(np.int32)), pa.array(found.ids)))
+            first += sequences
+            return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
+
+        for batch, texts in text_slices(batches, max_bytes=ENCODED_BYTES):
+            ids, bounds = text_encoder(definition).encode(texts)
+            pieces = cut_documents(batch.column("doc_id").cast(pa.int64()), ids, bounds, window, end_id)
+            yield placed(join_pieces(held, pieces), last=False)
+        yield placed(held, last=True)
+
+    schema = PACKED + (", ids array<int>" if with_ids else "")
+    return docs.select("doc_id", "text").mapInArrow(pack, schema)

@@ -72,7 +72,7 @@ def predict_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in the packed sequences."""
-    return packing.pack_documents(read(spark, folder, "documents"), tokenizer_definition()).drop("ids")
+    return packing.pack_documents(read(spark, folder, "documents"), tokenizer_definition(), with_ids=False)
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,6 +86,11 @@ def test_packing_round_trip(spark, definition):
         ids = [t for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i for t in r.ids]
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
+    sequences = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert sequences.setdefault(r.sequence_id, 0) == r.offset
+        sequences[r.sequence_id] += r.length
+    assert all(n <= packing.WINDOW and n & (n - 1) == 0 for n in sequences.values())
     assert packing.pack_documents(docs_of(spark, texts).limit(0), definition).count() == 0
 
 
