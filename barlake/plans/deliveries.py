@@ -49,3 +49,36 @@ def load_deliveries(
         .join(counts, "folder", "left")
         .select("delivery", "rows_read", "rows_kept", F.coalesce("new_facts", F.lit(0)).alias("new_facts"))
     )
+
+
+def load_checked_deliveries(
+    spark: SparkSession, bars: DataFrame, delivery: str, instruments: DataFrame, lake: Lake
+) -> DataFrame:
+    """Load each delivery into the price star whole or not at all; return one row per delivery.
+
+    ``delivery`` names a column of ``bars`` that tells deliveries apart and by which they
+    are ordered.  One with a valid bar without a ticker would break the star's key: it is
+    held back, with its cause in the star's ``failed_deliveries``, and changes nothing.  The
+    others are merged in one pass that ends as if they were loaded one after another, so
+    for a new (ticker, date) the earliest delivery wins.  Loading them again adds nothing.
+
+    Columns: ``delivery``, ``rows_kept`` (valid bars, repeated ones each time), ``null_keys``
+    (those without a ticker), ``loaded`` and ``new_facts``.
+    """
+    kept = price_reject_reason(F.col("close"), F.col("volume")).isNull()
+    report = bars.groupBy(F.col(delivery).alias("delivery")).agg(
+        F.count_if(kept).alias("rows_kept"), F.count_if(kept & F.col("ticker").isNull()).alias("null_keys")
+    )
+    report = cut_lineage(report.withColumn("loaded", F.col("null_keys") == 0), "checked-deliveries")
+    failed = report.where("NOT loaded")
+    star = lake.star
+    change = star.tables.change(spark)
+    change.replace("failed_deliveries", failed.select("delivery", "null_keys", F.lit("null_ticker").alias("reason")))
+    change.record()
+    sound = bars.withColumn("delivery", F.col(delivery)).join(failed.select("delivery"), "delivery", "left_anti")
+    in_order = sound.withColumn("seq", F.struct("delivery", "seq"))
+    added = merge_bars_into_star(spark, lake, in_order, instruments, carried=("delivery",))
+    if added is None:
+        return report.withColumn("new_facts", F.lit(0).cast("bigint"))
+    counts = added.groupBy("delivery").agg(F.count(F.lit(1)).alias("new_facts"))
+    return report.join(counts, "delivery", "left").withColumn("new_facts", F.coalesce("new_facts", F.lit(0)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.analytics import ticker_averages
-from barlake.plans import ingest, refresh, spending
+from barlake.plans import ingest, refresh, repair, spending
 from barlake.plans.lake import Lake
 from barlake.queries.params import default_list, last_trading_day, run_date_span
 from barlake.session import cut_lineage, scratch_path
@@ -125,6 +125,11 @@ def restate_facts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.restate_facts(spark, read_table(spark, root, "price_bars"), _lake(spark, root).star)
 
 
+def repair_star(spark: SparkSession, root: str) -> DataFrame:
+    """The bars of all silver snapshots that the price star lacked."""
+    return repair.repair_star(spark, read_table(spark, root, "silver_quotes"), _lake(spark, root).star)
+
+
 def load_user_spending(spark: SparkSession, root: str) -> DataFrame:
     """Spending facts after loading every batch of ``user_events``."""
     lake = Lake(scratch_path(spark, "lake"))

@@ -67,6 +67,10 @@ class TableSet:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*[self._path(f) for f in folders])
 
+    def parts(self, spark: SparkSession, table: str) -> set[str]:
+        """Values of the column by whose parts the table is stored."""
+        return {folder.rpartition("=")[2] for folder in self.state(spark).tables.get(table, [])}
+
     def change(self, spark: SparkSession) -> Change:
         return Change(self, spark, self.state(spark))
 
