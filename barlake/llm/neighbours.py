@@ -29,6 +29,8 @@ LEAF_SAMPLE = 250
 # Vectors and queries that one task compares.
 SHARD_VECTORS = 10_000
 SHARD_QUERIES = 10_000
+# Products held in memory at once.
+MATRIX_VALUES = 5_000_000
 
 
 class VectorTree:
@@ -239,9 +241,10 @@ def nearest_neighbours(
         found = []
         for leaf, rows in members.groupby("leaf"):
             at = np.flatnonzero([leaf in w for w in wanted])
-            if len(at):
-                row, ids, score = best_products(asking[at], _stack(rows.embedding, width), rows.class_id.to_numpy(), k + 1)
-                found.append(pd.DataFrame({"query_class": queries.class_id.to_numpy()[at[row]], "class_id": ids, "score": score}))
+            vectors, ids = _stack(rows.embedding, width), rows.class_id.to_numpy()
+            for part in np.array_split(at, math.ceil(len(at) * len(ids) / MATRIX_VALUES)) if len(at) else []:
+                row, near, score = best_products(asking[part], vectors, ids, k + 1)
+                found.append(pd.DataFrame({"query_class": queries.class_id.to_numpy()[part[row]], "class_id": near, "score": score}))
         if not found:
             return pd.DataFrame({"query_class": [], "class_id": [], "score": []})
         ranked = pd.concat(found).sort_values(["query_class", "score", "class_id"], ascending=[True, False, True])
