@@ -18,6 +18,7 @@ from barlake.session import cut_lineage
 from barlake.sinks.recorded import TableSet
 
 BARS, DAY = "bars", "bar_date"
+DAYS_PER_TASK = 20
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class BarStore:
         dated = cut_lineage(dated.observe(observed, F.collect_set(DAY).alias("days")), "delivery")
         touched = {day.isoformat() for day in observed.get["days"]}
         stored = self.tables.read(spark, BARS, schemas.PRICE_BARS, touched, change.before)
-        change.append(BARS, dated.join(stored, "seq", "left_anti").dropDuplicates(["seq"]), DAY)
+        change.append(BARS, dated.join(stored, "seq", "left_anti").dropDuplicates(["seq"]), DAY, max(1, len(touched) // DAYS_PER_TASK))
         if change.tables.get(BARS) != change.before.tables.get(BARS, []):
             change.record()
 

@@ -89,18 +89,22 @@ class Change:
         self.tables = {name: list(folders) for name, folders in before.tables.items()}
         self.notes = dict(before.notes)
 
-    def _write(self, table: str, rows: DataFrame, part: str | None) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, part: str | None, tasks: int | None = None) -> list[str]:
         folder = f"{table}/change={self.before.number + 1}-{uuid.uuid4().hex[:12]}"
         path = self.set._path(folder)
         if part is None:
             rows.write.mode("errorifexists").parquet(path)
             return [folder]
-        rows.repartition(part).write.mode("errorifexists").partitionBy(part).parquet(path)
+        dealt = rows.repartition(part) if tasks is None else rows.repartition(tasks, part)
+        dealt.write.mode("errorifexists").partitionBy(part).parquet(path)
         return [f"{folder}/{name}" for name in names(self.spark, path) if name.startswith(f"{part}=")]
 
-    def append(self, table: str, rows: DataFrame, part: str | None = None) -> None:
-        """Add rows; ``part`` names a column by whose values they can later be read and replaced."""
-        self.tables.setdefault(table, []).extend(self._write(table, rows, part))
+    def append(self, table: str, rows: DataFrame, part: str | None = None, tasks: int | None = None) -> None:
+        """Add rows; ``part`` names a column by whose values they can later be read and replaced.
+
+        Many parts are written faster by a given number of ``tasks``; by default Spark goes by size.
+        """
+        self.tables.setdefault(table, []).extend(self._write(table, rows, part, tasks))
 
     def replace(self, table: str, rows: DataFrame, part: str | None = None, parts: set[str] | None = None) -> None:
         """Put rows in the place of all before, or of those in the named ``parts``."""
