@@ -19,6 +19,11 @@ def reference_sql(name: str) -> str:
     return resources.files("barlake.queries").joinpath("sql", f"{name}.sql").read_text()
 
 
+def _complete_sql(name: str) -> str:
+    """The SQL of a query, with that of the adjusted prices where it builds on them."""
+    return reference_sql(name).replace("{adjusted_prices}", reference_sql("adjusted_prices"))
+
+
 def reference_names() -> list[str]:
     """Names of all reference SQL files."""
     folder = resources.files("barlake.queries").joinpath("sql")
@@ -33,5 +38,5 @@ def query_reference_sql() -> dict[str, str]:
             for q in GOLD_QUERIES:
                 out[q] = reference_sql(name)
         else:
-            out[name] = reference_sql(name)
+            out[name] = _complete_sql(name)
     return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators import checks, cleaning, enrich, merges, reports, spending
+from barlake.operators import checks, cleaning, enrich, merges, reports, returns, spending
 from barlake.sources.tables import read_table
 
 
@@ -87,3 +87,13 @@ def return_correlations(spark: SparkSession, root: str) -> DataFrame:
     return reports.return_correlations(
         read_table(spark, root, "watchlists"), read_table(spark, root, "price_facts")
     )
+
+
+def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Stored prices and volumes, adjusted for later splits and dividends."""
+    return returns.adjusted_prices(read_table(spark, root, "price_facts"), read_table(spark, root, "price_bars"))
+
+
+def watchlist_performance(spark: SparkSession, root: str) -> DataFrame:
+    """What each watchlist would have been worth day by day, held in equal parts."""
+    return returns.watchlist_performance(read_table(spark, root, "watchlists"), adjusted_prices(spark, root))

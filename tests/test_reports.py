@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.operators import reports
+from barlake.operators import reports, returns
 from barlake.plans.ingest import restate_facts
 from barlake.sinks.star import PriceStar
 from barlake.sinks.zone import write_zone_snapshot
@@ -104,3 +104,54 @@ def test_failed_snapshot_rerun_keeps_the_old_one(spark, tmp_path):
     write_zone_snapshot(batch.limit(0), root, day(2))
     zone = read_zone(spark, zone_path(root))
     assert (scan_snapshot(zone, day(2)).count(), scan_snapshot(zone, day(3)).count()) == (0, 1)
+
+
+def priced_bar(seq, ticker, on, splits=0.0, dividend=0.0):
+    return (*bar(seq, ticker, on, 1.0, 1.0)[:8], dividend, splits, dt.datetime(2024, 1, 31))
+
+
+def test_prices_are_adjusted_for_later_splits_and_dividends(spark):
+    facts = facts_df(spark, [
+        (1, "A", day(2), 100.0, 10), (2, "A", day(3), 110.0, 10), (3, "A", day(8), 50.0, 20), (4, "A", day(9), 45.0, 20),
+        (5, "B", day(2), 7.0, 1), (6, "C", day(2), float("nan"), 1), (7, "C", day(5), 4.0, 1),
+        (8, "A", day(3), 999.0, 1),
+    ])
+    bars = bars_df(spark, [
+        # The last delivery of a day counts: no split on the 3rd, 2 for 1 on the 5th.
+        priced_bar(1, "A", day(3), splits=9.0), priced_bar(2, "A", day(3)), priced_bar(3, "A", day(5), splits=2.0),
+        # A day without a price: the dividend is compared with 110 / 2.
+        priced_bar(4, "A", day(6), dividend=5.5), priced_bar(5, "A", day(9), dividend=50.0),
+        # After the last stored day, on the first one, without a usable price before, not usable.
+        priced_bar(6, "A", day(10), splits=3.0), priced_bar(7, "B", day(2), splits=4.0),
+        priced_bar(8, "C", day(4), dividend=1.0), priced_bar(9, "C", day(5), splits=float("nan"), dividend=-1.0),
+        priced_bar(10, None, day(5), splits=2.0), priced_bar(11, "X", day(5), splits=2.0),
+    ])
+    found = {r.fact_id: (r.adj_close, r.adj_volume) for r in returns.adjusted_prices(facts, bars).collect()}
+    assert found.pop(6)[1] == 1.0
+    assert found == {
+        1: (pytest.approx(45.0), 20.0), 2: (pytest.approx(49.5), 20.0), 3: (50.0, 20.0), 4: (45.0, 20.0),
+        5: (7.0, 1.0), 7: (4.0, 1.0), 8: (pytest.approx(999 / 2 * 0.9), 2.0),
+    }
+    assert returns.adjusted_prices(facts.limit(0), bars).count() == 0
+    assert returns.adjusted_prices(facts, bars.limit(0)).where("adj_close = 100").count() == 1
+
+
+def test_watchlist_performance_from_the_day_after_listing(spark):
+    prices = [(1, "A", 2, 10.0), (2, "A", 3, 20.0), (3, "A", 5, 10.0), (4, "B", 2, 10.0), (5, "B", 3, 10.0), (6, "B", 5, 15.0),
+              (7, "B", 4, 0.0), (8, "B", 5, 99.0), (9, "C", 3, 1.0)]
+    adjusted = spark.createDataFrame(
+        [(i, t, day(d), p, 1.0) for i, t, d, p in prices],
+        "fact_id bigint, ticker string, price_date date, adj_close double, adj_volume double",
+    )
+    lists = spark.createDataFrame(
+        [("l", "A", dt.datetime(2024, 1, 1)), ("l", "A", dt.datetime(2024, 1, 9)), ("l", "B", dt.datetime(2024, 1, 3, 12)),
+         ("m", "C", dt.datetime(2024, 1, 1)), ("m", "a", dt.datetime(2024, 1, 1))],
+        schemas.WATCHLISTS,
+    )
+    assert rows_of(returns.watchlist_performance(lists, adjusted)) == {
+        ("l", day(3), 1, 200.0, 1.0), ("l", day(5), 2, 200.0, 1.0),
+    }
+    only_a = lists.where("ticker = 'A'").limit(1)
+    values = {r.price_date: (r.index_value, r.share_of_peak) for r in returns.watchlist_performance(only_a, adjusted).collect()}
+    assert values == {day(3): (200.0, 1.0), day(5): (100.0, 0.5)}
+    assert returns.watchlist_performance(lists.limit(0), adjusted).count() == 0
