@@ -31,8 +31,8 @@ MIN_PERCENT = 85
 MISSED = 3e-6
 # Longer bands let fewer unlike documents meet, but more bands are needed to miss no link.
 MOST_ROWS, MOST_BANDS = 8, 80
-# Documents of one candidate group that are compared in one task.
-BLOCK_DOCUMENTS = 1000
+# Documents of one candidate group, and their shingles, that are compared with as many in one task.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
 # Random odd multipliers, one per shingle position and one for the number of words.
 POSITIONS = mix64(np.arange(101, 102 + SHINGLE_WORDS)) | np.uint64(1)
 
@@ -162,11 +162,14 @@ def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
 def exact_links(docs: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all documents of a group whose full sets are similar enough.
 
-    A large group is dealt into blocks, and every pair of blocks is compared in a task of
-    its own.  A task returns only as many links as connect its documents.
+    ``groups`` has ``id``, ``component`` and ``n_shingles``.  A group of many documents or
+    long ones is dealt into blocks, and every pair of blocks is compared in a task of its
+    own.  A task returns only as many links as connect its documents.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"))
-    members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    documents = F.count(F.lit(1))
+    needed = F.greatest(documents / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sizes = groups.groupBy("component").agg(F.least(documents, F.ceil(needed)).alias("blocks"))
+    members = groups.drop("n_shingles").join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
 
     def collect(batches):
         for batch, texts in text_slices(batches):
@@ -213,10 +216,11 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     """
     signed = cut_lineage(sign_documents(docs, min_percent), "signatures")
     classes = signed.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("class_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")
     )
     classes = cut_lineage(classes.where("class_id IS NOT NULL"), "classes")
-    groups = cut_lineage(candidate_groups(classes.select(F.col("class_id").alias("doc_id"), "bands")), "groups")
+    groups = candidate_groups(classes.select(F.col("class_id").alias("doc_id"), "bands"))
+    groups = cut_lineage(groups.join(classes.select(F.col("class_id").alias("id"), "n_shingles"), "id"), "groups")
     found = connected_components(exact_links(docs, groups, min_percent))
     labels = classes.select("digest", "class_id").join(
         found.select(F.col("id").alias("class_id"), "component"), "class_id", "left"

@@ -138,6 +138,13 @@ def test_near_duplicates_link_chains_and_copies(spark):
     assert near_duplicates.near_duplicates(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 150)
+    texts = [" ".join(f"w{i}" for i in range(100 + extra)) for extra in range(12)]
+    found = near_duplicates.near_duplicates(docs_of(spark, texts)).collect()
+    assert {r.component_id for r in found} == {min(r.doc_id for r in found)}
+
+
 def test_corpus_drops_copies_that_share_four_fifths(spark):
     words = [f"w{i}" for i in range(54)]
     # One changed word leaves 45 of 55 shingles common, in a text of 44 words 35 of 45.
