@@ -30,13 +30,14 @@ def sector_activity(facts: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def spending_report(events: DataFrame, users: DataFrame) -> DataFrame:
+def spending_report(events: DataFrame, users: DataFrame, failures: DataFrame | None = None) -> DataFrame:
     """Events and amount spent per user and calendar month, with the address from ``users``.
 
     Batches that fail the load, and those delivered again, count nowhere.  Amounts that are
-    NULL, NaN or infinite are left out of the sum.
+    NULL, NaN or infinite are left out of the sum.  ``failures`` are the failed batches
+    where they are known already.
     """
-    counted = applied_events(events).join(duplicate_batches(events), "batch_id", "left_anti")
+    counted = applied_events(events, failures).join(duplicate_batches(events), "batch_id", "left_anti")
     amount = parse_amount(F.col("spent"))
     per_user = counted.groupBy("user_id", F.trunc("received_at", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_events"),

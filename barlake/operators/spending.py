@@ -52,13 +52,15 @@ def applied_events(
     return applied.dropDuplicates(["seq"]) if one_per_seq else applied
 
 
-def upsert_user_dim(user_dim: DataFrame, events: DataFrame) -> DataFrame:
+def upsert_user_dim(user_dim: DataFrame, events: DataFrame, failures: DataFrame | None = None) -> DataFrame:
     """user_dim after applying every loadable batch in batch_id order.
 
+    ``failures`` are the failed batches where they are known already.
+
     Copies of an event (same seq) carry the same values, so the upsert's
     ``max_by``/``min_by`` need no prior de-duplication shuffle.
     """
-    applied = applied_events(events, one_per_seq=False)
+    applied = applied_events(events, failures, one_per_seq=False)
     return upsert_dimension(user_dim, applied)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import checks, cleaning, enrich, merges, reports, returns, spending
+from barlake.session import cut_lineage
 from barlake.sources.tables import read_table
 
 
@@ -79,7 +80,11 @@ def sector_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def spending_report(spark: SparkSession, root: str) -> DataFrame:
     """What each user spent per month, batches delivered again counted once."""
-    return reports.spending_report(read_table(spark, root, "user_events"), upsert_user_dim(spark, root))
+    events = read_table(spark, root, "user_events")
+    # Both the users and the report leave these batches out.
+    failures = cut_lineage(spending.batch_failures(events), "failed-batches")
+    users = spending.upsert_user_dim(read_table(spark, root, "user_dim"), events, failures)
+    return reports.spending_report(events, users, failures)
 
 
 def return_correlations(spark: SparkSession, root: str) -> DataFrame:
