@@ -4,8 +4,9 @@ One permutation hashing makes a document's whole signature from a single hash of
 shingle; empty bins borrow from another bin by a fixed random order (optimal
 densification).  Bands of the signature are bucket keys.  A bucket of n documents gives
 n - 1 candidate links to its smallest member, not all pairs, so candidates grow with the
-number of documents.  Their groups are then compared exactly on full shingle sets, in
-blocks, so that no link inside a group depends on which member was the centre.
+number of documents.  Their groups are then compared exactly on full shingle sets, so
+that no link inside a group depends on which member was the centre.  Large groups are
+compared in blocks, and only as far as links to the centres leave documents apart.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
@@ -33,6 +34,7 @@ MISSED = 3e-6
 MOST_ROWS, MOST_BANDS = 8, 80
 # Documents of one candidate group, and their shingles, that are compared with as many in one task.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
+PAIRS = "array<struct<low:bigint,high:bigint>>"
 # Random odd multipliers, one per shingle position and one for the number of words.
 POSITIONS = mix64(np.arange(101, 102 + SHINGLE_WORDS)) | np.uint64(1)
 
@@ -159,34 +161,92 @@ def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return [(int(ids[i]), int(ids[j])) for i, j in enumerate(label) if i != j]
 
 
-def exact_links(docs: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all documents of a group whose full sets are similar enough.
+def blocks_needed() -> Column:
+    """Number of blocks, as a fraction, that a group of documents with ``n_shingles`` fills."""
+    return F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
 
-    ``groups`` has ``id``, ``component`` and ``n_shingles``.  A group of many documents or
-    long ones is dealt into blocks, and every pair of blocks is compared in a task of its
-    own.  A task returns only as many links as connect its documents.
+
+def block_count() -> Column:
+    """Blocks into which a group of documents is dealt, at least one document in each."""
+    return F.least(F.count(F.lit(1)), F.ceil(blocks_needed()))
+
+
+def dealt_block(blocks: str) -> Column:
+    """Number of a document's block, from 1 to ``blocks``."""
+    return F.pmod(F.xxhash64("id"), F.col(blocks)) + 1
+
+
+def beside_centres(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each document and the centre with which it shares most buckets, as blocks to compare.
+
+    Documents around a common centre fill several blocks, and the centre joins each of them.
+    """
+    buckets = members.select("id", "n_shingles").join(classes.select(F.col("class_id").alias("id"), "bands"), "id")
+    buckets = buckets.select("id", "n_shingles", F.explode("bands").alias("key"))
+    shared = buckets.join(buckets.groupBy("key").agg(F.min("id").alias("centre")), "key").where("id <> centre")
+    shared = shared.groupBy("id", "n_shingles", "centre").agg(F.count(F.lit(1)).alias("n"))
+    nearest = shared.groupBy("id", "n_shingles").agg(F.max_by("centre", F.struct("n", "centre")).alias("component"))
+    nearest = cut_lineage(nearest, "nearest-centres")
+    sizes = nearest.groupBy("component").agg(block_count().alias("blocks"))
+    around = nearest.join(sizes, "component").withColumn("block", dealt_block("blocks"))
+    nothing = F.lit(0).cast("bigint")
+    pair = F.struct(nothing.alias("low"), F.col("block").alias("high"))
+    every = F.transform(F.sequence(F.lit(1).cast("bigint"), "blocks"), lambda i: F.struct(nothing.alias("low"), i.alias("high")))
+    return around.select("id", "component", "block", F.array(pair).alias("pairs")).union(
+        sizes.select(F.col("component").alias("id"), "component", nothing.alias("block"), every.alias("pairs"))
+    )
+
+
+def between_parts(members: DataFrame, min_percent: int) -> DataFrame:
+    """Documents of large groups as blocks to compare, leaving out what cannot give a new link.
+
+    ``part`` names the documents that are known to be connected.  A part that fills half a
+    block has blocks of its own, which are not compared with each other.  Neither are
+    blocks of documents whose sets differ too much in size.
+    """
+    # A little wider than the largest ratio of linked sizes, so these are at most one class apart.
+    width = 1.001 * math.log(100 / min(max(min_percent, 1), 99))
+    parts = members.groupBy("component", "part").agg(blocks_needed().alias("needed")).where("needed >= 0.5")
+    members = members.join(parts.withColumn("own", F.lit(True)).drop("needed"), ["component", "part"], "left").select(
+        "id", "component", "n_shingles",
+        F.coalesce("own", F.lit(False)).alias("own"),
+        F.when(F.col("own"), F.col("part")).otherwise(0).alias("part"),
+        F.floor(F.ln("n_shingles") / width).alias("size_class"),
+    )
+    alike = ["component", "own", "part", "size_class"]
+    sizes = cut_lineage(members.groupBy(*alike).agg(block_count().alias("blocks")), "block-sizes")
+    numbered = sizes.withColumn("slot", F.explode(F.sequence(F.lit(1).cast("bigint"), "blocks"))).drop("blocks")
+    numbered = cut_lineage(numbered.withColumn("block", F.monotonically_increasing_id() + 1), "blocks")
+    a, b = numbered.alias("a"), numbered.alias("b")
+    pairs = a.join(b, "component").where("a.block <= b.block AND abs(a.size_class - b.size_class) <= 1")
+    pairs = pairs.where("NOT (a.own AND b.own AND a.part = b.part)")
+    pair = F.struct(F.col("a.block").alias("low"), F.col("b.block").alias("high")).alias("pair")
+    ends = pairs.select(pair, F.explode(F.array_distinct(F.array("a.block", "b.block"))).alias("block"))
+    ends = ends.groupBy("block").agg(F.collect_list("pair").alias("pairs"))
+    placed = members.join(sizes, alike).withColumn("slot", dealt_block("blocks")).join(numbered, [*alike, "slot"])
+    return placed.join(ends, "block").select("id", "component", "block", "pairs")
+
+
+def exact_links(docs: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all documents in compared blocks whose full sets are similar enough.
+
+    ``members`` has ``id``, ``component``, ``block`` and ``pairs``, the pairs of blocks of the
+    component to which the document's block belongs.  Each pair is compared in a task of
+    its own, which returns only as many links as connect its documents.
     """
-    documents = F.count(F.lit(1))
-    needed = F.greatest(documents / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = groups.groupBy("component").agg(F.least(documents, F.ceil(needed)).alias("blocks"))
-    members = groups.drop("n_shingles").join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
 
     def collect(batches):
         for batch, texts in text_slices(batches):
             sets = pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
-            columns = [batch.column(c) for c in ("id", "component", "block", "blocks")]
-            yield pa.RecordBatch.from_arrays([*columns, sets], ["id", "component", "block", "blocks", "shingles"])
+            columns = [batch.column(c) for c in ("id", "component", "block", "pairs")]
+            yield pa.RecordBatch.from_arrays([*columns, sets], ["id", "component", "block", "pairs", "shingles"])
 
     # Candidates grow with the corpus, so they are never broadcast, and no text is sorted.
     with_text = docs.select(F.col("doc_id").alias("id"), "text").join(members.hint("shuffle_hash"), "id")
-    sets = with_text.select("id", "component", "block", "blocks", "text").mapInArrow(
-        collect, "id bigint, component bigint, block bigint, blocks bigint, shingles array<bigint>"
-    )
-    others = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
-    dealt = sets.withColumn("other", F.explode(others)).select(
-        "id", "component", "block", "shingles",
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+    sets = with_text.select("id", "component", "block", "pairs", "text").mapInArrow(
+        collect, f"id bigint, component bigint, block bigint, pairs {PAIRS}, shingles array<bigint>"
     )
+    dealt = sets.select("id", "component", "block", "shingles", F.inline("pairs"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         within = rows.low.iloc[0] == rows.high.iloc[0]
@@ -204,6 +264,27 @@ def exact_links(docs: DataFrame, groups: DataFrame, min_percent: int) -> DataFra
     return dealt.groupBy("component", "low", "high").applyInPandas(compare, "a bigint, b bigint")
 
 
+def confirmed_links(docs: DataFrame, groups: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
+    """Links that connect all documents of candidate groups whose full sets are similar enough.
+
+    ``groups`` has ``id``, ``component`` and ``n_shingles``.  A group that fits a block is
+    compared at once.  In larger ones each document first meets the centre of its buckets,
+    which connects most near copies; only what is still apart is then compared in full.
+    """
+    sizes = groups.groupBy("component").agg(block_count().alias("blocks"))
+    large = cut_lineage(groups.join(sizes.where("blocks > 1"), "component"), "large-groups")
+    nothing = F.lit(0).cast("bigint")
+    whole = F.array(F.struct(nothing.alias("low"), nothing.alias("high"))).alias("pairs")
+    small = groups.join(sizes.where("blocks = 1"), "component").select("id", "component", nothing.alias("block"), whole)
+    if large.isEmpty():
+        return exact_links(docs, small, min_percent)
+    near = cut_lineage(exact_links(docs, beside_centres(large, classes), min_percent), "links-to-centres")
+    parts = connected_components(near).withColumnRenamed("component", "part")
+    parted = large.drop("blocks").join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    apart = between_parts(cut_lineage(parted, "parts"), min_percent)
+    return near.union(exact_links(docs, small.union(apart), min_percent))
+
+
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -221,7 +302,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     classes = cut_lineage(classes.where("class_id IS NOT NULL"), "classes")
     groups = candidate_groups(classes.select(F.col("class_id").alias("doc_id"), "bands"))
     groups = cut_lineage(groups.join(classes.select(F.col("class_id").alias("id"), "n_shingles"), "id"), "groups")
-    found = connected_components(exact_links(docs, groups, min_percent))
+    found = connected_components(confirmed_links(docs, groups, classes, min_percent))
     labels = classes.select("digest", "class_id").join(
         found.select(F.col("id").alias("class_id"), "component"), "class_id", "left"
     )

@@ -145,6 +145,31 @@ def test_near_duplicates_found_across_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {min(r.doc_id for r in found)}
 
 
+def test_large_groups_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    draw = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    # Near copies of one text, with up to four changed words and endings of several lengths.
+    for i in range(90):
+        words = base + [f"end{i % 7}x{j}" for j in range(i % 23)]
+        for at in draw.integers(0, 80, i % 5):
+            words[at] = f"new{draw.integers(0, 3)}"
+        texts.append(" ".join(words))
+    docs = docs_of(spark, [*texts, PROSE, None, ""])
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == dict(enumerate([*label, 90, 91, 92]))
+    assert 2 < len(set(label)) < 60
+
+
 def test_corpus_drops_copies_that_share_four_fifths(spark):
     words = [f"w{i}" for i in range(54)]
     # One changed word leaves 45 of 55 shingles common, in a text of 44 words 35 of 45.
