@@ -73,14 +73,15 @@ def spending_fact_rows(applied: DataFrame, start: int = 0) -> DataFrame:
 
 
 def numbered_spending_facts(applied: DataFrame, start: int = 0) -> tuple[DataFrame, int]:
-    """``spending_fact_rows`` and the number of facts."""
+    """``spending_fact_rows`` and the number of facts.  Copies of an event (same seq) give one fact."""
     rows = applied.select(
         "seq",
         "batch_id",
         "user_id",
         parse_amount(F.col("spent")).alias("amount_spent"),
         F.to_date("received_at").alias("transaction_date"),
-    )
+        # Copies go once the texts are parsed: without texts that takes no sort.
+    ).dropDuplicates(["seq"])
     numbered, n = number_in_order(rows, "seq", start)
     return numbered.select(
         "fact_id", "user_id", "amount_spent", "transaction_date", "batch_id", "seq"

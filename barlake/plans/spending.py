@@ -40,9 +40,10 @@ def load_user_spending(spark: SparkSession, events: DataFrame, star: UserStar) -
         return star.facts(spark)
     failures = cut_lineage(spending.batch_failures(pending), "failed-batches")
     start = change.notes[MAX_ID]
-    facts, n = spending.numbered_spending_facts(spending.applied_events(pending, failures), start)
+    applied = spending.applied_events(pending, failures, one_per_seq=False)
+    facts, n = spending.numbered_spending_facts(applied, start)
     if n:
-        change.append("user_changes", user_changes(spending.applied_events(pending, failures, one_per_seq=False)))
+        change.append("user_changes", user_changes(applied))
         change.append("fact_spending", facts.select(*schemas.FACT_SPENDING_STORED.fieldNames()))
         change.append("loaded_batches", facts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_facts")))
         change.notes[MAX_ID] = start + n

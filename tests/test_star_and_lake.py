@@ -128,6 +128,15 @@ def test_last_row_wins_upsert_and_replayed_facts(spark):
     assert [(r["batch_id"], r["original_batch_id"], r["n_rows"]) for r in dups] == [(3, 2, 4)]
 
 
+def test_copies_of_an_event_give_one_fact(spark):
+    at = dt.datetime(2024, 1, 1)
+    events = [(seq, 1, 7, None, f"{seq}.50", at) for seq in (1, 2, 2, 3, 3, 3)]
+    facts, n = spending.numbered_spending_facts(events_df(spark, events), start=10)
+    assert n == 3
+    assert sorted((r["fact_id"], r["seq"], r["amount_spent"]) for r in facts.collect()) == [
+        (11, 1, 1.5), (12, 2, 2.5), (13, 3, 3.5)]
+
+
 def test_failed_batch_changes_nothing(spark):
     t = dt.datetime(2024, 1, 1)
     rows = [(1, 1, 1, "a", "1.00", t), (2, 2, 1, "b", "N/A", t), (3, 3, None, "c", "1", t)]
