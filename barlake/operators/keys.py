@@ -2,7 +2,7 @@
 
 A ``row_number`` over the whole table would pull every row into one task.  Instead the
 rows are dealt into sorted ranges (Spark samples the column, so ranges hold similar
-numbers of rows however the values cluster) and written once, each with its place in its
+numbers of rows however the values cluster) and written, each with its place in its
 range.  An id is that place plus the rows of all ranges before, so reading the written
 rows again always gives the same ids.
 """
@@ -28,6 +28,8 @@ def number_in_order(
     ``order`` must be unique.  Spark chooses the number of ranges, unless ``rows_per_range``
     asks for a size.
     """
+    # Sampling the column reads the rows once more, which would repeat the joins they come from.
+    rows = cut_lineage(rows, "to-number")
     ranges = [] if rows_per_range is None else [max(1, math.ceil(rows.count() / rows_per_range))]
     ranged = rows.repartitionByRange(*ranges, F.col(order)).sortWithinPartitions(order)
     ranged = cut_lineage(ranged.withColumn("_at", F.monotonically_increasing_id()), "numbered")

@@ -272,6 +272,22 @@ def test_surrogate_keys_with_clustered_order_values(spark):
     assert [r["fact_id"] for r in rows] == list(range(1, 10_001))
 
 
+def test_rows_are_computed_once_for_their_surrogate_keys(spark):
+    from pyspark.sql import functions as F
+
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    df = spark.range(0, 100, 1, 4).select(counted("id").alias("seq"))
+    rows = assign_surrogate_keys(df, "seq", 0).collect()
+    assert sorted(r["fact_id"] for r in rows) == list(range(1, 101))
+    assert computed.value == 100
+
+
 def test_version_write_recovers_from_an_aborted_attempt(spark):
     from barlake.sinks.versioned import read_current, write_version
 
