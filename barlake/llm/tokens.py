@@ -1,8 +1,8 @@
 """Token ids of whole texts, for tokenizer files of the ``tokenizers`` library.
 
 A tokenizer that drops white space encodes a text as the ids of its words, one word
-after another.  For these, each distinct word is encoded once and remembered by the
-Python worker, which is several times cheaper than encoding every text: most words of
+after another.  For these, the Python worker encodes distinct words and remembers those
+that come often, which is several times cheaper than encoding every text: most words of
 a corpus are repeats.  Tokenizers that keep white space encode whole texts.
 """
 
@@ -19,10 +19,12 @@ from tokenizers import Tokenizer
 from barlake.llm.words import split_words
 
 # Distinct words that one Python worker remembers, about 250 bytes each.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 450_000
 # New words are encoded in lines of so many, a control character between them.
 LINE_WORDS = 64
 MARK = "\x01"
+# Texts or lines encoded at once: the tokenizer's results take far more memory than their ids.
+BATCH_TEXTS = 64
 
 
 class TextEncoder:
@@ -32,16 +34,22 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = self._plain("a  b\n.c") == [i for w in ("a", "b", ".c") for i in self._plain(w)]
-        self._forget()
+        self.known: dict[str, int] = {}
+        self.ids = np.empty(0, np.int32)
+        self.first = self.sizes = self.uses = np.empty(0, np.int64)
 
     def _plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of each text's ids."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
+        ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for i in range(0, len(texts), BATCH_TEXTS):
+            encoded = self.tokenizer.encode_batch_fast(texts[i : i + BATCH_TEXTS], add_special_tokens=False)
+            found = [e.ids for e in encoded]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """As ``_encode_all``, at less than half the cost for short texts without white space."""
@@ -56,7 +64,7 @@ class TextEncoder:
     def _numbers(self, words: list[str]) -> np.ndarray:
         """Where each word stands in ``first`` and ``sizes``, after encoding the new ones."""
         if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
+            self._forget_rare(REMEMBERED_WORDS // 2)
         known = self.known
         new = [w for w in words if w not in known]
         if new:
@@ -65,12 +73,21 @@ class TextEncoder:
             self.first = np.append(self.first, len(self.ids) + np.cumsum(sizes) - sizes)
             self.sizes = np.append(self.sizes, sizes)
             self.ids = np.append(self.ids, ids)
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.empty(0, np.int32)
-        self.first = self.sizes = np.empty(0, np.int64)
+            self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
+        numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        self.uses[numbers] += 1
+        return numbers
+
+    def _forget_rare(self, kept: int) -> None:
+        """Keep the ``kept`` words that most batches used, recent batches counting more."""
+        at = np.sort(np.argsort(self.uses)[-kept:])
+        # Words stand in the order of their numbers.
+        words = list(self.known)
+        self.known = {words[i]: n for n, i in enumerate(at.tolist())}
+        self.uses, sizes = self.uses[at] // 2, self.sizes[at]
+        first = np.cumsum(sizes) - sizes
+        self.ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.first[at] - first, sizes)]
+        self.first, self.sizes = first, sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and bounds: text i has ids[bounds[i]:bounds[i + 1]]."""

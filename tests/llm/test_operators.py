@@ -20,6 +20,7 @@ from barlake.llm import (
     repetition,
     secrets,
     token_lengths,
+    tokens,
     toxicity,
     warc,
 )
@@ -52,6 +53,19 @@ def test_word_by_word_encoding_equals_the_tokenizer(definition):
     assert encoder.lengths(pa.array(texts)).tolist() == np.diff(bounds).tolist()
 
 
+def test_encoder_forgets_rare_words_first(definition, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 40)
+    encoder, encoded = tokens.TextEncoder(definition), []
+    encode = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: encoded.extend(words) or encode(words))
+    for i in range(20):
+        text = " ".join(["often", "again", *(f"rare{i}x{j}" for j in range(15))])
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 40 + 17
+    assert (encoded.count("often"), encoded.count("again")) == (1, 1)
+
+
 def test_token_length_report_answers_limits(spark, definition):
     docs = docs_of(spark, [None, "", "a", "a b", "a b", " ".join("a" * 9000)])
     rows = token_lengths.token_length_report(docs, definition).orderBy("context_limit").collect()
