duplicate_batches: compare only the rows of batches that may be alike

Symptom: duplicate_batches wrote and read many times its input in shuffles, although few batches are delivered twice.
Evidence: Every event was shuffled whole to remove copies, and the plan read that shuffle again for each of some ten fingerprint tables: 305 MB written and 1427 MB read for 39 MB of events (2.57 million rows).
Fix: A first pass keeps the smallest and largest row hash per batch, which copies don't change and equal batches share. Only rows of batches that share both are compared, exactly as before, and steps read more than once are written once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 194 s, shuffle 3.18 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.82 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 72 MB; at 6 GB of input CPU 5038 -> 407 s, shuffle 31.77 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 4.95 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 671 -> 168 MB; with hot keys, at 1 GB of input CPU 867 -> 158 s, shuffle 3.12 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.75 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 336 -> 69 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barlake.functions import amount_is_valid, parse_amount
 from barlake.operators.keys import number_in_order
 from barlake.operators.merges import upsert_dimension
+from barlake.session import cut_lineage
 
 
 def cast_load_types(events: DataFrame) -> DataFrame:
@@ -88,41 +89,61 @@ def numbered_spending_facts(applied: DataFrame, start: int = 0) -> tuple[DataFra
     ), n
 
 
-def _row_hash(seed: str) -> Column:
+CONTENT = ("user_id", "email", "spent")
+
+
+def _row_hash(seed: str, *more: str) -> Column:
+    """Hash of a row's content and the columns ``more``, NULLs apart from values."""
     cols = []
-    for c in ("user_id", "email", "spent"):
+    for c in CONTENT:
         cols += [F.col(c), F.col(c).isNull()]
-    return F.xxhash64(F.lit(seed), *cols).cast("decimal(38,0)")
+    return F.xxhash64(F.lit(seed), *cols, *more)
+
+
+def alike_batches(events: DataFrame) -> DataFrame:
+    """batch_id of every batch that may have the same rows as another one.
+
+    Batches with equal rows have the same smallest and largest row hash, and so have most
+    batches with nearly equal rows.  Copies of an event change neither, so events are
+    combined per batch before the shuffle.
+    """
+    ends = events.groupBy("batch_id").agg(
+        F.min(_row_hash("a")).alias("_least"), F.max(_row_hash("a")).alias("_most")
+    )
+    shared = ends.groupBy("_least", "_most").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return ends.join(shared, ["_least", "_most"], "left_semi").select("batch_id")
 
 
 def duplicate_batches(events: DataFrame) -> DataFrame:
     """Batches whose rows equal, as a multiset, those of a batch with a smaller id.
 
-    Each batch gets an order-independent fingerprint (row count and two sums of
-    64-bit row hashes, NULLs encoded apart from values) computed by a partial
-    aggregate, so no batch is ever collected into one task.  Batches sharing a
+    Only the rows of alike batches are compared.  Each of these batches gets an
+    order-independent fingerprint (row count and two sums of 64-bit row hashes) computed by a
+    partial aggregate, so no batch is ever collected into one task.  Batches sharing a
     fingerprint are then compared row-multiset against the smallest of them, so
     a reported match is exact.
     """
-    rows = events.dropDuplicates(["seq"]).select("batch_id", "user_id", "email", "spent")
-    prints = rows.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(_row_hash("a")).alias("_h1"),
-        F.sum(_row_hash("b")).alias("_h2"),
+    # Steps that are read several times are written once.  Their size is then known, and
+    # Spark need not shuffle all events to join them with a few batches.
+    alike = cut_lineage(alike_batches(events), "alike-batches")
+    rows = events.join(alike, "batch_id", "left_semi").dropDuplicates(["seq"])
+    counts = cut_lineage(rows.groupBy("batch_id", *CONTENT).agg(F.count(F.lit(1)).alias("_k")), "alike-rows")
+    prints = counts.groupBy("batch_id").agg(
+        F.sum("_k").alias("n_rows"),
+        F.sum(_row_hash("a", "_k").cast("decimal(38,0)")).alias("_h1"),
+        F.sum(_row_hash("b", "_k").cast("decimal(38,0)")).alias("_h2"),
     )
     fp = ["n_rows", "_h1", "_h2"]
     originals = prints.groupBy(*fp).agg(F.min("batch_id").alias("original_batch_id"))
     candidates = prints.join(originals, on=fp, how="inner").where(
         F.col("batch_id") != F.col("original_batch_id")
     ).select("batch_id", "original_batch_id", "n_rows")
+    candidates = cut_lineage(candidates, "repeated-batches")
 
     # Exact check: every (row, multiplicity) of a candidate must occur in its
     # original.  Both have the same row count, so that makes the multisets equal.
     # The join key includes the row itself, so even one huge batch spreads over
     # many tasks instead of sitting on a single batch-id key.
-    tuple_cols = ["user_id", "email", "spent"]
-    compared = candidates.select(F.explode(F.array("batch_id", "original_batch_id")).alias("batch_id")).distinct()
-    counts = rows.join(compared, "batch_id", "left_semi").groupBy("batch_id", *tuple_cols).agg(F.count(F.lit(1)).alias("_k"))
     mine = counts.join(
         candidates.select("batch_id", "original_batch_id"), on="batch_id", how="inner"
     )
@@ -131,7 +152,7 @@ def duplicate_batches(events: DataFrame) -> DataFrame:
     )
     m, t = mine.alias("m"), theirs.alias("t")
     cond = [F.col("m.original_batch_id") == F.col("t.original_batch_id")] + [
-        F.col(f"m.{c}").eqNullSafe(F.col(f"t.{c}")) for c in tuple_cols
+        F.col(f"m.{c}").eqNullSafe(F.col(f"t.{c}")) for c in CONTENT
     ] + [F.col("m._k") == F.col("t._k")]
     unmatched = m.join(t, on=cond, how="left_anti").select("batch_id").distinct()
     return candidates.join(unmatched, on="batch_id", how="left_anti")

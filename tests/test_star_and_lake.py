@@ -233,6 +233,27 @@ def test_duplicate_batches_exact_multisets(spark):
     assert got == [(11, 10, 3), (15, 10, 3)]
 
 
+def test_duplicate_search_reads_rows_of_alike_batches_only(spark):
+    # Made-up addresses and amounts.
+    t = dt.datetime(2024, 1, 1)
+    rows = [
+        (1, 1, 7, "a@example.com", "1"), (2, 1, 8, None, None), (3, 1, None, "b@example.com", "2"),
+        # The same rows in another order, with a copied event.
+        (4, 2, None, "b@example.com", "2"), (5, 2, 7, "a@example.com", "1"), (6, 2, 8, None, None), (6, 2, 8, None, None),
+        # The same kinds of rows, one of them twice: alike, but no repeat.
+        (7, 3, 7, "a@example.com", "1"), (8, 3, 8, None, None), (9, 3, None, "b@example.com", "2"), (10, 3, 8, None, None),
+        # A NULL in the place of a text, and batches of one row.
+        (11, 4, 7, None, "1"), (12, 5, 7, "1", None), (13, 6, 7, "", None), (14, 7, None, None, None), (15, 8, None, None, None),
+    ]
+    events = events_df(spark, [(*r, t) for r in rows])
+    assert {r["batch_id"] for r in spending.alike_batches(events).collect()} == {1, 2, 3, 7, 8}
+    found = spending.duplicate_batches(events)
+    assert {tuple(r) for r in found.collect()} == {(2, 1, 3), (8, 7, 1)}
+    # All events are read before; what is left to do works on rows of alike batches.
+    assert "received_at" not in plan_text(found) and "seq" not in plan_text(found)
+    assert spending.duplicate_batches(events.limit(0)).collect() == []
+
+
 def test_backfill_resumes_after_a_stop(spark):
     bars, instruments, watchlists = _aaa(spark)
     # A correction of the 24th arrives after the 26th run: it must never win.
