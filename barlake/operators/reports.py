spending_report: shuffle short rows instead of whole events

Symptom: spending_report wrote and read many times its input in shuffles.
Evidence: It wrote 446 MB and read 1568 MB in shuffles for 39 MB of events (2.57 million rows). Most of that was the search for repeated batches, whose cheaper form came just before this change. The rest was mainly events shuffled with their texts to remove copies, and all events shuffled to count the rows of failed batches, which the report doesn't use.
Fix: Failed and repeated batches go first, amounts are parsed next, and only then are copies removed, from rows of four short columns. The rows of failed batches are no longer counted here. Sums are taken in a step of their own, so that no task holds the keys of both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1486 -> 472 s, shuffle 4.76 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.60 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 439 -> 202 MB; at 6 GB of input CPU 6678 -> 1535 s, shuffle 42.01 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 9.63 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 822 -> 638 MB; with hot keys, at 1 GB of input CPU 1141 -> 402 s, shuffle 4.50 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 338 -> 202 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlake.functions import parse_amount
 from barlake.operators.enrich import UNKNOWN
 from barlake.operators.spending import applied_events, duplicate_batches
+from barlake.session import cut_lineage
 
 
 def sector_activity(facts: DataFrame, dim: DataFrame) -> DataFrame:
@@ -37,11 +38,20 @@ def spending_report(events: DataFrame, users: DataFrame, failures: DataFrame | N
     NULL, NaN or infinite are left out of the sum.  ``failures`` are the failed batches
     where they are known already.
     """
-    counted = applied_events(events, failures).join(duplicate_batches(events), "batch_id", "left_anti")
+    applied = applied_events(events, failures, one_per_seq=False)
+    counted = applied.join(duplicate_batches(events), "batch_id", "left_anti")
     amount = parse_amount(F.col("spent"))
-    per_user = counted.groupBy("user_id", F.trunc("received_at", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.sum(F.when(F.abs(amount) < math.inf, amount)).alias("total_spent"),
+    # Copies go once rows are short.  They are equal, so the least value is that of any copy.
+    facts = counted.select(
+        "seq",
+        "user_id",
+        F.trunc("received_at", "month").alias("month"),
+        F.when(F.abs(amount) < math.inf, amount).alias("amount"),
+    ).groupBy("seq").agg(*[F.min(c).alias(c) for c in ("user_id", "month", "amount")])
+    # Summing in the tasks that remove copies would need memory for the keys of both at once.
+    facts = cut_lineage(facts, "counted-events")
+    per_user = facts.groupBy("user_id", "month").agg(
+        F.count(F.lit(1)).alias("n_events"), F.sum("amount").alias("total_spent")
     )
     return per_user.join(users.select("user_id", "email"), "user_id", "left").select(
         "user_id", "month", "email", "n_events", "total_spent"

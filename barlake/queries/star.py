@@ -81,8 +81,8 @@ def sector_activity(spark: SparkSession, root: str) -> DataFrame:
 def spending_report(spark: SparkSession, root: str) -> DataFrame:
     """What each user spent per month, batches delivered again counted once."""
     events = read_table(spark, root, "user_events")
-    # Both the users and the report leave these batches out.
-    failures = cut_lineage(spending.batch_failures(events), "failed-batches")
+    # Both the users and the report leave these batches out.  Counting their rows would shuffle all events.
+    failures = cut_lineage(spending.batch_failures(events).drop("n_rows"), "failed-batches")
     users = spending.upsert_user_dim(read_table(spark, root, "user_dim"), events, failures)
     return reports.spending_report(events, users, failures)
 

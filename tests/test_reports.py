@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import reports, returns
+from barlake.operators.spending import batch_failures
 from barlake.plans.ingest import restate_facts
 from barlake.sinks.star import PriceStar
 from barlake.sinks.zone import write_zone_snapshot
 from barlake.sources.zone import read_zone, scan_snapshot, zone_path
-from tests.helpers import bar, bars_df, events_df, silver_df, watchlists_df
+from tests.helpers import bar, bars_df, events_df, plan_text, silver_df, watchlists_df
 
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
@@ -60,6 +61,23 @@ def test_spending_report_counts_a_redelivered_batch_once(spark):
     }
 
 
+def test_spending_report_sums_short_rows_of_single_events(spark):
+    # Made-up users and amounts.
+    jan, late = dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 31, 23, 59)
+    events = events_df(spark, [
+        (1, 1, 7, "a@x", " 2.5 ", jan), (1, 1, 7, "a@x", " 2.5 ", jan), (1, 1, 7, "a@x", " 2.5 ", jan),
+        (2, 1, 7, None, None, late), (2, 1, 7, None, None, late), (3, 1, 9, "", "-inf", jan), (3, 1, 9, "", "-inf", jan),
+        (4, 2, None, "a@x", "1", jan), (5, 2, 7, "a@x", "1", jan),
+    ])
+    users = spark.createDataFrame([(7, None, jan)], schemas.USER_DIM)
+    failures = batch_failures(events).drop("n_rows")
+    report = reports.spending_report(events, users, failures)
+    assert rows_of(report) == {(7, JAN, None, 2, 2.5), (9, JAN, None, 1, None)}
+    # Events were cut to short rows, one each, before they are summed.
+    assert "received_at" not in plan_text(report)
+    assert rows_of(reports.spending_report(events.limit(0), users)) == set()
+
+
 def test_return_correlations_of_listed_pairs(spark):
     prices = {"A": [1.0, 2.0, 2.0, 4.0], "B": [4.0, 8.0, 8.0, 16.0], "C": [4.0, 2.0, 2.0, 1.0], "F": [1.0, 2.0, 4.0, 8.0]}
     rows = [(i, t, day(2 + n), p, 1) for i, (t, ps) in enumerate(prices.items()) for n, p in enumerate(ps)]
