@@ -150,11 +150,12 @@ def merge_bars_into_star(
     )
     clean = cut_lineage(clean, "clean-bars")
     dates = list(observed.get["dates"])
-    unseen = clean.select("ticker").distinct().join(star.dim(spark), "ticker", "left_anti")
+    tickers = cut_lineage(clean.select("ticker").distinct(), "tickers")
+    unseen = tickers.join(star.dim(spark), "ticker", "left_anti")
+    # Bars of many months, such as the history of new tickers, meet few of the facts stored for these months.
+    stored = star.facts(spark, dates).join(tickers, "ticker", "left_semi")
     start = star.id_mark(spark)
-    new_facts, n_new = merges.numbered_new_facts(
-        clean, star.facts(spark, dates), start=start, dates=dates, carried=carried
-    )
+    new_facts, n_new = merges.numbered_new_facts(clean, stored, start=start, dates=dates, carried=carried)
     star.load(enrich.enrich_instruments(unseen, instruments), new_facts if n_new else None, start + n_new, change)
     return new_facts if n_new else None
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barlake import schemas
 from barlake.operators import cleaning, merges
 from barlake.plans.lake import Lake
 from barlake.session import scratch_path
@@ -72,6 +73,22 @@ def test_fact_stream_matches_batch_merge_and_replay_is_idempotent(spark):
     assert dims == {"AAA": "Tech", "BBB": "Unknown"}
 
 
+def test_merge_compares_stored_facts_of_arriving_tickers_only(spark, monkeypatch):
+    lake = Lake(scratch_path(spark, "lake"))
+    stored = [(1, "AAA", DAY, 1.0, 1), (2, "CCC", DAY, 2.0, 1), (3, "AAA", DAY + dt.timedelta(days=1), 3.0, 1)]
+    lake.star.ensure(spark, None, spark.createDataFrame(stored, schemas.PRICE_FACTS))
+    compared, number = [], merges.numbered_new_facts
+    monkeypatch.setattr(merges, "numbered_new_facts", lambda bars, facts, **given: (
+        compared.extend(r["ticker"] for r in facts.collect()) or number(bars, facts, **given)))
+    bars = [bar(1, "AAA", DAY, 9.0, 1.0), bar(2, "BBB", DAY, 5.0, 1.0), bar(2, "BBB", DAY, 5.0, 1.0), bar(3, None, DAY, 7.0, 1.0)]
+    quotes.merge_bars_into_star(spark, lake, bars_df(spark, bars), instruments_df(spark, []))
+    assert set(compared) == {"AAA"}
+    assert sorted(tuple(r) for r in lake.star.facts(spark).collect()) == [*stored, (4, "BBB", DAY, 5.0, 1)]
+    assert sorted(r["ticker"] for r in lake.star.dim(spark).collect()) == ["AAA", "BBB"]
+    # Nothing is left to merge where every bar is rejected.
+    assert quotes.merge_bars_into_star(spark, lake, bars_df(spark, bars[3:]), instruments_df(spark, [])) is None
+
+
 def test_fact_stream_refuses_older_deliveries(spark):
     rows = _bars(spark)
     lake = Lake(scratch_path(spark, "lake"))
